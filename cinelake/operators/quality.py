@@ -15,6 +15,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.functions.columns import day_of, is_known_event_type
+
 ROW_LEVEL = ("not_null", "accepted_values", "between")
 
 
@@ -297,6 +299,38 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def batch_quality(events: DataFrame) -> DataFrame:
+    """Quality counts per batch date of raw events.
+
+    rows; null_event_id; repeated_event_id (rows whose non-NULL id occurs more than once
+    in the batch); bad_event_type (non-NULL type outside the four); null_user;
+    bad_position (NULL or outside 0..7200); late_rows (event day before the batch date).
+    Rows are first counted per (date, event id), so a repeated id collapses before the
+    shuffle.
+    """
+    per_id = events.groupBy("date", "event_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("event_type").isNotNull() & ~is_known_event_type("event_type")).alias("bad_type"),
+        F.count_if(F.col("user_id").isNull()).alias("null_user"),
+        F.count_if(
+            F.col("position_seconds").isNull() | ~F.col("position_seconds").between(0, 7200)
+        ).alias("bad_position"),
+        F.count_if(day_of("event_ts") < F.col("date")).alias("late"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return per_id.groupBy("date").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.sum(F.when(F.col("event_id").isNull(), F.col("n")).otherwise(zero)).cast("bigint").alias("null_event_id"),
+        F.sum(F.when(F.col("event_id").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(zero))
+        .cast("bigint")
+        .alias("repeated_event_id"),
+        F.sum("bad_type").cast("bigint").alias("bad_event_type"),
+        F.sum("null_user").cast("bigint").alias("null_user"),
+        F.sum("bad_position").cast("bigint").alias("bad_position"),
+        F.sum("late").cast("bigint").alias("late_rows"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the single checks as applied to the raw tables.
 CHECK_NOT_NULL_SQL = "SELECT * FROM playback_events WHERE user_id IS NULL"
 
@@ -341,6 +375,23 @@ SELECT evaluated, failures,
 FROM c
 """
 
+BATCH_QUALITY_SQL = """
+WITH k AS (SELECT "date", event_id, count(*) AS n FROM playback_events GROUP BY 1, 2)
+SELECT e."date",
+       CAST(count(*) AS BIGINT) AS "rows",
+       CAST(count(*) FILTER (WHERE e.event_id IS NULL) AS BIGINT) AS null_event_id,
+       CAST(count(*) FILTER (WHERE e.event_id IS NOT NULL AND k.n > 1) AS BIGINT) AS repeated_event_id,
+       CAST(count(*) FILTER (WHERE e.event_type IS NOT NULL
+            AND e.event_type NOT IN ('play', 'pause', 'seek', 'complete')) AS BIGINT) AS bad_event_type,
+       CAST(count(*) FILTER (WHERE e.user_id IS NULL) AS BIGINT) AS null_user,
+       CAST(count(*) FILTER (WHERE e.position_seconds IS NULL
+            OR e.position_seconds < 0 OR e.position_seconds > 7200) AS BIGINT) AS bad_position,
+       CAST(count(*) FILTER (WHERE CAST(e.event_ts AS DATE) < e."date") AS BIGINT) AS late_rows
+FROM playback_events e
+LEFT JOIN k ON k."date" = e."date" AND k.event_id IS NOT DISTINCT FROM e.event_id
+GROUP BY e."date"
+"""
+
 VALIDATE_SUITE_SQL = """
 WITH k AS (SELECT event_id, count(*) AS n FROM playback_events GROUP BY event_id),
 f AS (

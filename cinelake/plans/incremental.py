@@ -7,11 +7,13 @@ shows, and a rerun replaces the batch instead of appending it twice.
 
 Incremental marts keep small per-batch state instead of rescanning history:
 
-* ``counts/date=<d>``   events and completions per key contributed by batch ``d``;
-* ``pairs/date=<d>``    (key, user) pairs first seen in batch ``d`` (the batch's pairs
-                        minus those recorded by earlier batches);
-* ``viewers/date=<d>``  the number of those new pairs per key, so distinct viewers per
-                        key are a sum over small per-batch tables.
+* ``counts/batch=<b>``   events and completions per key contributed by batch ``b``;
+* ``pairs/batch=<b>``    (key, user) pairs first seen in batch ``b`` (the batch's pairs
+                         minus those recorded by earlier batches);
+* ``viewers/batch=<b>``  the number of those new pairs per key, so distinct viewers per
+                         key are a sum over small per-batch tables.
+
+Batch labels are text that sorts in processing order (ISO dates, zero-padded ids).
 
 A batch only reads state of earlier batches and writes its own folders, so processing a
 batch again gives the same state.  A mart row is recomputed from the state for the keys a
@@ -73,9 +75,14 @@ def batch_dates(events: DataFrame) -> list[dt.date]:
 # --- incremental distinct counts -------------------------------------------
 
 
-def record_batch(spark: SparkSession, state_root: str, batch: DataFrame, batch_date: dt.date, key: Column) -> None:
+def batch_label(value) -> str:
+    """Text label of a batch that sorts in processing order: ISO date or zero-padded number."""
+    return value.isoformat() if isinstance(value, dt.date) else f"{int(value):020d}"
+
+
+def record_batch(spark: SparkSession, state_root: str, batch: DataFrame, label, key: Column) -> None:
     """Store a batch's contribution to per-key event, completion and distinct-viewer counts."""
-    day = batch_date.isoformat()
+    day = batch_label(label)
     keyed = batch.withColumn("_key", key)
     (
         keyed.groupBy("_key")
@@ -84,14 +91,14 @@ def record_batch(spark: SparkSession, state_root: str, batch: DataFrame, batch_d
             F.count_if(F.col("event_type") == F.lit("complete")).alias("completes"),
         )
         .write.mode("overwrite")
-        .parquet(f"{state_root}/counts/date={day}")
+        .parquet(f"{state_root}/counts/batch={day}")
     )
     pairs = keyed.where(F.col("user_id").isNotNull()).select("_key", "user_id").distinct()
     try:
         earlier = (
-            spark.read.schema("_key " + _key_type(keyed) + ", user_id bigint, date date")
+            spark.read.schema("_key " + _key_type(keyed) + ", user_id bigint, batch string")
             .parquet(f"{state_root}/pairs")
-            .where(F.col("date") < F.lit(batch_date))
+            .where(F.col("batch") < F.lit(day))
             .select("_key", "user_id")
         )
         earlier.schema
@@ -99,13 +106,13 @@ def record_batch(spark: SparkSession, state_root: str, batch: DataFrame, batch_d
     except Exception as exc:  # the first batch finds no earlier pairs
         if not _missing(exc):
             raise
-    pairs.write.mode("overwrite").parquet(f"{state_root}/pairs/date={day}")
+    pairs.write.mode("overwrite").parquet(f"{state_root}/pairs/batch={day}")
     (
-        spark.read.parquet(f"{state_root}/pairs/date={day}")
+        spark.read.parquet(f"{state_root}/pairs/batch={day}")
         .groupBy("_key")
         .agg(F.count(F.lit(1)).alias("viewers"))
         .write.mode("overwrite")
-        .parquet(f"{state_root}/viewers/date={day}")
+        .parquet(f"{state_root}/viewers/batch={day}")
     )
 
 
@@ -115,10 +122,12 @@ def _key_type(df: DataFrame) -> str:
 
 def key_stats(spark: SparkSession, state_root: str, key_type: str, keys: list | None = None) -> DataFrame:
     """Per key over all recorded batches: events, completes and distinct viewers."""
-    counts = spark.read.schema(f"_key {key_type}, events bigint, completes bigint, date date").parquet(
+    counts = spark.read.schema(f"_key {key_type}, events bigint, completes bigint, batch string").parquet(
         f"{state_root}/counts"
     )
-    new_viewers = spark.read.schema(f"_key {key_type}, viewers bigint, date date").parquet(f"{state_root}/viewers")
+    new_viewers = spark.read.schema(f"_key {key_type}, viewers bigint, batch string").parquet(
+        f"{state_root}/viewers"
+    )
     if keys is not None:
         counts = counts.where(F.col("_key").isin(keys))
         new_viewers = new_viewers.where(F.col("_key").isin(keys))
@@ -216,6 +225,37 @@ def read_engagement(spark: SparkSession, engagement_root: str) -> DataFrame:
     return spark.read.parquet(engagement_root).select(*gold.ENGAGEMENT_COLUMNS)
 
 
+TITLE_COUNT_COLUMNS = ("movie_id", "play_events", "unique_viewers", "completes", "completion_rate")
+
+
+def upsert_title_counts(spark: SparkSession, state_root: str, out_root: str, batch: DataFrame, label) -> None:
+    """Fold one batch into per-title counts for every title id seen, catalog or not."""
+    facts = silver.fact_playback_event(batch)
+    record_batch(spark, state_root, facts, label, F.col("movie_id"))
+    buckets = [r[0] for r in facts.select(_bucket(F.col("movie_id"))).distinct().collect()]
+    if not buckets:
+        return
+    rows = (
+        key_stats(spark, state_root, "bigint")
+        .where(_bucket(F.col("_key")).isin(buckets))
+        .select(
+            F.col("_key").alias("movie_id"),
+            F.col("events").alias("play_events"),
+            F.col("viewers").alias("unique_viewers"),
+            "completes",
+            (F.col("completes").cast("double") / F.col("events").cast("double")).alias("completion_rate"),
+            _bucket(F.col("_key")).alias("movie_bucket"),
+        )
+    )
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("movie_bucket").parquet(
+        out_root
+    )
+
+
+def read_title_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    return spark.read.parquet(out_root).select(*TITLE_COUNT_COLUMNS)
+
+
 # --- jobs over a raw folder -------------------------------------------------
 
 
