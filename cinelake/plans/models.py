@@ -163,8 +163,8 @@ def _top_unseen(recs: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     return ranked.where(F.col("rank") <= n)
 
 
-def recommend(ratings: DataFrame, events: DataFrame, catalog: DataFrame, n: int = TOP_N) -> DataFrame:
-    """For each user, the ``n`` best catalog titles they have not seen: user_id, rank, movie_id, score."""
+def fit_preferences(ratings: DataFrame, events: DataFrame, catalog: DataFrame):
+    """Implicit ALS over preference signals: (model, user index, title index, seen pairs)."""
     signals = preference_signals(ratings, events, catalog)
     users, titles = id_index(signals, "user_id", "u"), id_index(catalog, "movie_id", "i")
     indexed = _indexed(signals, users, titles)
@@ -180,12 +180,18 @@ def recommend(ratings: DataFrame, events: DataFrame, catalog: DataFrame, n: int
         nonnegative=True,
         seed=SEED,
     ).fit(indexed.where(F.col("strength") > 0))
-    seen = indexed.select("u", "i").distinct()
+    return model, users, titles, indexed.select("u", "i").distinct()
+
+
+def recommend_from_model(
+    model: ALSModel, users: DataFrame, titles: DataFrame, seen: DataFrame, n: int = TOP_N
+) -> DataFrame:
+    """The ``n`` best unseen titles per user: user_id, rank, movie_id, score."""
     first = _top_unseen(model.recommendForAllUsers(n + CANDIDATES), seen, n)
-    short = first.groupBy("u").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= n).select("u")
-    needy = users.select("u").join(short, "u", "left_anti")
+    full = first.groupBy("u").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= n).select("u")
+    needy = users.select("u").join(full, "u", "left_anti")
     seen_most = seen.join(needy, "u", "left_semi").groupBy("u").count().agg(F.max("count")).first()[0]
-    result = first.join(short, "u", "left_semi")
+    result = first.join(full, "u", "left_semi")
     if seen_most is not None:
         deep = _top_unseen(model.recommendForUserSubset(needy, n + int(seen_most)), seen, n)
         result = result.unionByName(deep)
@@ -198,6 +204,12 @@ def recommend(ratings: DataFrame, events: DataFrame, catalog: DataFrame, n: int
     )
 
 
+def recommend(ratings: DataFrame, events: DataFrame, catalog: DataFrame, n: int = TOP_N) -> DataFrame:
+    """For each user, the ``n`` best catalog titles they have not seen: user_id, rank, movie_id, score."""
+    model, users, titles, seen = fit_preferences(ratings, events, catalog)
+    return recommend_from_model(model, users, titles, seen, n)
+
+
 # --- jobs over a raw folder -------------------------------------------------------
 
 
