@@ -87,3 +87,18 @@ def test_expire_after_rollback_keeps_branch_rows(spark, tmp_path, edge_tables):
     assert history.read_current(spark, dest).count() == 4
     with pytest.raises(history.SnapshotNotFound):
         history.read_as_of(spark, dest, s2)
+
+
+def test_failed_load_leaves_no_visible_change(spark, tmp_path, edge_tables):
+    ratings = edge_tables["ratings"]
+    root = str(tmp_path / "v")
+    history.load_version(ratings, root, "replace")
+    before = history.read_log(spark, root)
+    # A load whose tasks fail part-way: the data write aborts before the log row is written.
+    poisoned = ratings.withColumn(
+        "rating", F.when(F.col("userId") == 13, F.raise_error(F.lit("load failed"))).otherwise(F.col("rating"))
+    )
+    with pytest.raises(Exception):
+        history.load_version(poisoned, root, "append")
+    assert history.read_log(spark, root) == before
+    assert rows(history.read_current(spark, root)) == rows(ratings)

@@ -45,3 +45,15 @@ def test_late_rows_restate_earlier_days(spark, tmp_path, edge_tables):
         incremental.upsert_daily_active_users(spark, f"{base}/s", f"{base}/dau", every.where(F.col("date") == day), day)
     got = {r.activity_date.isoformat(): (r.active_users, r.total_events) for r in incremental.read_daily_active_users(spark, f"{base}/dau").collect()}
     assert got["2024-01-02"] == (2, 2)
+
+
+def test_batch_folders_replace_only_rewritten_days(spark, tmp_path, edge_tables):
+    from cinelake.sources.raw import read_event_batches, write_event_batches
+
+    events = edge_tables["playback_events"]
+    path = str(tmp_path / "batches")
+    write_event_batches(events, path)
+    day = events.where(F.col("event_id") == "e3").first().date
+    write_event_batches(events.where((F.col("date") == day) & (F.col("event_type") == "complete")), path)
+    expected = events.where((F.col("date") != day) | (F.col("event_type") == "complete"))
+    assert rows(read_event_batches(spark, path)) == rows(expected)
