@@ -81,7 +81,12 @@ def batch_label(value) -> str:
 
 
 def record_batch(spark: SparkSession, state_root: str, batch: DataFrame, label, key: Column) -> None:
-    """Store a batch's contribution to per-key event, completion and distinct-viewer counts."""
+    """Store a batch's contribution to per-key event, completion and distinct-viewer counts.
+
+    Earlier pairs are first cut down to the keys this batch touches (a semi join against
+    the batch's few keys), so a batch touching a handful of days does not shuffle the
+    pairs of every day ever seen.
+    """
     day = batch_label(label)
     keyed = batch.withColumn("_key", key)
     (
@@ -102,7 +107,8 @@ def record_batch(spark: SparkSession, state_root: str, batch: DataFrame, label,
             .select("_key", "user_id")
         )
         earlier.schema
-        pairs = pairs.join(earlier, ["_key", "user_id"], "left_anti")
+        touched = keyed.select("_key").distinct()
+        pairs = pairs.join(earlier.join(touched, "_key", "left_semi"), ["_key", "user_id"], "left_anti")
     except Exception as exc:  # the first batch finds no earlier pairs
         if not _missing(exc):
             raise
