@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import approx, gold, quality, quarantine, reports, silver
+from cinelake.operators import approx, catalog_profile, gold, quality, quarantine, reports, silver
 from cinelake.sources.raw import read_raw
 
 
@@ -208,3 +208,16 @@ def sample_fraction_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     row_key = F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     sample = approx.bernoulli_sample(events, SAMPLE_FRACTION, SAMPLE_SEED, row_key)
     return approx.sample_fraction_kpis(sample, SAMPLE_FRACTION)
+
+
+# --- catalog profiles ---------------------------------------------------------
+
+
+def tag_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per title and normalized tag: uses, distinct taggers and the most used spelling."""
+    return catalog_profile.tag_profile(read_raw(spark, raw_dir, "tags"))
+
+
+def link_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How much of the catalog carries external ids, and links naming no catalog title."""
+    return catalog_profile.link_coverage(read_raw(spark, raw_dir, "movies"), read_raw(spark, raw_dir, "links"))
