@@ -50,7 +50,7 @@ def approx_top_titles(dim: DataFrame, events: DataFrame, n: int = 100) -> DataFr
     return (
         dim.select("movie_id", "title")
         .join(est.where(F.col("_events") > 0), "movie_id", "inner")
-        .orderBy(F.desc("est_viewers"), F.asc("movie_id"))
+        .orderBy(F.desc("est_viewers"), F.asc("movie_id"), F.asc("title"))
         .limit(n)
         .select("movie_id", "title", "est_viewers")
     )

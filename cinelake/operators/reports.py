@@ -17,7 +17,7 @@ def most_watched(engagement: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` titles with events and the most distinct viewers (ties by movie id)."""
     return (
         engagement.where(F.col("play_events") > 0)
-        .orderBy(F.desc("unique_viewers"), F.asc("movie_id"))
+        .orderBy(F.desc("unique_viewers"), F.asc("movie_id"), F.asc("title"))
         .limit(n)
         .select("title", "unique_viewers", "completion_rate", "avg_rating")
     )
@@ -51,7 +51,7 @@ def top_titles_series(engagement: DataFrame, n: int = 10, width: int = 30) -> Da
     """Chart series of the most-watched titles: a shortened, unquoted label and the viewers."""
     return (
         engagement.where(F.col("play_events") > 0)
-        .orderBy(F.desc("unique_viewers"), F.asc("movie_id"))
+        .orderBy(F.desc("unique_viewers"), F.asc("movie_id"), F.asc("title"))
         .limit(n)
         .select(strip_quotes_prefix("title", width).alias("label"), F.col("unique_viewers").alias("value"))
     )
@@ -68,7 +68,7 @@ def engagement_scatter(engagement: DataFrame, n: int = 300) -> DataFrame:
     """Completion rate (4 places) against mean rating (3 places) for titles with events and ratings."""
     return (
         engagement.where((F.col("play_events") > 0) & F.col("avg_rating").isNotNull())
-        .orderBy(F.asc("movie_id"))
+        .orderBy(F.asc("movie_id"), F.asc("title"))
         .limit(n)
         .select(
             round_half_even("completion_rate", 4).alias("x"),
@@ -96,7 +96,7 @@ MOST_WATCHED_SQL = f"""
 SELECT title, unique_viewers, completion_rate, avg_rating
 FROM ({MOVIE_ENGAGEMENT_SQL}) e
 WHERE play_events > 0
-ORDER BY unique_viewers DESC, movie_id ASC
+ORDER BY unique_viewers DESC, movie_id ASC, title ASC
 LIMIT 10
 """
 
@@ -115,7 +115,7 @@ TOP_TITLES_SERIES_SQL = f"""
 SELECT substring(trim(title, '"'), 1, 30) AS label, unique_viewers AS value
 FROM ({MOVIE_ENGAGEMENT_SQL}) e
 WHERE play_events > 0
-ORDER BY unique_viewers DESC, movie_id ASC
+ORDER BY unique_viewers DESC, movie_id ASC, title ASC
 LIMIT 10
 """
 
@@ -129,7 +129,7 @@ SELECT round_even(completion_rate * 10000, 0) / 10000 AS x,
        round_even(avg_rating * 1000, 0) / 1000 AS y
 FROM ({MOVIE_ENGAGEMENT_SQL}) e
 WHERE play_events > 0 AND avg_rating IS NOT NULL
-ORDER BY movie_id
+ORDER BY movie_id, title
 LIMIT 300
 """
 

@@ -161,10 +161,11 @@ def dashboard_frame(
         F.lit(None).cast("double").alias("value2"),
     )
     engagement = models["movie_engagement"]
-    top = engagement.where(F.col("play_events") > 0).orderBy(F.desc("unique_viewers"), F.asc("movie_id")).limit(10)
+    top_order = [F.desc("unique_viewers"), F.asc("movie_id"), F.asc("title")]
+    top = engagement.where(F.col("play_events") > 0).orderBy(*top_order).limit(10)
     top_rows = _numbered(
         top,
-        [F.desc("unique_viewers"), F.asc("movie_id")],
+        top_order,
         "top_titles",
         strip_quotes_prefix("title", 30),
         F.col("unique_viewers"),
@@ -178,12 +179,12 @@ def dashboard_frame(
     )
     scatter = (
         engagement.where((F.col("play_events") > 0) & F.col("avg_rating").isNotNull())
-        .orderBy(F.asc("movie_id"))
+        .orderBy(F.asc("movie_id"), F.asc("title"))
         .limit(300)
     )
     scatter_rows = _numbered(
         scatter,
-        [F.asc("movie_id")],
+        [F.asc("movie_id"), F.asc("title")],
         "engagement",
         F.lit(None),
         round_half_even("completion_rate", 4),
@@ -400,8 +401,8 @@ WITH k AS ({DASHBOARD_KPIS_SQL}),
 a AS ({VALIDATE_MARTS_SQL}),
 g AS ({VALIDATE_GOLD_ENGAGEMENT_SQL}),
 e AS ({MOVIE_ENGAGEMENT_SQL}),
-t AS (SELECT * FROM e WHERE play_events > 0 ORDER BY unique_viewers DESC, movie_id LIMIT 10),
-s AS (SELECT * FROM e WHERE play_events > 0 AND avg_rating IS NOT NULL ORDER BY movie_id LIMIT 300),
+t AS (SELECT * FROM e WHERE play_events > 0 ORDER BY unique_viewers DESC, movie_id, title LIMIT 10),
+s AS (SELECT * FROM e WHERE play_events > 0 AND avg_rating IS NOT NULL ORDER BY movie_id, title LIMIT 300),
 d AS ({DAILY_ACTIVE_USERS_SQL})
 SELECT 'kpis' AS dataset, 1 AS seq, 'movies' AS label, CAST(movies AS DOUBLE) AS value,
        CAST(NULL AS DOUBLE) AS value2 FROM k
@@ -410,10 +411,10 @@ UNION ALL SELECT 'kpis', 3, 'events', CAST(events AS DOUBLE), NULL FROM k
 UNION ALL SELECT 'kpis', 4, 'partitions', CAST(partitions AS DOUBLE), NULL FROM k
 UNION ALL SELECT 'kpis', 5, 'tests', CAST(count(*) FILTER (WHERE success) AS DOUBLE), NULL FROM a
 UNION ALL SELECT 'kpis', 6, 'ge', CAST(count(*) FILTER (WHERE success) AS DOUBLE), NULL FROM g
-UNION ALL SELECT 'top_titles', CAST(row_number() OVER (ORDER BY unique_viewers DESC, movie_id) AS INTEGER),
+UNION ALL SELECT 'top_titles', CAST(row_number() OVER (ORDER BY unique_viewers DESC, movie_id, title) AS INTEGER),
           substring(trim(title, '"'), 1, 30), CAST(unique_viewers AS DOUBLE), NULL FROM t
 UNION ALL SELECT 'dau', CAST(row_number() OVER (ORDER BY activity_date) AS INTEGER),
           strftime(activity_date, '%Y-%m-%d'), CAST(active_users AS DOUBLE), NULL FROM d
-UNION ALL SELECT 'engagement', CAST(row_number() OVER (ORDER BY movie_id) AS INTEGER), NULL,
+UNION ALL SELECT 'engagement', CAST(row_number() OVER (ORDER BY movie_id, title) AS INTEGER), NULL,
           round_even(completion_rate * 10000, 0) / 10000, round_even(avg_rating * 1000, 0) / 1000 FROM s
 """

@@ -155,7 +155,7 @@ def top_titles_stream(
 
 def read_stream_top_titles(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/top").orderBy(
-        F.desc("unique_viewers"), F.desc("play_events"), F.asc("movie_id")
+        F.desc("unique_viewers"), F.desc("play_events"), F.asc("movie_id"), F.asc("title")
     )
 
 
