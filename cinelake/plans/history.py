@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinelake.session import run_dir
+from cinelake.session import remove_run_folder, run_dir
 from cinelake.sources import catalog
 from cinelake.sources.raw import read_raw
 
@@ -418,13 +418,6 @@ def expire_snapshots(
     return dest
 
 
-def drop_versioned_table(spark: SparkSession, root: str) -> None:
-    """Remove a versioned table's folder; call only on a table the same job created."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
 # --- jobs over a raw folder, each on a fresh versioned table under the shared folder ---
 
 
@@ -507,6 +500,7 @@ def expire_snapshots_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     load_version(_ratings(spark, raw_dir), root, "replace")
     delete_where(spark, root, _low())
     dest = _expired_copy(spark, root, 1)
+    remove_run_folder(spark, root)
     return snapshot_history(spark, dest).select("operation", "row_count")
 
 
@@ -518,6 +512,7 @@ def expire_after_rollback_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     rollback_to_snapshot(spark, root, s1)
     delete_where(spark, root, _high())
     dest = _expired_copy(spark, root, 2)
+    remove_run_folder(spark, root)
     return read_current(spark, dest)
 
 
@@ -549,7 +544,7 @@ def sample_table_lifecycle_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     counts = read_current(spark, root).agg(
         F.count(F.lit(1)).alias("table_rows"), F.count_if(F.col("source").isNull()).alias("null_source")
     ).first()
-    drop_versioned_table(spark, root)
+    remove_run_folder(spark, root)
     exported = spark.read.parquet(folder).count()
     return spark.createDataFrame(
         [(exported, counts["table_rows"], counts["null_source"])],
@@ -566,6 +561,7 @@ def compact_and_expire_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     layout.load_batches_by_day(spark, events, events_root)
     files_before = layout.count_files(spark, events_root)
     compacted = layout.compact(spark, events_root, run_dir(spark, "events-compacted"))
+    remove_run_folder(spark, events_root)
     files_after = layout.count_files(spark, compacted)
     event_rows = layout.read_partitioned(spark, compacted).count()
 
@@ -574,6 +570,7 @@ def compact_and_expire_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     delete_where(spark, root, _low())
     snapshots_before = snapshot_history(spark, root).count()
     dest = _expired_copy(spark, root, 1)
+    remove_run_folder(spark, root)
     snapshots_after = snapshot_history(spark, dest).count()
     rating_rows = read_current(spark, dest).count()
     return spark.createDataFrame(

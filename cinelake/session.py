@@ -43,3 +43,14 @@ def run_dir(spark: SparkSession, label: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Show instants in UTC, the zone all timestamps of the marts are defined in."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run.
+
+    Only for paths returned by ``run_dir`` in this run; never for paths that came from
+    arguments, settings or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
