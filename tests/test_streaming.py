@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from conftest import rows
 from pyspark.sql import functions as F
 
@@ -89,3 +90,14 @@ def test_top_titles_replaced_each_update(spark, tmp_path, edge_tables):
         (7, 2, 4),
         (8, 1, 2),
     ]
+
+
+def test_file_with_wrong_schema_fails_the_stream(spark, tmp_path):
+    events = _arrivals(spark)
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    events.coalesce(1).write.mode("append").parquet(landing)
+    # A made-up file whose user_id is text, as a broken upstream export would write it.
+    wrong = events.withColumn("user_id", F.concat(F.lit("u"), F.col("user_id").cast("string")))
+    wrong.coalesce(1).write.mode("append").parquet(landing)
+    with pytest.raises(Exception):
+        streams.ingest_stream(spark, landing, out, ck)
