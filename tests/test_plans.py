@@ -37,3 +37,24 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     assert "PushedFilters: [IsNotNull(rating)]" in plan
     dau = _plan(over_raw.daily_active_users(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<event_id:string,user_id:bigint,event_ts:timestamp_ntz>" in dau
+
+
+def test_distinct_viewers_shuffle_on_title_and_user(spark, data_dir):
+    plan = _plan(over_raw.movie_engagement(spark, f"{data_dir}/sf0.001"))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("movie_id" in e and "user_id" in e for e in exchanges)
+
+
+def test_range_read_prunes_to_one_day(spark, tmp_path, data_dir):
+    import datetime as dt
+
+    from cinelake.plans import layout
+
+    root = str(tmp_path / "events")
+    layout.write_partitioned(spark.read.parquet(f"{data_dir}/sf0.001/playback_events.parquet"), root)
+    df = layout.read_time_range(spark, root, dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 4))
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(event_ts__day" in plan
+    assert "event_ts__day <= 2024-01-03" in plan or "(event_ts__day#" in plan
+    files = {r[0] for r in df.selectExpr("input_file_name()").distinct().collect()}
+    assert all("event_ts__day=2024-01-03" in f for f in files)
