@@ -1,9 +1,13 @@
 """Estimated marts for very large event volumes.
 
-Distinct viewers are estimated with HyperLogLog++ sketches (``approx_count_distinct``):
-each task merges its rows into one small sketch per key before the shuffle, so the
-shuffle carries a fixed-size sketch per key and task instead of every (key, user) pair,
-and a key holding a third of all rows costs no more than any other.
+Distinct viewers are estimated with HyperLogLog sketches (``hll_sketch_agg``): each task
+merges its rows into one sketch per key before the shuffle, so the shuffle carries at
+most one bounded sketch per key and task instead of every (key, user) pair, and a key
+holding a third of all rows costs no more than any other.  These sketches start as a
+short list of hashed values and grow into the full register array only when a key has
+many distinct users in a task, so the many keys with few users per task ship a few
+bytes each (Spark's ``approx_count_distinct`` ships its full register array for every
+key and task, which made it slower than the exact count at high key cardinality).
 """
 
 from __future__ import annotations
@@ -18,14 +22,15 @@ from cinelake.operators.gold import (
     title_rating_stats,
 )
 
-# Relative standard deviation of the sketches.  At 1% a 5% error is five standard
-# deviations; at small counts the sketch switches to linear counting and is near exact.
-SKETCH_RSD = 0.01
+# Log2 of the sketch's register count.  2^14 registers give a relative standard error
+# of about 0.8%, so the allowed 5% error is six standard errors; small counts are kept
+# as lists of hashed values and are near exact.
+SKETCH_LG_K = 14
 
 
 def estimated_viewers(column: str) -> Column:
-    """HyperLogLog++ estimate of the distinct non-NULL values of a column."""
-    return F.approx_count_distinct(column, rsd=SKETCH_RSD)
+    """HyperLogLog estimate of the distinct non-NULL values of a column (0 when none)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K))
 
 
 def approx_movie_engagement(dim: DataFrame, events: DataFrame, ratings: DataFrame) -> DataFrame:
