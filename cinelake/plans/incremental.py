@@ -7,11 +7,16 @@ shows, and a rerun replaces the batch instead of appending it twice.
 
 Incremental marts keep small per-batch state instead of rescanning history:
 
-* ``counts/batch=<b>``   events and completions per key contributed by batch ``b``;
-* ``pairs/batch=<b>``    (key, user) pairs first seen in batch ``b`` (the batch's pairs
-                         minus those recorded by earlier batches);
-* ``viewers/batch=<b>``  the number of those new pairs per key, so distinct viewers per
-                         key are a sum over small per-batch tables.
+* ``pairs/batch=<b>/_part=<p>``  (key, user) pairs first seen in batch ``b`` (the batch's
+                                 pairs minus those recorded by earlier batches);
+* ``stats/batch=<b>/_part=<p>``  per key: events, completions and the number of new pairs
+                                 contributed by batch ``b``, so events and distinct viewers
+                                 per key are sums over small per-batch tables.
+
+``_part`` is derived from the key (the day itself for daily keys, a hash bucket for
+title ids), so a batch reads earlier state only in the partitions of the keys it
+touches: a daily batch with a few late rows reads the pairs of two or three days, not
+of every day ever ingested.
 
 Batch labels are text that sorts in processing order (ISO dates, zero-padded ids).
 
@@ -80,81 +85,120 @@ def batch_label(value) -> str:
     return value.isoformat() if isinstance(value, dt.date) else f"{int(value):020d}"
 
 
-def record_batch(spark: SparkSession, state_root: str, batch: DataFrame, label, key: Column) -> None:
+BUCKETS = 16
+
+
+def _bucket(col: Column) -> Column:
+    """Hash bucket of a title id: the state and mart partition of that title."""
+    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
+
+
+def record_batch(
+    spark: SparkSession, state_root: str, batch: DataFrame, label, key: Column, part=_bucket
+) -> list:
     """Store a batch's contribution to per-key event, completion and distinct-viewer counts.
 
-    Earlier pairs are first cut down to the keys this batch touches (a semi join against
-    the batch's few keys), so a batch touching a handful of days does not shuffle the
-    pairs of every day ever seen.
+    ``part`` maps the key column to its state partition.  Earlier pairs are read only in
+    the partitions this batch touches (partition pruning on ``_part``) and are then cut to
+    the touched keys with a semi join: a daily batch reads the pairs of the days it holds,
+    not of every day ingested.  Returns the touched partition values.
     """
     day = batch_label(label)
-    keyed = batch.withColumn("_key", key)
-    (
-        keyed.groupBy("_key")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("event_type") == F.lit("complete")).alias("completes"),
-        )
-        .write.mode("overwrite")
-        .parquet(f"{state_root}/counts/batch={day}")
-    )
-    pairs = keyed.where(F.col("user_id").isNotNull()).select("_key", "user_id").distinct()
+    keyed = batch.withColumn("_key", key).withColumn("_part", part(F.col("_key")))
+    touched_parts = [r[0] for r in keyed.select("_part").distinct().collect()]
+    key_type, part_type = _type(keyed, "_key"), _type(keyed, "_part")
+    pairs = keyed.where(F.col("user_id").isNotNull()).select("_part", "_key", "user_id").distinct()
     try:
         earlier = (
-            spark.read.schema("_key " + _key_type(keyed) + ", user_id bigint, batch string")
+            spark.read.schema(f"_key {key_type}, user_id bigint, batch string, _part {part_type}")
             .parquet(f"{state_root}/pairs")
-            .where(F.col("batch") < F.lit(day))
-            .select("_key", "user_id")
+            .where((F.col("batch") < F.lit(day)) & _in_parts(touched_parts))
+            .select("_part", "_key", "user_id")
         )
         earlier.schema
-        touched = keyed.select("_key").distinct()
-        pairs = pairs.join(earlier.join(touched, "_key", "left_semi"), ["_key", "user_id"], "left_anti")
+        touched = keyed.select("_part", "_key").distinct()
+        earlier = earlier.alias("e").join(touched.alias("t"), _same_key("e", "t"), "left_semi")
+        pairs = pairs.alias("p").join(
+            earlier.alias("e"), _same_key("p", "e") & (F.col("p.user_id") == F.col("e.user_id")), "left_anti"
+        )
     except Exception as exc:  # the first batch finds no earlier pairs
         if not _missing(exc):
             raise
-    pairs.write.mode("overwrite").parquet(f"{state_root}/pairs/batch={day}")
-    (
-        spark.read.parquet(f"{state_root}/pairs/batch={day}")
-        .groupBy("_key")
+    pairs.write.mode("overwrite").partitionBy("_part").parquet(f"{state_root}/pairs/batch={day}")
+    new_viewers = (
+        spark.read.schema(f"_key {key_type}, user_id bigint, _part {part_type}")
+        .parquet(f"{state_root}/pairs/batch={day}")
+        .groupBy("_part", "_key")
         .agg(F.count(F.lit(1)).alias("viewers"))
+    )
+    counts = keyed.groupBy("_part", "_key").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_type") == F.lit("complete")).alias("completes"),
+    )
+    (
+        counts.alias("c")
+        .join(new_viewers.alias("v"), _same_key("c", "v"), "left")
+        .select(
+            F.col("c._part").alias("_part"),
+            F.col("c._key").alias("_key"),
+            "events",
+            "completes",
+            F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers"),
+        )
         .write.mode("overwrite")
-        .parquet(f"{state_root}/viewers/batch={day}")
+        .partitionBy("_part")
+        .parquet(f"{state_root}/stats/batch={day}")
     )
+    return touched_parts
 
 
-def _key_type(df: DataFrame) -> str:
-    return df.schema["_key"].dataType.simpleString()
+def _in_parts(parts: list) -> Column:
+    """Partition filter for the given ``_part`` values, NULL included when listed."""
+    known = [p for p in parts if p is not None]
+    cond = F.col("_part").isin(known) if known else F.lit(False)
+    return cond | F.col("_part").isNull() if len(known) < len(parts) else cond
 
 
-def key_stats(spark: SparkSession, state_root: str, key_type: str, keys: list | None = None) -> DataFrame:
-    """Per key over all recorded batches: events, completes and distinct viewers."""
-    counts = spark.read.schema(f"_key {key_type}, events bigint, completes bigint, batch string").parquet(
-        f"{state_root}/counts"
-    )
-    new_viewers = spark.read.schema(f"_key {key_type}, viewers bigint, batch string").parquet(
-        f"{state_root}/viewers"
-    )
-    if keys is not None:
-        counts = counts.where(F.col("_key").isin(keys))
-        new_viewers = new_viewers.where(F.col("_key").isin(keys))
-    totals = counts.groupBy("_key").agg(F.sum("events").alias("events"), F.sum("completes").alias("completes"))
-    viewers = new_viewers.groupBy("_key").agg(F.sum("viewers").alias("viewers"))
-    return totals.join(viewers, "_key", "left").select(
-        "_key", "events", "completes", F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers")
+def _same_key(left: str, right: str) -> Column:
+    """Null-safe match of (partition, key) between two aliased sides, so a NULL key is one key."""
+    return F.col(f"{left}._part").eqNullSafe(F.col(f"{right}._part")) & F.col(f"{left}._key").eqNullSafe(
+        F.col(f"{right}._key")
     )
 
 
+def _type(df: DataFrame, column: str) -> str:
+    return df.schema[column].dataType.simpleString()
+
+
+def key_stats(
+    spark: SparkSession, state_root: str, key_type: str, part_type: str = "int", parts: list | None = None
+) -> DataFrame:
+    """Per key over all recorded batches: events, completes and distinct viewers.
+
+    With ``parts``, only those state partitions are read.
+    """
+    stats = spark.read.schema(
+        f"_key {key_type}, events bigint, completes bigint, viewers bigint, batch string, _part {part_type}"
+    ).parquet(f"{state_root}/stats")
+    if parts is not None:
+        stats = stats.where(_in_parts(parts))
+    return stats.groupBy("_part", "_key").agg(
+        F.sum("events").alias("events"),
+        F.sum("completes").alias("completes"),
+        F.sum("viewers").alias("viewers"),
+    ).drop("_part")
+
+
 # --- daily active users, merged per day ---------------------------------------
 
 
 def upsert_daily_active_users(spark: SparkSession, state_root: str, dau_root: str, batch: DataFrame, batch_date) -> None:
     """Fold one batch into the stored daily active users, replacing only the days it touches."""
     facts = silver.fact_playback_event(batch)
-    record_batch(spark, state_root, facts, batch_date, day_of("event_ts"))
-    days = [r[0] for r in facts.select(day_of("event_ts")).distinct().collect()]
+    days = record_batch(spark, state_root, facts, batch_date, day_of("event_ts"), part=lambda day: day)
     if not days:
         return
-    rows = key_stats(spark, state_root, "date", days).select(
+    rows = key_stats(spark, state_root, "date", "date", days).select(
         F.col("_key").alias("activity_date"),
         F.col("viewers").alias("active_users"),
         F.col("events").alias("total_events"),
@@ -174,18 +218,14 @@ def read_daily_active_users(spark: SparkSession, dau_root: str) -> DataFrame:
 
 # --- title engagement, merged per title bucket ---------------------------------
 
-BUCKETS = 16
-
-
-def _bucket(col: Column) -> Column:
-    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
-
 
-def _engagement_rows(spark: SparkSession, state_root: str | None, dim: DataFrame, ratings: DataFrame) -> DataFrame:
+def _engagement_rows(
+    spark: SparkSession, state_root: str | None, dim: DataFrame, ratings: DataFrame, buckets: list | None = None
+) -> DataFrame:
     if state_root is None:
         plays = spark.createDataFrame([], "movie_id bigint, play_events bigint, unique_viewers bigint, completes bigint")
     else:
-        plays = key_stats(spark, state_root, "bigint").select(
+        plays = key_stats(spark, state_root, "bigint", parts=buckets).select(
             F.col("_key").alias("movie_id"),
             F.col("events").alias("play_events"),
             F.col("viewers").alias("unique_viewers"),
@@ -217,11 +257,10 @@ def upsert_movie_engagement(
 ) -> None:
     """Fold one batch into stored title engagement, rewriting only the buckets of touched titles."""
     facts = silver.fact_playback_event(batch)
-    record_batch(spark, state_root, facts, batch_date, F.col("movie_id"))
-    buckets = [r[0] for r in facts.select(_bucket(F.col("movie_id"))).distinct().collect()]
+    buckets = record_batch(spark, state_root, facts, batch_date, F.col("movie_id"))
     if not buckets:
         return
-    rows = _engagement_rows(spark, state_root, dim.where(_bucket(F.col("movie_id")).isin(buckets)), ratings)
+    rows = _engagement_rows(spark, state_root, dim.where(_bucket(F.col("movie_id")).isin(buckets)), ratings, buckets)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("movie_bucket").parquet(
         engagement_root
     )
@@ -237,13 +276,11 @@ TITLE_COUNT_COLUMNS = ("movie_id", "play_events", "unique_viewers", "completes",
 def upsert_title_counts(spark: SparkSession, state_root: str, out_root: str, batch: DataFrame, label) -> None:
     """Fold one batch into per-title counts for every title id seen, catalog or not."""
     facts = silver.fact_playback_event(batch)
-    record_batch(spark, state_root, facts, label, F.col("movie_id"))
-    buckets = [r[0] for r in facts.select(_bucket(F.col("movie_id"))).distinct().collect()]
+    buckets = record_batch(spark, state_root, facts, label, F.col("movie_id"))
     if not buckets:
         return
     rows = (
-        key_stats(spark, state_root, "bigint")
-        .where(_bucket(F.col("_key")).isin(buckets))
+        key_stats(spark, state_root, "bigint", parts=buckets)
         .select(
             F.col("_key").alias("movie_id"),
             F.col("events").alias("play_events"),

@@ -57,3 +57,50 @@ def test_batch_folders_replace_only_rewritten_days(spark, tmp_path, edge_tables)
     write_event_batches(events.where((F.col("date") == day) & (F.col("event_type") == "complete")), path)
     expected = events.where((F.col("date") != day) | (F.col("event_type") == "complete"))
     assert rows(read_event_batches(spark, path)) == rows(expected)
+
+
+def test_null_keys_count_once_across_batches(spark, tmp_path):
+    import datetime as dt
+
+    from cinelake.sources.raw import EVENT_SCHEMA
+
+    when = dt.datetime(2024, 1, 3, 8, 0, 0)
+    rows_in = [
+        ("n1", 7, None, "play", None, 1),
+        ("n2", 7, None, "play", when, 1),
+        ("n3", 7, None, "complete", None, 2),
+        ("n4", 7, None, "play", when, 2),
+        ("n5", 8, None, "play", None, 2),
+    ]
+    events = spark.createDataFrame(
+        [(e, u, m, t, ts, "tv", 0, dt.date(2024, 1, b)) for e, u, m, t, ts, b in rows_in], EVENT_SCHEMA
+    )
+    base = str(tmp_path)
+    for day in incremental.batch_dates(events):
+        batch = events.where(F.col("date") == day)
+        incremental.upsert_daily_active_users(spark, f"{base}/s1", f"{base}/dau", batch, day)
+        incremental.upsert_title_counts(spark, f"{base}/s2", f"{base}/titles", batch, day)
+    facts = silver.fact_playback_event(events)
+    assert rows(incremental.read_daily_active_users(spark, f"{base}/dau")) == rows(gold.daily_active_users(facts))
+    assert rows(incremental.read_title_counts(spark, f"{base}/titles")) == [(None, 5, 2, 1, 0.2)]
+
+
+def test_daily_state_is_laid_out_and_read_by_event_day(spark, tmp_path, edge_tables):
+    import datetime as dt
+
+    events = edge_tables["playback_events"]
+    state = str(tmp_path / "s")
+    days = incremental.batch_dates(events)
+    for day in days:
+        incremental.upsert_daily_active_users(spark, state, str(tmp_path / "dau"), events.where(F.col("date") == day), day)
+    event_days = {r[0].isoformat() for r in events.where("event_id IS NOT NULL").selectExpr("to_date(event_ts)").collect()}
+    folders = {p.name for b in (tmp_path / "s" / "pairs").iterdir() if b.is_dir() for p in b.iterdir() if p.is_dir()}
+    assert folders <= {f"_part={d}" for d in event_days}
+    one_day = (
+        spark.read.schema("_key date, user_id bigint, batch string, _part date")
+        .parquet(f"{state}/pairs")
+        .where(incremental._in_parts([dt.date(2024, 1, 3)]))
+    )
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_part" in plan
+    assert {r._key for r in one_day.collect()} == {dt.date(2024, 1, 3)}
