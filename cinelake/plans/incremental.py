@@ -312,10 +312,20 @@ def write_event_batches_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return read_event_batches(spark, path)
 
 
+def _land_batches(spark: SparkSession, raw_dir: str, base: str) -> DataFrame:
+    """The raw events laid out once as ``date=`` batch folders, as batches arrive in practice.
+
+    Each batch is then read from its own folder (partition pruning) instead of filtering
+    a scan of the whole events table once per batch.
+    """
+    write_event_batches(read_raw(spark, raw_dir, "playback_events"), f"{base}/landing")
+    return read_event_batches(spark, f"{base}/landing")
+
+
 def upsert_daily_active_users_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Process the event batches in date order, merging each into the stored daily active users."""
-    events = read_raw(spark, raw_dir, "playback_events")
     base = run_dir(spark, "dau-incremental")
+    events = _land_batches(spark, raw_dir, base)
     for day in batch_dates(events):
         upsert_daily_active_users(spark, f"{base}/state", f"{base}/dau", events.where(F.col("date") == F.lit(day)), day)
     return read_daily_active_users(spark, f"{base}/dau")
@@ -323,10 +333,10 @@ def upsert_daily_active_users_job(spark: SparkSession, raw_dir: str) -> DataFram
 
 def upsert_movie_engagement_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Process the event batches in date order, merging touched titles into stored engagement."""
-    events = read_raw(spark, raw_dir, "playback_events")
+    base = run_dir(spark, "engagement-incremental")
+    events = _land_batches(spark, raw_dir, base)
     dim = silver.dim_movie(read_raw(spark, raw_dir, "movies"))
     ratings = silver.fact_rating(read_raw(spark, raw_dir, "ratings"))
-    base = run_dir(spark, "engagement-incremental")
     start_engagement(spark, f"{base}/engagement", dim, ratings)
     for day in batch_dates(events):
         upsert_movie_engagement(
