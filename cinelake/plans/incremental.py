@@ -220,7 +220,7 @@ def read_daily_active_users(spark: SparkSession, dau_root: str) -> DataFrame:
 
 
 def _engagement_rows(
-    spark: SparkSession, state_root: str | None, dim: DataFrame, ratings: DataFrame, buckets: list | None = None
+    spark: SparkSession, state_root: str | None, dim: DataFrame, rating_stats: DataFrame, buckets: list | None = None
 ) -> DataFrame:
     if state_root is None:
         plays = spark.createDataFrame([], "movie_id bigint, play_events bigint, unique_viewers bigint, completes bigint")
@@ -231,15 +231,19 @@ def _engagement_rows(
             F.col("viewers").alias("unique_viewers"),
             "completes",
         )
-    return gold.engagement_from_stats(dim, plays, gold.title_rating_stats(ratings)).withColumn(
+    return gold.engagement_from_stats(dim, plays, rating_stats).withColumn(
         "movie_bucket", _bucket(F.col("movie_id"))
     )
 
 
-def start_engagement(spark: SparkSession, engagement_root: str, dim: DataFrame, ratings: DataFrame) -> None:
-    """Store every catalog title with no events yet, laid out by title bucket."""
+def start_engagement(spark: SparkSession, engagement_root: str, dim: DataFrame, rating_stats: DataFrame) -> None:
+    """Store every catalog title with no events yet, laid out by title bucket.
+
+    ``rating_stats`` is per title ``avg_rating`` and ``rating_count``
+    (``gold.title_rating_stats`` of the rating facts), computed once for all batches.
+    """
     (
-        _engagement_rows(spark, None, dim, ratings)
+        _engagement_rows(spark, None, dim, rating_stats)
         .write.mode("overwrite")
         .partitionBy("movie_bucket")
         .parquet(engagement_root)
@@ -253,14 +257,16 @@ def upsert_movie_engagement(
     batch: DataFrame,
     batch_date,
     dim: DataFrame,
-    ratings: DataFrame,
+    rating_stats: DataFrame,
 ) -> None:
     """Fold one batch into stored title engagement, rewriting only the buckets of touched titles."""
     facts = silver.fact_playback_event(batch)
     buckets = record_batch(spark, state_root, facts, batch_date, F.col("movie_id"))
     if not buckets:
         return
-    rows = _engagement_rows(spark, state_root, dim.where(_bucket(F.col("movie_id")).isin(buckets)), ratings, buckets)
+    rows = _engagement_rows(
+        spark, state_root, dim.where(_bucket(F.col("movie_id")).isin(buckets)), rating_stats, buckets
+    )
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("movie_bucket").parquet(
         engagement_root
     )
@@ -336,11 +342,14 @@ def upsert_movie_engagement_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     base = run_dir(spark, "engagement-incremental")
     events = _land_batches(spark, raw_dir, base)
     dim = silver.dim_movie(read_raw(spark, raw_dir, "movies"))
-    ratings = silver.fact_rating(read_raw(spark, raw_dir, "ratings"))
-    start_engagement(spark, f"{base}/engagement", dim, ratings)
+    gold.title_rating_stats(silver.fact_rating(read_raw(spark, raw_dir, "ratings"))).write.parquet(
+        f"{base}/rating_stats"
+    )
+    rates = spark.read.parquet(f"{base}/rating_stats")
+    start_engagement(spark, f"{base}/engagement", dim, rates)
     for day in batch_dates(events):
         upsert_movie_engagement(
-            spark, f"{base}/state", f"{base}/engagement", events.where(F.col("date") == F.lit(day)), day, dim, ratings
+            spark, f"{base}/state", f"{base}/engagement", events.where(F.col("date") == F.lit(day)), day, dim, rates
         )
     return read_engagement(spark, f"{base}/engagement")
 

@@ -24,12 +24,13 @@ def test_upserts_match_full_rebuild_and_are_idempotent(spark, tmp_path, edge_tab
     dim = silver.dim_movie(edge_tables["movies"])
     ratings = silver.fact_rating(edge_tables["ratings"])
     base = str(tmp_path)
-    incremental.start_engagement(spark, f"{base}/eng", dim, ratings)
+    rates = gold.title_rating_stats(ratings)
+    incremental.start_engagement(spark, f"{base}/eng", dim, rates)
     days = incremental.batch_dates(events)
     for day in days + days[-1:]:
         batch = events.where(F.col("date") == day)
         incremental.upsert_daily_active_users(spark, f"{base}/s1", f"{base}/dau", batch, day)
-        incremental.upsert_movie_engagement(spark, f"{base}/s2", f"{base}/eng", batch, day, dim, ratings)
+        incremental.upsert_movie_engagement(spark, f"{base}/s2", f"{base}/eng", batch, day, dim, rates)
     facts = silver.fact_playback_event(events)
     assert rows(incremental.read_daily_active_users(spark, f"{base}/dau")) == rows(gold.daily_active_users(facts))
     assert rows(incremental.read_engagement(spark, f"{base}/eng")) == rows(gold.movie_engagement(dim, facts, ratings))
