@@ -6,7 +6,7 @@ every run; Spark plans each as a top-k (``TakeOrderedAndProject``), never a full
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.columns import day_of, round_half_even, strip_quotes_prefix
@@ -91,6 +91,29 @@ def late_arrival_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def rating_drift(ratings: DataFrame) -> DataFrame:
+    """Per title and calendar month (UTC) of rating: mean rating, count, and the change from
+    the title's previous month with ratings, to spot titles whose reception shifts.
+
+    Ratings are aggregated per (title, month) before the look-back window, so the window
+    shuffle carries one row per title and month however many ratings a title holds.
+    """
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / F.lit(86400)).cast("int"))
+    monthly = ratings.groupBy("movie_id", F.trunc(utc_day, "month").alias("month")).agg(
+        F.avg("rating").alias("avg_rating"),
+        F.count(F.lit(1)).alias("rating_count"),
+    )
+    prev = F.lag("avg_rating").over(Window.partitionBy("movie_id").orderBy("month"))
+    return monthly.select(
+        "movie_id",
+        "month",
+        "avg_rating",
+        "rating_count",
+        prev.alias("prev_avg_rating"),
+        (F.col("avg_rating") - prev).alias("rating_change"),
+    )
+
+
 # Reference SQL (DuckDB dialect), built on the gold SQL, used to test the reports above.
 MOST_WATCHED_SQL = f"""
 SELECT title, unique_viewers, completion_rate, avg_rating
@@ -140,3 +163,19 @@ SELECT "date", CAST(event_ts AS DATE) AS event_day,
 FROM playback_events
 GROUP BY 1, 2
 """
+
+RATING_DRIFT_SQL = """
+WITH m AS (
+  SELECT CAST(movieId AS BIGINT) AS movie_id,
+         CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor("timestamp" / 86400) AS INTEGER)) AS DATE) AS month,
+         avg(CAST(rating AS DOUBLE)) AS avg_rating,
+         CAST(count(*) AS BIGINT) AS rating_count
+  FROM ratings
+  WHERE rating IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT movie_id, month, avg_rating, rating_count,
+       lag(avg_rating) OVER (PARTITION BY movie_id ORDER BY month) AS prev_avg_rating,
+       avg_rating - lag(avg_rating) OVER (PARTITION BY movie_id ORDER BY month) AS rating_change
+FROM m
+"""

@@ -102,3 +102,31 @@ def test_round_half_even(spark):
 def test_dashboard_kpis(spark, raw_dir):
     got = over_raw.dashboard_kpis(spark, raw_dir).first()
     assert tuple(got) == (5, 5, 7, 3)
+
+
+def test_rating_drift_by_month(spark):
+    import datetime as dt
+
+    from cinelake.sources.raw import RATING_SCHEMA
+
+    jan_2024 = 1704067200
+    ratings = spark.createDataFrame(
+        [
+            (1, 7, 4.0, -1),
+            (2, 7, 2.0, 0),
+            (3, 7, 3.0, 86400 * 31 - 1),
+            (1, 7, 5.0, jan_2024),
+            (2, 7, 1.0, jan_2024 + 86400 * 31),
+            (1, 8, None, jan_2024),
+            (1, 9, 3.5, jan_2024),
+        ],
+        RATING_SCHEMA,
+    )
+    got = rows(reports.rating_drift(silver.fact_rating(ratings)))
+    assert got == [
+        (7, dt.date(1969, 12, 1), 4.0, 1, None, None),
+        (7, dt.date(1970, 1, 1), 2.5, 2, 4.0, -1.5),
+        (7, dt.date(2024, 1, 1), 5.0, 1, 2.5, 2.5),
+        (7, dt.date(2024, 2, 1), 1.0, 1, 5.0, -4.0),
+        (9, dt.date(2024, 1, 1), 3.5, 1, None, None),
+    ]
