@@ -114,6 +114,64 @@ def rating_drift(ratings: DataFrame) -> DataFrame:
     )
 
 
+def genre_engagement(dim: DataFrame, events: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per catalog genre: titles, events, distinct viewers, completion share, mean rating, ratings.
+
+    A title belongs to each genre its catalog line lists (as spelled there; empty entries
+    are skipped) and counts once per genre even if its id repeats in the catalog.  Events
+    and ratings of titles outside the catalog are left out, as in the title mart.
+
+    Events are first reduced to one row per (title, viewer) with partial counts, the
+    aggregate that the title mart's distinct count shuffles on anyway; only those pairs
+    meet the genre list (one row per title and genre, broadcast when Spark measures it
+    small).  The second aggregate groups by (genre, viewer), so a genre holding most
+    events is still spread by viewer before the final per-genre count.
+    """
+    members = (
+        dim.select("movie_id", F.explode("genres").alias("genre"))
+        .where(F.col("genre").isNotNull() & (F.col("genre") != ""))
+        .distinct()
+    )
+    pairs = events.groupBy("movie_id", "user_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_type") == F.lit("complete")).alias("completes"),
+    )
+    by_viewer = (
+        pairs.join(members, "movie_id")
+        .groupBy("genre", "user_id")
+        .agg(F.sum("events").alias("events"), F.sum("completes").alias("completes"))
+    )
+    plays = by_viewer.groupBy("genre").agg(
+        F.sum("events").alias("play_events"),
+        F.count("user_id").alias("unique_viewers"),
+        F.sum("completes").alias("completes"),
+    )
+    rates = (
+        ratings.groupBy("movie_id")
+        .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count"))
+        .join(members, "movie_id")
+        .groupBy("genre")
+        .agg(F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").alias("rating_count"))
+    )
+    titles = members.groupBy("genre").agg(F.count(F.lit(1)).alias("titles"))
+    plays_n = F.coalesce(F.col("play_events"), F.lit(0).cast("bigint"))
+    return (
+        titles.join(plays, "genre", "left")
+        .join(rates, "genre", "left")
+        .select(
+            "genre",
+            F.col("titles").cast("bigint").alias("titles"),
+            plays_n.cast("bigint").alias("play_events"),
+            F.coalesce(F.col("unique_viewers"), F.lit(0)).cast("bigint").alias("unique_viewers"),
+            F.when(plays_n == 0, F.lit(0.0))
+            .otherwise(F.col("completes").cast("double") / plays_n.cast("double"))
+            .alias("completion_rate"),
+            (F.col("rating_sum") / F.col("rating_count")).alias("avg_rating"),
+            F.coalesce(F.col("rating_count"), F.lit(0)).cast("bigint").alias("rating_count"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect), built on the gold SQL, used to test the reports above.
 MOST_WATCHED_SQL = f"""
 SELECT title, unique_viewers, completion_rate, avg_rating
@@ -179,3 +237,34 @@ SELECT movie_id, month, avg_rating, rating_count,
        avg_rating - lag(avg_rating) OVER (PARTITION BY movie_id ORDER BY month) AS rating_change
 FROM m
 """
+
+GENRE_ENGAGEMENT_SQL = """
+WITH m AS (
+  SELECT DISTINCT CAST(movieId AS BIGINT) AS movie_id, g AS genre
+  FROM (SELECT movieId, unnest(string_split(genres, '|')) AS g FROM movies WHERE movieId IS NOT NULL)
+  WHERE g IS NOT NULL AND g <> ''
+), ev AS (
+  SELECT m.genre, e.user_id, e.event_type
+  FROM playback_events e JOIN m ON e.movie_id = m.movie_id
+  WHERE e.event_id IS NOT NULL
+), p AS (
+  SELECT genre, count(*) AS play_events, count(DISTINCT user_id) AS unique_viewers,
+         count(*) FILTER (WHERE event_type = 'complete') AS completes
+  FROM ev GROUP BY genre
+), r AS (
+  SELECT m.genre, avg(CAST(x.rating AS DOUBLE)) AS avg_rating, count(*) AS rating_count
+  FROM ratings x JOIN m ON CAST(x.movieId AS BIGINT) = m.movie_id
+  WHERE x.rating IS NOT NULL
+  GROUP BY m.genre
+), t AS (
+  SELECT genre, count(*) AS titles FROM m GROUP BY genre
+)
+SELECT t.genre, CAST(t.titles AS BIGINT) AS titles,
+       CAST(coalesce(p.play_events, 0) AS BIGINT) AS play_events,
+       CAST(coalesce(p.unique_viewers, 0) AS BIGINT) AS unique_viewers,
+       CASE WHEN coalesce(p.play_events, 0) = 0 THEN 0.0
+            ELSE CAST(p.completes AS DOUBLE) / p.play_events END AS completion_rate,
+       r.avg_rating,
+       CAST(coalesce(r.rating_count, 0) AS BIGINT) AS rating_count
+FROM t LEFT JOIN p USING (genre) LEFT JOIN r USING (genre)
+"""

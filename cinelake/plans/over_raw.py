@@ -115,6 +115,11 @@ def late_arrival_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.late_arrival_profile(read_raw(spark, raw_dir, "playback_events"))
 
 
+def genre_engagement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per catalog genre: titles, events, distinct viewers, completion share and ratings."""
+    return reports.genre_engagement(*_silver(spark, raw_dir))
+
+
 def rating_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean rating per title and month, with the change from the previous rated month."""
     return reports.rating_drift(silver.fact_rating(read_raw(spark, raw_dir, "ratings")))

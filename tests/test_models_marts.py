@@ -130,3 +130,48 @@ def test_rating_drift_by_month(spark):
         (7, dt.date(2024, 2, 1), 1.0, 1, 5.0, -4.0),
         (9, dt.date(2024, 1, 1), 3.5, 1, None, None),
     ]
+
+
+def test_genre_engagement_by_hand(spark):
+    from cinelake.sources.raw import EVENT_SCHEMA, RATING_SCHEMA
+
+    movies = spark.createDataFrame(
+        [
+            (1, "A", "Drama|Comedy"),
+            (1, "A again", "Drama"),
+            (2, "B", "Comedy||"),
+            (3, "C", None),
+            (4, "D", "Horror"),
+            (None, "E", "Drama"),
+        ],
+        "movieId bigint, title string, genres string",
+    )
+    ts = dt.datetime(2024, 1, 1, 12, 0)
+    day = dt.date(2024, 1, 1)
+    events = spark.createDataFrame(
+        [
+            ("e1", 10, 1, "play", ts, "tv", 0, day),
+            ("e2", 10, 1, "complete", ts, "tv", 0, day),
+            ("e3", 11, 2, "complete", ts, "tv", 0, day),
+            ("e4", None, 1, "play", ts, "tv", 0, day),
+            ("e5", 10, 2, "pause", ts, "tv", 0, day),
+            ("e6", 12, 9, "complete", ts, "tv", 0, day),
+            (None, 13, 1, "play", ts, "tv", 0, day),
+            ("e8", 12, 3, "play", ts, "tv", 0, day),
+        ],
+        EVENT_SCHEMA,
+    )
+    ratings = spark.createDataFrame(
+        [(10, 1, 4.0, 0), (11, 2, 2.0, 0), (12, 2, None, 0), (13, 9, 5.0, 0), (14, 3, 1.0, 0)],
+        RATING_SCHEMA,
+    )
+    got = rows(
+        reports.genre_engagement(
+            silver.dim_movie(movies), silver.fact_playback_event(events), silver.fact_rating(ratings)
+        )
+    )
+    assert got == [
+        ("Comedy", 2, 5, 2, 0.4, 3.0, 2),
+        ("Drama", 1, 3, 1, 1 / 3, 4.0, 1),
+        ("Horror", 1, 0, 0, 0.0, None, 0),
+    ]
