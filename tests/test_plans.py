@@ -25,6 +25,7 @@ def test_top_titles_is_a_top_k(spark, data_dir):
         over_raw.approx_movie_engagement,
         over_raw.sample_fraction_kpis,
         over_raw.check_relationships,
+        over_raw.genre_engagement,
     ],
 )
 def test_no_python_in_plans(spark, data_dir, job):
@@ -45,6 +46,13 @@ def test_distinct_viewers_shuffle_on_title_and_user(spark, data_dir):
     assert any("movie_id" in e and "user_id" in e for e in exchanges)
 
 
+def test_genre_viewers_pair_up_before_meeting_genres(spark, data_dir):
+    plan = _plan(over_raw.genre_engagement(spark, f"{data_dir}/sf0.001"))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("movie_id" in e and "user_id" in e for e in exchanges)
+    assert any("genre" in e and "user_id" in e for e in exchanges)
+
+
 def test_range_read_prunes_to_one_day(spark, tmp_path, data_dir):
     import datetime as dt
 
