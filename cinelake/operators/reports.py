@@ -172,6 +172,38 @@ def genre_engagement(dim: DataFrame, events: DataFrame, ratings: DataFrame) -> D
     )
 
 
+def user_retention(events: DataFrame) -> DataFrame:
+    """Cohort retention: users grouped by their first active day, and how many of each
+    cohort are active again ``day_offset`` calendar days later (offset 0 is the cohort).
+
+    Columns: cohort_date, day_offset, cohort_users, active_users, retention (active share
+    of the cohort).  Events without a user are left out; an offset on which nobody of the
+    cohort was active has no row.
+
+    Events are first reduced to distinct (user, day) pairs with partial aggregation, so a
+    shared account holding a third of all events becomes one row per day before any
+    further shuffle.  The first day per user is a window over those pairs (no join), and
+    the final count per (cohort, offset) is partial before its shuffle.
+    """
+    active = (
+        events.where(F.col("user_id").isNotNull())
+        .select("user_id", day_of("event_ts").alias("day"))
+        .distinct()
+    )
+    cohorts = active.withColumn("cohort_date", F.min("day").over(Window.partitionBy("user_id")))
+    counts = cohorts.groupBy(
+        "cohort_date", F.datediff("day", "cohort_date").cast("int").alias("day_offset")
+    ).agg(F.count(F.lit(1)).alias("active_users"))
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_date"))
+    return counts.select(
+        "cohort_date",
+        "day_offset",
+        size.cast("bigint").alias("cohort_users"),
+        F.col("active_users").cast("bigint").alias("active_users"),
+        (F.col("active_users") / size).alias("retention"),
+    )
+
+
 # Reference SQL (DuckDB dialect), built on the gold SQL, used to test the reports above.
 MOST_WATCHED_SQL = f"""
 SELECT title, unique_viewers, completion_rate, avg_rating
@@ -268,3 +300,21 @@ SELECT t.genre, CAST(t.titles AS BIGINT) AS titles,
        CAST(coalesce(r.rating_count, 0) AS BIGINT) AS rating_count
 FROM t LEFT JOIN p USING (genre) LEFT JOIN r USING (genre)
 """
+
+USER_RETENTION_SQL = """
+WITH a AS (
+  SELECT DISTINCT user_id, CAST(event_ts AS DATE) AS d
+  FROM playback_events WHERE event_id IS NOT NULL AND user_id IS NOT NULL
+), f AS (
+  SELECT user_id, min(d) AS c FROM a GROUP BY user_id
+), r AS (
+  SELECT f.c AS cohort_date, CAST(date_diff('day', f.c, a.d) AS INTEGER) AS day_offset, count(*) AS active_users
+  FROM a JOIN f USING (user_id) GROUP BY 1, 2
+), s AS (
+  SELECT c, count(*) AS n FROM f GROUP BY c
+)
+SELECT r.cohort_date, r.day_offset, CAST(s.n AS BIGINT) AS cohort_users,
+       CAST(r.active_users AS BIGINT) AS active_users,
+       CAST(r.active_users AS DOUBLE) / s.n AS retention
+FROM r JOIN s ON r.cohort_date = s.c
+"""

@@ -120,6 +120,11 @@ def genre_engagement(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.genre_engagement(*_silver(spark, raw_dir))
 
 
+def user_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Users by first active day, and how many of each cohort return on later days."""
+    return reports.user_retention(silver.fact_playback_event(read_raw(spark, raw_dir, "playback_events")))
+
+
 def rating_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean rating per title and month, with the change from the previous rated month."""
     return reports.rating_drift(silver.fact_rating(read_raw(spark, raw_dir, "ratings")))

@@ -175,3 +175,33 @@ def test_genre_engagement_by_hand(spark):
         ("Drama", 1, 3, 1, 1 / 3, 4.0, 1),
         ("Horror", 1, 0, 0, 0.0, None, 0),
     ]
+
+
+def test_user_retention_by_hand(spark):
+    from cinelake.sources.raw import EVENT_SCHEMA
+
+    d1, d2, d4 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 4)
+
+    def at(day, h, m=0, s=0):
+        return dt.datetime(day.year, day.month, day.day, h, m, s)
+
+    events = spark.createDataFrame(
+        [
+            ("a", 1, 7, "play", at(d1, 23, 59, 59), "tv", 0, d1),
+            ("b", 1, 7, "play", at(d2, 0), "tv", 0, d2),
+            ("c", 1, 8, "complete", at(d4, 12), "tv", 0, d4),
+            ("d", 2, 7, "play", at(d2, 9), "tv", 0, d2),
+            ("e", 2, 8, "pause", at(d2, 10), "tv", 0, d2),
+            ("f", 3, 7, "play", at(d1, 8), "tv", 0, d1),
+            ("g", None, 7, "play", at(d1, 8), "tv", 0, d1),
+            (None, 4, 7, "play", at(d1, 8), "tv", 0, d1),
+        ],
+        EVENT_SCHEMA,
+    )
+    got = rows(reports.user_retention(silver.fact_playback_event(events)))
+    assert got == [
+        (d1, 0, 2, 2, 1.0),
+        (d1, 1, 2, 1, 0.5),
+        (d1, 3, 2, 1, 0.5),
+        (d2, 0, 1, 1, 1.0),
+    ]
