@@ -172,6 +172,48 @@ def genre_engagement(dim: DataFrame, events: DataFrame, ratings: DataFrame) -> D
     )
 
 
+def viewer_funnel(dim: DataFrame, events: DataFrame) -> DataFrame:
+    """Per catalog title id: distinct viewers, how many of them started (a 'play' event)
+    and finished (a 'complete' event) it, and the finished share of viewers.
+
+    Unlike the mart's completion rate, which divides events, this counts people.  Event
+    types match exactly, as in the mart; events without a user are left out; a title
+    without viewers has zeros, and a repeated catalog id has one row.
+
+    Each (title, viewer) pair is reduced to two flags with partial aggregation before its
+    shuffle, the same pair stage the distinct-viewer count uses, so a hot title is spread
+    by viewer; the per-title counts that follow are partial too.
+    """
+    pairs = (
+        events.where(F.col("user_id").isNotNull())
+        .groupBy("movie_id", "user_id")
+        .agg(
+            F.bool_or(F.col("event_type") == F.lit("play")).alias("started"),
+            F.bool_or(F.col("event_type") == F.lit("complete")).alias("finished"),
+        )
+    )
+    per_title = pairs.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("viewers"),
+        F.count_if("started").alias("started"),
+        F.count_if("finished").alias("finished"),
+    )
+    viewers = F.coalesce(F.col("viewers"), F.lit(0)).cast("bigint")
+    return (
+        dim.select("movie_id")
+        .distinct()
+        .join(per_title, "movie_id", "left")
+        .select(
+            "movie_id",
+            viewers.alias("viewers"),
+            F.coalesce(F.col("started"), F.lit(0)).cast("bigint").alias("started"),
+            F.coalesce(F.col("finished"), F.lit(0)).cast("bigint").alias("finished"),
+            F.when(viewers == 0, F.lit(0.0))
+            .otherwise(F.col("finished").cast("double") / viewers.cast("double"))
+            .alias("finish_share"),
+        )
+    )
+
+
 def user_retention(events: DataFrame) -> DataFrame:
     """Cohort retention: users grouped by their first active day, and how many of each
     cohort are active again ``day_offset`` calendar days later (offset 0 is the cohort).
@@ -318,3 +360,21 @@ SELECT r.cohort_date, r.day_offset, CAST(s.n AS BIGINT) AS cohort_users,
        CAST(r.active_users AS DOUBLE) / s.n AS retention
 FROM r JOIN s ON r.cohort_date = s.c
 """
+
+VIEWER_FUNNEL_SQL = """
+WITH d AS (
+  SELECT DISTINCT CAST(movieId AS BIGINT) AS movie_id FROM movies WHERE movieId IS NOT NULL
+), p AS (
+  SELECT movie_id, user_id, bool_or(event_type = 'play') AS s, bool_or(event_type = 'complete') AS f
+  FROM playback_events WHERE event_id IS NOT NULL AND user_id IS NOT NULL
+  GROUP BY 1, 2
+), t AS (
+  SELECT movie_id, count(*) AS v, count(*) FILTER (WHERE s) AS sv, count(*) FILTER (WHERE f) AS fv
+  FROM p GROUP BY 1
+)
+SELECT d.movie_id, CAST(coalesce(t.v, 0) AS BIGINT) AS viewers,
+       CAST(coalesce(t.sv, 0) AS BIGINT) AS started,
+       CAST(coalesce(t.fv, 0) AS BIGINT) AS finished,
+       CASE WHEN coalesce(t.v, 0) = 0 THEN 0.0 ELSE CAST(t.fv AS DOUBLE) / t.v END AS finish_share
+FROM d LEFT JOIN t USING (movie_id)
+"""

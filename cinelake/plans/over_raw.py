@@ -120,6 +120,12 @@ def genre_engagement(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.genre_engagement(*_silver(spark, raw_dir))
 
 
+def viewer_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per catalog title: distinct viewers, how many started and finished it."""
+    dim, events, _ = _silver(spark, raw_dir)
+    return reports.viewer_funnel(dim, events)
+
+
 def user_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Users by first active day, and how many of each cohort return on later days."""
     return reports.user_retention(silver.fact_playback_event(read_raw(spark, raw_dir, "playback_events")))

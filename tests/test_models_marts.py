@@ -205,3 +205,28 @@ def test_user_retention_by_hand(spark):
         (d1, 3, 2, 1, 0.5),
         (d2, 0, 1, 1, 1.0),
     ]
+
+
+def test_viewer_funnel_counts_people(spark):
+    from cinelake.sources.raw import EVENT_SCHEMA
+
+    movies = spark.createDataFrame(
+        [(1, "A", "Drama"), (1, "A again", "Drama"), (2, "B", "Comedy"), (None, "C", "Drama")],
+        "movieId bigint, title string, genres string",
+    )
+    ts, day = dt.datetime(2024, 1, 1, 12, 0), dt.date(2024, 1, 1)
+    events = spark.createDataFrame(
+        [
+            ("e1", 10, 1, "play", ts, "tv", 0, day),
+            ("e2", 10, 1, "complete", ts, "tv", 0, day),
+            ("e3", 10, 1, "complete", ts, "tv", 0, day),
+            ("e4", 11, 1, "pause", ts, "tv", 0, day),
+            ("e5", 12, 1, "PLAY", ts, "tv", 0, day),
+            ("e6", None, 1, "complete", ts, "tv", 0, day),
+            ("e7", 10, 9, "play", ts, "tv", 0, day),
+            (None, 13, 1, "play", ts, "tv", 0, day),
+        ],
+        EVENT_SCHEMA,
+    )
+    got = rows(reports.viewer_funnel(silver.dim_movie(movies), silver.fact_playback_event(events)))
+    assert got == [(1, 3, 1, 1, 1 / 3), (2, 0, 0, 0, 0.0)]

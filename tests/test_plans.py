@@ -26,6 +26,8 @@ def test_top_titles_is_a_top_k(spark, data_dir):
         over_raw.sample_fraction_kpis,
         over_raw.check_relationships,
         over_raw.genre_engagement,
+        over_raw.viewer_funnel,
+        over_raw.user_retention,
     ],
 )
 def test_no_python_in_plans(spark, data_dir, job):
@@ -53,6 +55,15 @@ def test_genre_viewers_pair_up_before_meeting_genres(spark, data_dir):
     assert any("genre" in e and "user_id" in e for e in exchanges)
 
 
+def test_funnel_and_retention_reduce_to_pairs_first(spark, data_dir):
+    funnel = _plan(over_raw.viewer_funnel(spark, f"{data_dir}/sf0.001"))
+    exchanges = [line for line in funnel.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("movie_id" in e and "user_id" in e for e in exchanges)
+    retention = _plan(over_raw.user_retention(spark, f"{data_dir}/sf0.001"))
+    exchanges = [line for line in retention.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("user_id" in e and "day" in e for e in exchanges)
+
+
 def test_range_read_prunes_to_one_day(spark, tmp_path, data_dir):
     import datetime as dt
 
