@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ROWS_AT_ONCE = 2000
 REMEMBERED = 500_000
@@ -170,7 +171,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
                 )
 
     text_at = docs.columns.index(text)
-    schema = docs.schema.add("ids", "binary").add("decoded", "string")
+    added = [T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())]
+    schema = T.StructType([*docs.schema.fields, *added])
     return docs.mapInArrow(encode, schema)
 
 
