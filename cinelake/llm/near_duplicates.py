@@ -235,6 +235,17 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     )
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` from each group of near duplicates, and every row that is in none.
+
+    Rows are told apart by ``doc_id`` and ``text`` together, so ids may repeat or be null.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(keyed, "_key")
+    chosen = groups.where("_key = component_id").select("_key")
+    return keyed.join(chosen, "_key", "semi").dropDuplicates(["_key"]).select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(spark.read.parquet(f"{raw_dir}/documents.parquet"))

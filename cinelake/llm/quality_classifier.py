@@ -138,7 +138,7 @@ def fit(described: DataFrame, labels: DataFrame) -> QualityModel:
 
     schema = "row int, sums array<double>"
     sums = rows.where("NOT calibrates").mapInPandas(equations, schema).groupBy("row").applyInPandas(added, schema)
-    system = np.stack(sums.orderBy("row").toPandas()["sums"]) if sums else None
+    system = np.stack(sums.orderBy("row").toPandas()["sums"])
     gram, target = system[:, :-1], system[:, -1]
     scale = max(gram[0, 0], 1.0)
     model.weights = np.linalg.solve(gram / scale + RIDGE / FEATURES * np.eye(len(gram)), target / scale)
@@ -170,6 +170,17 @@ def score(described: DataFrame, model: QualityModel) -> DataFrame:
     return described.mapInArrow(part, f"id {described.schema['id'].dataType.simpleString()}, score double")
 
 
+def keep_good(docs: DataFrame, model: QualityModel, from_score: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores ``from_score`` or more; no row leaves its partition."""
+    text_at = docs.columns.index("text")
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(statistics(batch.column(text_at))) >= from_score))
+
+    return docs.mapInArrow(good, docs.schema)
+
+
 def classify(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> DataFrame:
     """``(doc_id, score)`` of each document; labels are used only where ``learn_from`` holds."""
     described = describe(docs)

@@ -262,6 +262,21 @@ def score(docs: DataFrame, model: ToxicityModel, id: str = "doc_id") -> DataFram
     return found.withColumn("score", 1 / (1 + F.exp(-total)))
 
 
+def remove_toxic(docs: DataFrame, model: ToxicityModel, from_score: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores below ``from_score``; no row leaves its partition."""
+    text_at = docs.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(model.lexicon)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                scores = model.score(reader.evidence(part.column(text_at).to_pylist()))
+                yield part.filter(pa.array(scores < from_score))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def score_toxicity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Toxicity of every document; labels of one fold of ids are never learned from."""
     docs, labels = (spark.read.parquet(f"{raw_dir}/{t}.parquet") for t in ("documents", "labels"))
