@@ -7,6 +7,8 @@ lies in an Arrow buffer. Two different words share a hash with probability 2^-64
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -32,6 +34,13 @@ def _powers(n: int) -> np.ndarray:
         return np.multiply.accumulate(np.full(n, _STEP, np.uint64))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, none of them empty, for work that takes several times the text's size."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of a string column and, per row, the offset of its start (one more at the end)."""
     if isinstance(texts, pa.ChunkedArray):
