@@ -25,6 +25,7 @@ from cinelake.session import run_dir
 LEAST_SHARED_BYTES = 100
 BLOCK_ENTRIES = 1000
 ARCHIVE_BYTES = 1 << 30
+BROADCAST_DIGESTS = 200_000
 
 INDEX_SCHEMA = "first_key string, last_key string, entries binary"
 CAPTURE_SCHEMA = "page_id bigint, url string, record_type string, payload_digest string, payload_bytes bigint, refers_to bigint, payload binary"
@@ -88,31 +89,31 @@ def parse_record(member: bytes) -> dict:
 
 
 def _with_first(pages: DataFrame) -> DataFrame:
-    """Add ``first_id``: the smallest id with the same long payload, null for that page itself."""
-    own = pages.select(
-        "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"), F.monotonically_increasing_id().alias("row")
-    ).withColumn("digest", F.sha2("payload", 256))
-    order = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row")
+    """Add ``first_id``: the smallest id with the same long payload, null for pages of that id."""
+    own = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    own = own.withColumn("digest", F.sha2("payload", 256))
     shared = (
         own.where(F.octet_length("payload") >= LEAST_SHARED_BYTES)
-        .groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
-        .select("digest", F.col("first.page_id").alias("first_id"), F.col("first.row").alias("first_row"))
+        .groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
+        .where("n > 1 AND first_id IS NOT NULL").select("digest", "first_id").checkpoint()
     )
+    if shared.count() <= BROADCAST_DIGESTS:
+        shared = F.broadcast(shared)
     own = own.join(shared, "digest", "left")
-    return own.withColumn("first_id", F.when(F.col("row") != F.col("first_row"), F.col("first_id"))).drop("first_row")
+    return own.withColumn("first_id", F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id")))
 
 
 def write_archives(pages: DataFrame, location: str) -> DataFrame:
     """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``) and index them.
 
     A null html is an empty payload. Of equal payloads of at least ``LEAST_SHARED_BYTES`` the one
-    with the smallest id is kept, the others refer to it. Archives go to ``location``, which every
+    with the smallest id is kept, the others refer to it; repeated rows of that page are all kept. Archives go to ``location``, which every
     executor must reach; a task that is run again writes new files, and the index, stored last under
     ``location/index``, names only those of the tasks that succeeded. Returns the index.
     """
     key = F.udf(host_key, "string")
     keyed = _with_first(pages).withColumn("key", key("url"))
-    ordered = keyed.repartitionByRange("key", "page_id", "row").sortWithinPartitions("key", "page_id", "row")
+    ordered = keyed.repartitionByRange("key", "page_id", "digest").sortWithinPartitions("key", "page_id", "digest")
     # a marker file makes the folder, so that tasks only add to it
     pages.sparkSession.range(1).write.mode("append").parquet(f"{location}/made")
 
