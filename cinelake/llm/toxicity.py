@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,14 +21,14 @@ from pyspark.sql import types as T
 
 from cinelake.llm.language_model import held_out_fold
 from cinelake.llm.near_duplicates import shingle_sets
-from cinelake.llm.words import mix
+from cinelake.llm.words import in_slices, mix
 
 TRAINING_DOCS = 20_000
 SHORTEST_STEM = 4
 PURE = 0.95
 WINDOW = 12
 ROWS_AT_ONCE = 500
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 WORD_END = "$"
 QUOTES = set("\"“”„«»‘’")
 #: Words that report what someone else said.
@@ -44,21 +44,32 @@ class Lexicon:
 
     entries: list[str]
     innocent: frozenset[str] = frozenset()
-    steps: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.nodes: list[dict[str, int]] = [{}]
         self.entry: list[str | None] = [None]
+        self.allowed = [0]  # edits that some entry below the node allows
         for entry in self.entries:
-            at = 0
+            at, edits = 0, self.edits(entry)
+            self.allowed[0] = max(self.allowed[0], edits)
             for letter in entry:
                 if letter not in self.nodes[at]:
                     self.nodes[at][letter] = len(self.nodes)
                     self.nodes.append({})
                     self.entry.append(None)
+                    self.allowed.append(0)
                 at = self.nodes[at][letter]
+                self.allowed[at] = max(self.allowed[at], edits)
             self.entry[at] = entry
-        self.start = self._with_skips({0: 0})
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the states made so far but the start."""
+        self.numbers: dict[tuple, int] = {(): 0}
+        self.states: list[tuple] = [()]
+        self.found: list[tuple[int, int]] = [(3, 3)]  # edits of the best stem, and of the best word that ends here
+        self.steps: dict[tuple[int, str], int] = {}
+        self.start = self._state({0: 0})
 
     @staticmethod
     def edits(entry: str) -> int:
@@ -66,50 +77,45 @@ class Lexicon:
         n = len(entry.rstrip(WORD_END))
         return 0 if n < 6 else 1 if n < 11 else 2
 
-    def _with_skips(self, state: dict[int, int]) -> tuple:
-        """Close a state under letters of the lexicon that the word leaves out."""
-        todo = list(state.items())
+    def _state(self, places: dict[int, int]) -> int:
+        """Number of the state with these nodes and edits, and those a word reaches by leaving letters out."""
+        todo = list(places.items())
         while todo:
             node, edits = todo.pop()
-            if edits < 2:
-                for letter, child in self.nodes[node].items():
-                    if letter != WORD_END and state.get(child, 3) > edits + 1:
-                        state[child] = edits + 1
-                        todo.append((child, edits + 1))
-        return tuple(sorted(state.items()))
-
-    def step(self, state: tuple, letter: str) -> tuple:
-        known = self.steps.get((state, letter))
-        if known is None:
-            after: dict[int, int] = {}
-            for node, edits in state:
-                moves = [(child, edits + (own != letter)) for own, child in self.nodes[node].items() if own != WORD_END]
-                for child, cost in [*moves, (node, edits + 1)]:
-                    if cost <= 2 and after.get(child, 3) > cost:
-                        after[child] = cost
-            known = self.steps[state, letter] = self._with_skips(after)
-        return known
-
-    def _best(self, state: tuple, ends: bool) -> int:
-        found = 3
-        for node, edits in state:
-            node = self.nodes[node].get(WORD_END, -1) if ends else node
-            entry = self.entry[node] if node >= 0 else None
-            if entry and edits <= self.edits(entry):
-                found = min(found, edits)
-        return found
+            for letter, child in self.nodes[node].items():
+                if letter != WORD_END and edits < min(self.allowed[child], places.get(child, 3) - 1):
+                    places[child] = edits + 1
+                    todo.append((child, edits + 1))
+        state = tuple(sorted(places.items()))
+        if state not in self.numbers:
+            self.numbers[state] = len(self.states)
+            self.states.append(state)
+            ends = [(self.nodes[node].get(WORD_END, 0), edits) for node, edits in state]
+            best = lambda at: min((e for n, e in at if self.entry[n] and e <= self.edits(self.entry[n])), default=3)
+            self.found.append((best(state), best(ends)))
+        return self.numbers[state]
+
+    def _step(self, state: int, letter: str) -> int:
+        after: dict[int, int] = {}
+        for node, edits in self.states[state]:
+            moves = [(child, edits + (own != letter)) for own, child in self.nodes[node].items() if own != WORD_END]
+            for child, cost in [*moves, (node, edits + 1)]:
+                if cost <= self.allowed[child] and after.get(child, 3) > cost:
+                    after[child] = cost
+        self.steps[state, letter] = number = self._state(after)
+        return number
 
     def match(self, word: str) -> int:
         """Edits between a lower-case word and the nearest entry; 3 if none is near enough."""
-        if word in self.innocent:
-            return 3
-        state, best = self.start, 3
+        state, best, steps = self.start, 3, self.steps
         for letter in word:
-            state = self.step(state, letter)
+            known = steps.get((state, letter))
+            state = self._step(state, letter) if known is None else known
             if not state:
-                return best
-            best = min(best, self._best(state, ends=False))
-        return min(best, self._best(state, ends=True))
+                break
+            best = min(best, self.found[state][0])
+        best = min(best, self.found[state][1])
+        return 3 if best < 3 and word in self.innocent else best
 
 
 class Reader:
@@ -124,7 +130,8 @@ class Reader:
         runs = [(text or "").lower().split() for text in texts]
         new = set().union(*runs) - self.seen
         if len(self.seen) > REMEMBERED:
-            self.seen, self.lexicon.steps = set(), {}
+            self.seen = set()
+            self.lexicon.forget()
         self.seen |= new
         for run in new:
             edits = min((self.lexicon.match(part) for part in _PART.findall(run)), default=3)
@@ -207,7 +214,7 @@ def learn(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
     def keys(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [s if len(s) else np.zeros(1, np.uint64) for s in shingle_sets(batch.column("text"))]
             lowest = [pa.array(np.array([mix(s + np.uint64(i)).min() for s in sets], np.uint64).view(np.int64)) for i in range(4)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *lowest], ["text", "toxic", *"abcd"])
@@ -268,11 +275,9 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, from_score: float = 0.7)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(model.lexicon)
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                scores = model.score(reader.evidence(part.column(text_at).to_pylist()))
-                yield part.filter(pa.array(scores < from_score))
+        for part in in_slices(batches, ROWS_AT_ONCE):
+            scores = model.score(reader.evidence(part.column(text_at).to_pylist()))
+            yield part.filter(pa.array(scores < from_score))
 
     return docs.mapInArrow(clean, docs.schema)
 
