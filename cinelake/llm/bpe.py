@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake.llm.words import in_slices
+
 ROWS_AT_ONCE = 2000
 REMEMBERED = 500_000
 
@@ -161,14 +163,12 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(at, ROWS_AT_ONCE)
-                ids = encoder.encode(rows.column(text_at).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(ids, pa.binary()), encoder.decode(ids).cast(pa.string())],
-                    [*rows.schema.names, "ids", "decoded"],
-                )
+        for rows in in_slices(batches, ROWS_AT_ONCE):
+            ids = encoder.encode(rows.column(text_at).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(ids, pa.binary()), encoder.decode(ids).cast(pa.string())],
+                [*rows.schema.names, "ids", "decoded"],
+            )
 
     text_at = docs.columns.index(text)
     added = [T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())]

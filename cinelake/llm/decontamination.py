@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.words import hash_words, window_hashes
+from cinelake.llm.words import hash_words, in_slices, window_hashes
 
 SEED = 3
 #: A seed's words, drawn on their own, should meet less often than this in a text's windows.
@@ -140,7 +140,7 @@ def seed_indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[SeedIndex]:
         def count(batches: Iterator[pa.RecordBatch], vocabulary=vocabulary) -> Iterator[pa.RecordBatch]:
             known, total = vocabulary.value, 0
             counts = np.zeros(len(known) + 1, np.int64)
-            for batch in batches:
+            for batch in in_slices(batches):
                 tokens, _ = hash_words(batch.column(0))
                 place = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
                 counts[: len(known)] += np.bincount(place[known[place] == tokens], minlength=len(known)) if len(known) else 0
@@ -169,7 +169,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id") -> Dat
         shared = spark.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_slices(batches):
                 if leaks := find_in_texts(batch.column(1), shared.value):
                     row, item, *rest = zip(*leaks, strict=True)
                     columns = [batch.column(0).take(pa.array(row)), pa.array([shared.value.ids[i] for i in item], pa.int64()), *map(pa.array, rest)]
@@ -186,7 +186,7 @@ def remove_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_slices(batches):
                 keep = np.ones(batch.num_rows, bool)
                 keep[[leak[0] for leak in find_in_texts(batch.column(text_at), shared.value)]] = False
                 yield batch.filter(pa.array(keep))

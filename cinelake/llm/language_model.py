@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.elias_fano import EliasFano
-from cinelake.llm.words import hash_words
+from cinelake.llm.words import hash_words, in_slices
 from cinelake.session import run_dir
 
 END = np.uint64(0xE0D0FE0D0F7E47)
 DISCOUNT = 0.75
 STEPS_A_DECADE = 2048
-FLUSH_TOKENS = 4_000_000
+FLUSH_TOKENS = 3_000_000
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +200,7 @@ def train(
     texts = docs.select(F.col(text).alias("text"))
 
     def count(key, keys_of):
-        part = lambda batches: _counted(key, (keys_of(b.column(0)) for b in batches))
+        part = lambda batches: _counted(key, (keys_of(b.column(0)) for b in in_slices(batches)))
         return texts.mapInArrow(part, f"{key} bigint, n bigint").groupBy(key).agg(F.sum("n").alias("n"))
 
     count("h", lambda column: tokens_of(column)[0]).write.parquet(path)
@@ -254,10 +254,8 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lm = shared.value
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = batch.column(0).to_numpy()
-            if not len(rows):
-                continue
             tokens, at = tokens_of(batch.column(1))
             ids = lm.vocabulary.ids(tokens)
             gain = np.add.reduceat(lm.gain(ids, at[:-1]), at[:-1])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import connected_components
-from cinelake.llm.words import hash_words, mix, window_hashes
+from cinelake.llm.words import hash_words, in_slices, mix, window_hashes
 from cinelake.session import run_dir
 
 SHINGLE = 5
@@ -63,7 +63,7 @@ def _set_id(tokens: np.ndarray) -> int:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         sets = list(shingle_sets(batch.column("text")))
         yield pa.RecordBatch.from_arrays(
             [
@@ -77,7 +77,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         sets = [s for s in shingle_sets(batch.column("text")) if len(s)]
         yield pa.record_batch({
             "node": pa.array([_set_id(s) for s in sets], pa.int64()),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.language_model import held_out_fold
-from cinelake.llm.words import hash_words, text_buffer, window_hashes
+from cinelake.llm.words import hash_words, in_slices, text_buffer, window_hashes
 from cinelake.session import run_dir
 
 STATISTICS = (
@@ -97,7 +97,7 @@ def describe(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFra
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             x = statistics(batch.column(1))
             rows = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel())
             yield pa.RecordBatch.from_arrays([batch.column(0), rows], ["id", "x"])
@@ -175,7 +175,7 @@ def keep_good(docs: DataFrame, model: QualityModel, from_score: float = 0.7) ->
     text_at = docs.columns.index("text")
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield batch.filter(pa.array(model.score(statistics(batch.column(text_at))) >= from_score))
 
     return docs.mapInArrow(good, docs.schema)
