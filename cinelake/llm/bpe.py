@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from cinelake.llm.words import in_slices
 
 ROWS_AT_ONCE = 2000
+ROWS_SENT = 200
 REMEMBERED = 500_000
 
 CHUNK = regex.compile(r"[^\p{White_Space}]+")
@@ -140,9 +141,12 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text, as little-endian 32-bit integers."""
-        runs = [self.runs(text) for text in texts]
-        self.learn(set().union(*runs))
-        return [b"".join(map(self.ids.__getitem__, own)) for own in runs]
+        distinct: set[str] = set()
+        for text in texts:
+            distinct.update(self.runs(text))
+        self.learn(distinct)
+        # split again: the runs of all texts together would take many times their size
+        return [b"".join(map(self.ids.__getitem__, self.runs(text))) for text in texts]
 
     def decode(self, ids: list[bytes]) -> pa.Array:
         """The tokens of each text, joined by spaces."""
@@ -164,11 +168,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
         for rows in in_slices(batches, ROWS_AT_ONCE):
-            ids = encoder.encode(rows.column(text_at).to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.array(ids, pa.binary()), encoder.decode(ids).cast(pa.string())],
-                [*rows.schema.names, "ids", "decoded"],
-            )
+            coded = encoder.encode(rows.column(text_at).to_pylist())
+            for at in range(0, len(coded), ROWS_SENT):
+                part, ids = rows.slice(at, ROWS_SENT), coded[at : at + ROWS_SENT]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(ids, pa.binary()), encoder.decode(ids).cast(pa.string())],
+                    [*part.schema.names, "ids", "decoded"],
+                )
 
     text_at = docs.columns.index(text)
     added = [T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())]
