@@ -196,10 +196,11 @@ def suite_results(df: DataFrame, checks: Sequence[Check], names: Sequence[str] |
         if c.kind == "row_count":
             lo = c.min_value if c.min_value is not None else 0
             hi = c.max_value
-            ok = F.col("_rows") >= F.lit(lo)
+            rows = F.coalesce("_rows", F.lit(0))
+            ok = rows >= F.lit(lo)
             if hi is not None:
-                ok = ok & (F.col("_rows") <= F.lit(hi))
-            structs.append(_check_row(i + 1, c, F.when(F.coalesce(ok, F.lit(True)), 0).otherwise(1), names[i]))
+                ok = ok & (rows <= F.lit(hi))
+            structs.append(_check_row(i + 1, c, F.when(ok, 0).otherwise(1), names[i]))
         elif i in in_summary:
             structs.append(_check_row(i + 1, c, F.col(f"_f{i}"), names[i]))
     parts = [summary.select(F.inline(F.array(*structs)))] if structs else []

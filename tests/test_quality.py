@@ -121,3 +121,9 @@ def test_batch_quality(spark):
         (dt.date(2024, 1, 1), 2, 0, 0, 0, 0, 0, 0),
         (dt.date(2024, 1, 2), 3, 1, 2, 1, 1, 1, 3),
     ]
+
+
+def test_empty_table_fails_a_least_row_count(spark):
+    empty = spark.createDataFrame([], EVENT_SCHEMA)
+    verdicts = quality.validate_suite(empty, quality.event_table_suite()).collect()
+    assert [r["success"] for r in verdicts if "row_count" in tuple(map(str, r))] == [False]
