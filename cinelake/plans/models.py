@@ -96,13 +96,30 @@ def _with_baseline(df: DataFrame, mean: float, b_i: DataFrame, b_u: DataFrame) -
     )
 
 
-def rating_predictions(ratings: DataFrame, rank: int = 8, reg: float = 1.0, iterations: int = 10) -> DataFrame:
+REG_CHOICES = (0.05, 0.2, 1.0)
+
+
+def choose_reg(residual: DataFrame, rank: int, iterations: int) -> float:
+    """The regularisation whose factors best predict training ratings kept back from the fit."""
+    kept_back = F.col("_u") >= 0.9
+    errors = {}
+    for reg in REG_CHOICES:
+        model = fit_ratings(residual.where(~kept_back), rank, reg, iterations)
+        scored = model.transform(residual.where(kept_back))
+        errors[reg] = scored.agg(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).first()[0]
+    return min(errors, key=lambda reg: (errors[reg] is None, errors[reg] or 0.0, -reg))
+
+
+def rating_predictions(
+    ratings: DataFrame, rank: int = 8, reg: float | None = None, iterations: int = 10
+) -> DataFrame:
     """Train on about 80% of (user, title) ratings and predict the held-out 20%.
 
     The model is a global mean, shrunken title and user offsets, and ALS factors fitted
     to what the offsets leave unexplained.  Returns user_id, movie_id, rating (the
     held-out truth) and prediction, clipped to 0.5..5.0 stars.  Held-out users or titles
-    unseen in training fall back to the offsets they have.
+    unseen in training fall back to the offsets they have.  Without ``reg`` the value is
+    chosen that predicts a tenth of the training ratings best when fitted to the others.
     """
     clean = _holdout(latest_valid_ratings(ratings))
     users, titles = id_index(clean, "user_id", "u"), id_index(clean, "movie_id", "i")
@@ -111,8 +128,10 @@ def rating_predictions(ratings: DataFrame, rank: int = 8, reg: float = 1.0, iter
     test = indexed.where(F.col("_u") < HOLDOUT_SHARE)
     mean, b_i, b_u = rating_baseline(train)
     residual = _with_baseline(train, mean, b_i, b_u).select(
-        "u", "i", (F.col("rating") - F.col("baseline")).alias("rating")
+        "u", "i", "_u", (F.col("rating") - F.col("baseline")).alias("rating")
     )
+    if reg is None:
+        reg = choose_reg(residual, rank, iterations)
     model = fit_ratings(residual, rank, reg, iterations)
     scored = model.setColdStartStrategy("nan").transform(_with_baseline(test, mean, b_i, b_u))
     factor = F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction").cast("double"))
@@ -179,7 +198,7 @@ def fit_preferences(ratings: DataFrame, events: DataFrame, catalog: DataFrame):
         ratingCol="strength",
         nonnegative=True,
         seed=SEED,
-    ).fit(indexed.where(F.col("strength") > 0))
+    ).fit(indexed)
     return model, users, titles, indexed.select("u", "i").distinct()
 
 

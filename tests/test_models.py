@@ -23,7 +23,7 @@ def _planted_ratings(spark, users=120, titles=60, per_user=30, seed=1):
 
 
 def test_held_out_accuracy_beats_the_mean(spark):
-    preds = models.rating_predictions(_planted_ratings(spark), rank=4, reg=0.05)
+    preds = models.rating_predictions(_planted_ratings(spark))
     model_rmse = models.rmse(preds).first()["rmse"]
     mean = preds.agg(F.avg("rating")).first()[0]
     mean_rmse = models.rmse(preds.withColumn("m", F.lit(mean)), guess="m").first()["rmse"]
