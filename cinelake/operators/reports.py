@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.columns import day_of, round_half_even, strip_quotes_prefix
-from cinelake.operators.gold import DAILY_ACTIVE_USERS_SQL, MOVIE_ENGAGEMENT_SQL
+from cinelake.operators.gold import DAILY_ACTIVE_USERS_SQL
 
 
 def most_watched(engagement: DataFrame, n: int = 10) -> DataFrame:
@@ -247,13 +247,6 @@ def user_retention(events: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect), built on the gold SQL, used to test the reports above.
-MOST_WATCHED_SQL = f"""
-SELECT title, unique_viewers, completion_rate, avg_rating
-FROM ({MOVIE_ENGAGEMENT_SQL}) e
-WHERE play_events > 0
-ORDER BY unique_viewers DESC, movie_id ASC, title ASC
-LIMIT 10
-"""
 
 DAU_TREND_SQL = f"""
 SELECT activity_date, active_users, total_events FROM ({DAILY_ACTIVE_USERS_SQL}) d ORDER BY activity_date
@@ -266,27 +259,12 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM movies) AS movies,
        (SELECT CAST(count(DISTINCT CAST(event_ts AS DATE)) AS BIGINT) FROM playback_events) AS partitions
 """
 
-TOP_TITLES_SERIES_SQL = f"""
-SELECT substring(trim(title, '"'), 1, 30) AS label, unique_viewers AS value
-FROM ({MOVIE_ENGAGEMENT_SQL}) e
-WHERE play_events > 0
-ORDER BY unique_viewers DESC, movie_id ASC, title ASC
-LIMIT 10
-"""
 
 DAU_SERIES_SQL = f"""
 SELECT strftime(activity_date, '%Y-%m-%d') AS label, active_users AS value
 FROM ({DAILY_ACTIVE_USERS_SQL}) d ORDER BY activity_date
 """
 
-ENGAGEMENT_SCATTER_SQL = f"""
-SELECT round_even(completion_rate * 10000, 0) / 10000 AS x,
-       round_even(avg_rating * 1000, 0) / 1000 AS y
-FROM ({MOVIE_ENGAGEMENT_SQL}) e
-WHERE play_events > 0 AND avg_rating IS NOT NULL
-ORDER BY movie_id, title
-LIMIT 300
-"""
 
 LATE_ARRIVAL_PROFILE_SQL = """
 SELECT "date", CAST(event_ts AS DATE) AS event_day,

@@ -376,11 +376,6 @@ SELECT * FROM playback_events
 UNION ALL
 SELECT * FROM playback_events WHERE "date" = DATE '2024-01-28'
 """
-MOVIE_ENGAGEMENT_FOR_RANGE_SQL = gold.MOVIE_ENGAGEMENT_SQL.replace(
-    "SELECT * FROM playback_events WHERE event_id IS NOT NULL",
-    "SELECT * FROM playback_events WHERE event_id IS NOT NULL"
-    " AND event_ts >= TIMESTAMP '2024-01-08 00:00:00' AND event_ts < TIMESTAMP '2024-01-15 00:00:00'",
-)
 PRUNE_AND_EVOLVE_PARTITIONS_SQL = """
 SELECT (SELECT CAST(count(*) AS BIGINT) FROM playback_events
         WHERE event_ts >= TIMESTAMP '2024-01-03 00:00:00'
@@ -388,4 +383,3 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM playback_events
        (SELECT CAST(count(*) AS BIGINT) FROM playback_events)
        + (SELECT CAST(count(*) AS BIGINT) FROM playback_events WHERE "date" = DATE '2024-01-28') AS total_rows
 """
-

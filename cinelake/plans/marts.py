@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.columns import round_half_even, strip_quotes_prefix
 from cinelake.operators import gold, quality, reports, silver
-from cinelake.operators.gold import DAILY_ACTIVE_USERS_SQL, MOVIE_ENGAGEMENT_SQL, TOP_TITLES_SQL
-from cinelake.operators.reports import DASHBOARD_KPIS_SQL
-from cinelake.operators.silver import DIM_MOVIE_SQL, DIM_USER_SQL, FACT_PLAYBACK_EVENT_SQL, FACT_RATING_SQL
 from cinelake.session import run_dir
 from cinelake.sources import catalog
 from cinelake.sources.raw import RAW_TABLES, read_raw
@@ -297,124 +294,14 @@ def refresh_all_layers_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above ---
 
-MODEL_SQL = {
-    "dim_movie": DIM_MOVIE_SQL,
-    "dim_user": DIM_USER_SQL,
-    "fact_rating": FACT_RATING_SQL,
-    "fact_playback_event": FACT_PLAYBACK_EVENT_SQL,
-    "movie_engagement": MOVIE_ENGAGEMENT_SQL,
-    "daily_active_users": DAILY_ACTIVE_USERS_SQL,
-    "top_titles": TOP_TITLES_SQL,
-}
 
 INGEST_BRONZE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in RAW_TABLES
 )
 
-BUILD_MARTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) m"
-    for name, sql in MODEL_SQL.items()
-)
 
 LIST_TABLES_SQL = "\nUNION ALL\n".join(
     [f"SELECT 'bronze' AS namespace, '{t}' AS table_name" for t in RAW_TABLES]
     + [f"SELECT 'silver', '{t}'" for t in SILVER_MODELS]
     + [f"SELECT 'gold', '{t}'" for t in GOLD_MODELS]
 )
-
-
-def _assertion_sql(table: str, kind: str, column: str, arg=None) -> str:
-    if kind == "not_null":
-        cond = f"SELECT count(*) FROM {table} WHERE {column} IS NULL"
-    elif kind == "unique":
-        cond = (
-            f"SELECT coalesce(sum(n), 0) FROM (SELECT {column}, count(*) AS n FROM {table} "
-            f"WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1) d"
-        )
-    elif kind == "between":
-        lo, hi = arg
-        cond = (
-            f"SELECT count(*) FROM {table} WHERE {column} IS NOT NULL "
-            f"AND (isnan(CAST({column} AS DOUBLE)) OR {column} < {lo} OR {column} > {hi})"
-        )
-    elif kind == "accepted_values":
-        values = ", ".join(f"'{v}'" for v in arg)
-        cond = f"SELECT count(*) FROM {table} WHERE {column} IS NOT NULL AND {column} NOT IN ({values})"
-    else:
-        parent, field = arg
-        cond = (
-            f"SELECT count(*) FROM {table} c WHERE c.{column} IS NOT NULL "
-            f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{field} = c.{column})"
-        )
-    return f"SELECT '{table}' AS table_name, '{kind}' AS check_name, '{column}' AS column_name, ({cond}) AS failures"
-
-
-_ASSERTIONS = [
-    ("dim_movie", "not_null", "movie_id", None),
-    ("dim_movie", "unique", "movie_id", None),
-    ("dim_movie", "between", "release_year", (1900, 2030)),
-    ("dim_user", "not_null", "user_id", None),
-    ("dim_user", "unique", "user_id", None),
-    ("fact_rating", "between", "rating", (0.5, 5.0)),
-    ("fact_rating", "relationships", "movie_id", ("dim_movie", "movie_id")),
-    ("fact_playback_event", "not_null", "event_id", None),
-    ("fact_playback_event", "unique", "event_id", None),
-    ("fact_playback_event", "accepted_values", "event_type", ("play", "pause", "seek", "complete")),
-    ("movie_engagement", "not_null", "movie_id", None),
-    ("movie_engagement", "unique", "movie_id", None),
-    ("movie_engagement", "between", "completion_rate", (0, 1)),
-    ("movie_engagement", "between", "avg_rating", (0.5, 5.0)),
-    ("daily_active_users", "not_null", "activity_date", None),
-    ("daily_active_users", "unique", "activity_date", None),
-    ("daily_active_users", "not_null", "active_users", None),
-    ("top_titles", "not_null", "movie_id", None),
-    ("top_titles", "unique", "movie_id", None),
-]
-
-_MODELS_CTE = "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in MODEL_SQL.items())
-
-VALIDATE_MARTS_SQL = (
-    _MODELS_CTE
-    + ",\nv AS (\n"
-    + "\nUNION ALL\n".join(_assertion_sql(*a) for a in _ASSERTIONS)
-    + "\n)\nSELECT table_name, check_name, column_name, CAST(failures AS BIGINT) AS failures, "
-    "failures = 0 AS success FROM v"
-)
-
-VALIDATE_GOLD_ENGAGEMENT_SQL = f"""
-WITH e AS ({MOVIE_ENGAGEMENT_SQL})
-SELECT 'row_count' AS expectation, CAST(NULL AS VARCHAR) AS column_name,
-       CAST(CASE WHEN (SELECT count(*) FROM e) BETWEEN 1 AND 100000 THEN 0 ELSE 1 END AS BIGINT) AS failures,
-       (SELECT count(*) FROM e) BETWEEN 1 AND 100000 AS success
-UNION ALL
-SELECT 'not_null', 'movie_id', CAST(count(*) AS BIGINT), count(*) = 0 FROM e WHERE movie_id IS NULL
-UNION ALL
-SELECT 'between', 'completion_rate', CAST(count(*) AS BIGINT), count(*) = 0 FROM e
-WHERE completion_rate IS NOT NULL AND (isnan(completion_rate) OR completion_rate < 0 OR completion_rate > 1)
-UNION ALL
-SELECT 'between', 'avg_rating', CAST(count(*) AS BIGINT), count(*) = 0 FROM e
-WHERE avg_rating IS NOT NULL AND NOT isnan(avg_rating) AND (avg_rating < 0.5 OR avg_rating > 5.0)
-"""
-
-EXPORT_DASHBOARD_DATA_SQL = f"""
-WITH k AS ({DASHBOARD_KPIS_SQL}),
-a AS ({VALIDATE_MARTS_SQL}),
-g AS ({VALIDATE_GOLD_ENGAGEMENT_SQL}),
-e AS ({MOVIE_ENGAGEMENT_SQL}),
-t AS (SELECT * FROM e WHERE play_events > 0 ORDER BY unique_viewers DESC, movie_id, title LIMIT 10),
-s AS (SELECT * FROM e WHERE play_events > 0 AND avg_rating IS NOT NULL ORDER BY movie_id, title LIMIT 300),
-d AS ({DAILY_ACTIVE_USERS_SQL})
-SELECT 'kpis' AS dataset, 1 AS seq, 'movies' AS label, CAST(movies AS DOUBLE) AS value,
-       CAST(NULL AS DOUBLE) AS value2 FROM k
-UNION ALL SELECT 'kpis', 2, 'ratings', CAST(ratings AS DOUBLE), NULL FROM k
-UNION ALL SELECT 'kpis', 3, 'events', CAST(events AS DOUBLE), NULL FROM k
-UNION ALL SELECT 'kpis', 4, 'partitions', CAST(partitions AS DOUBLE), NULL FROM k
-UNION ALL SELECT 'kpis', 5, 'tests', CAST(count(*) FILTER (WHERE success) AS DOUBLE), NULL FROM a
-UNION ALL SELECT 'kpis', 6, 'ge', CAST(count(*) FILTER (WHERE success) AS DOUBLE), NULL FROM g
-UNION ALL SELECT 'top_titles', CAST(row_number() OVER (ORDER BY unique_viewers DESC, movie_id, title) AS INTEGER),
-          substring(trim(title, '"'), 1, 30), CAST(unique_viewers AS DOUBLE), NULL FROM t
-UNION ALL SELECT 'dau', CAST(row_number() OVER (ORDER BY activity_date) AS INTEGER),
-          strftime(activity_date, '%Y-%m-%d'), CAST(active_users AS DOUBLE), NULL FROM d
-UNION ALL SELECT 'engagement', CAST(row_number() OVER (ORDER BY movie_id, title) AS INTEGER), NULL,
-          round_even(completion_rate * 10000, 0) / 10000, round_even(avg_rating * 1000, 0) / 1000 FROM s
-"""
