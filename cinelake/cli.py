@@ -1,8 +1,10 @@
 """Command line: run the full refresh or the gates and exit nonzero when a check fails.
 
     python -m cinelake.cli refresh RAW_DIR LAKE_DIR
-    python -m cinelake.cli validate-marts RAW_DIR
-    python -m cinelake.cli gate RAW_DIR
+    python -m cinelake.cli validate-marts LAKE_DIR
+    python -m cinelake.cli gate LAKE_DIR
+
+The gates check the tables that the last refresh stored.
 """
 
 from __future__ import annotations
@@ -11,10 +13,9 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from cinelake.operators import quality
-from cinelake.plans import marts, over_raw
+from cinelake.plans import marts
 
 
 def _report(verdicts, label: str) -> bool:
@@ -35,7 +36,7 @@ def main(argv=None) -> int:
     refresh.add_argument("lake_dir")
     for name in ("validate-marts", "gate"):
         p = sub.add_parser(name)
-        p.add_argument("raw_dir")
+        p.add_argument("lake_dir")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"cinelake-{args.command}").getOrCreate()
@@ -49,11 +50,11 @@ def main(argv=None) -> int:
         if outcome.dashboard_path:
             print(f"dashboard data: {outcome.dashboard_path}")
         return 0 if outcome.ok and ok else 1
+    marts.create_namespaces(spark, args.lake_dir)
+    models = marts.stored_models(spark)
     if args.command == "validate-marts":
-        verdicts = quality.validate_tables(marts.computed_models(spark, args.raw_dir))
-        return 0 if _report(verdicts, "assertions") else 1
-    gate = over_raw.validate_gold_engagement(spark, args.raw_dir)
-    return 0 if _report(gate.where(F.lit(True)), "expectations") else 1
+        return 0 if _report(quality.validate_tables(models), "assertions") else 1
+    return 0 if _report(quality.gate_engagement(models["movie_engagement"]), "expectations") else 1
 
 
 if __name__ == "__main__":

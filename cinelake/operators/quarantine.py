@@ -33,6 +33,14 @@ def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
+def store_split(events: DataFrame, root: str) -> tuple[str, str]:
+    """Write clean rows to ``root/clean`` and quarantined rows to ``root/quarantined``; both paths."""
+    paths = f"{root.rstrip('/')}/clean", f"{root.rstrip('/')}/quarantined"
+    for part, path in zip(split_events(events), paths, strict=True):
+        part.write.mode("overwrite").parquet(path)
+    return paths
+
+
 # Reference SQL (DuckDB dialect) for the quarantined rows of the raw events.
 QUARANTINE_PLAYBACK_EVENTS_SQL = """
 SELECT *, CASE WHEN event_id IS NULL THEN 'null_event_id' ELSE 'bad_event_type' END AS reason

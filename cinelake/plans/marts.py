@@ -17,7 +17,7 @@ from cinelake.functions.columns import round_half_even, strip_quotes_prefix
 from cinelake.operators import gold, quality, reports, silver
 from cinelake.session import run_dir
 from cinelake.sources import catalog
-from cinelake.sources.raw import RAW_TABLES, read_raw
+from cinelake.sources.raw import RAW_TABLES, read_export, read_raw
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LAYERS = (BRONZE, SILVER, GOLD)
@@ -26,21 +26,22 @@ GOLD_MODELS = ("movie_engagement", "daily_active_users", "top_titles")
 
 
 def create_namespaces(spark: SparkSession, root: str) -> None:
-    """Create the bronze, silver and gold namespaces under ``root`` unless they exist."""
+    """Make bronze, silver and gold name the tables stored under ``root``, creating what is missing."""
     for ns in LAYERS:
-        catalog.ensure_namespace(spark, ns, root)
+        catalog.open_namespace(spark, ns, root)
 
 
 def ingest_bronze(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
-    """Load the five raw tables unchanged into bronze, replacing earlier loads.
+    """Load the five raw tables, as Parquet or as delivered exports, unchanged into bronze.
 
-    Events keep their batch ``date`` column and are laid out by the day of ``event_ts``.
+    Earlier loads under ``root`` are replaced. Events keep their batch ``date`` column and are laid out by the day of ``event_ts``.
     Returns (table_name, row_count) per bronze table.
     """
     create_namespaces(spark, root)
     for name in RAW_TABLES:
-        df = read_raw(spark, raw_dir, name)
-        catalog.replace_table(df, f"{BRONZE}.{name}", "event_ts" if name == "playback_events" else None)
+        df = read_export(spark, raw_dir, name)
+        day = "event_ts" if name == "playback_events" else None
+        catalog.replace_table(df, f"{BRONZE}.{name}", day, keep_files=True)
     return catalog.table_counts(spark, {name: f"{BRONZE}.{name}" for name in RAW_TABLES})
 
 
@@ -55,8 +56,7 @@ def _stored(spark: SparkSession, layer: str, name: str) -> DataFrame:
     return spark.table(table)
 
 
-def build_silver(spark: SparkSession) -> dict[str, str]:
-    movies, ratings, events = _bronze(spark, "movies"), _bronze(spark, "ratings"), _bronze(spark, "playback_events")
+def build_silver(spark: SparkSession, movies: DataFrame, ratings: DataFrame, events: DataFrame) -> dict[str, str]:
     models = {
         "dim_movie": silver.dim_movie(movies),
         "dim_user": silver.dim_user(ratings, events),
@@ -64,7 +64,7 @@ def build_silver(spark: SparkSession) -> dict[str, str]:
         "fact_playback_event": silver.fact_playback_event(events),
     }
     for name, df in models.items():
-        catalog.replace_table(df, f"{SILVER}.{name}")
+        catalog.replace_table(df, f"{SILVER}.{name}", keep_files=True)
     return {name: f"{SILVER}.{name}" for name in SILVER_MODELS}
 
 
@@ -72,9 +72,10 @@ def build_gold(spark: SparkSession) -> dict[str, str]:
     dim = _stored(spark, SILVER, "dim_movie")
     events = _stored(spark, SILVER, "fact_playback_event")
     ratings = _stored(spark, SILVER, "fact_rating")
-    catalog.replace_table(gold.movie_engagement(dim, events, ratings), f"{GOLD}.movie_engagement")
-    catalog.replace_table(gold.daily_active_users(events), f"{GOLD}.daily_active_users")
-    catalog.replace_table(gold.top_titles(spark.table(f"{GOLD}.movie_engagement")), f"{GOLD}.top_titles")
+    engagement = f"{GOLD}.movie_engagement"
+    catalog.replace_table(gold.movie_engagement(dim, events, ratings), engagement, keep_files=True)
+    catalog.replace_table(gold.daily_active_users(events), f"{GOLD}.daily_active_users", keep_files=True)
+    catalog.replace_table(gold.top_titles(spark.table(engagement)), f"{GOLD}.top_titles", keep_files=True)
     return {name: f"{GOLD}.{name}" for name in GOLD_MODELS}
 
 
@@ -83,7 +84,7 @@ def build_marts(spark: SparkSession, root: str, layer: str | None = None) -> Dat
     create_namespaces(spark, root)
     built: dict[str, str] = {}
     if layer in (None, SILVER):
-        built.update(build_silver(spark))
+        built.update(build_silver(spark, *(_bronze(spark, n) for n in ("movies", "ratings", "playback_events"))))
     if layer in (None, GOLD):
         built.update(build_gold(spark))
     if layer not in (None, SILVER, GOLD):
@@ -98,20 +99,12 @@ def stored_models(spark: SparkSession) -> dict[str, DataFrame]:
     return out
 
 
-def computed_models(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """The seven models computed from raw tables without storing them."""
-    movies, ratings, events = (read_raw(spark, raw_dir, n) for n in ("movies", "ratings", "playback_events"))
-    dim, facts, rates = silver.dim_movie(movies), silver.fact_playback_event(events), silver.fact_rating(ratings)
-    engagement = gold.movie_engagement(dim, facts, rates)
-    return {
-        "dim_movie": dim,
-        "dim_user": silver.dim_user(ratings, events),
-        "fact_rating": rates,
-        "fact_playback_event": facts,
-        "movie_engagement": engagement,
-        "daily_active_users": gold.daily_active_users(facts),
-        "top_titles": gold.top_titles(engagement),
-    }
+def store_models(spark: SparkSession, raw_dir: str, root: str) -> dict[str, DataFrame]:
+    """Compute the seven models from raw tables once, store them under ``root`` and return them."""
+    create_namespaces(spark, root)
+    build_silver(spark, *(read_raw(spark, raw_dir, n) for n in ("movies", "ratings", "playback_events")))
+    build_gold(spark)
+    return stored_models(spark)
 
 
 def _numbered(df: DataFrame, order, dataset: str, label, value, value2=None) -> DataFrame:
@@ -272,13 +265,13 @@ def list_tables_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def validate_marts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The nineteen assertions over the seven models; one verdict row each."""
-    return quality.validate_tables(computed_models(spark, raw_dir))
+    """Build and store the seven models, then check the stored tables; one verdict row for each of 19 assertions."""
+    return quality.validate_tables(store_models(spark, raw_dir, run_dir(spark, "lakehouse")))
 
 
 def export_dashboard_data_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Compute the dashboard datasets, write them as one file and read them back."""
-    models = computed_models(spark, raw_dir)
+    """Build and store the models, write the dashboard datasets as one file and read them back."""
+    models = store_models(spark, raw_dir, run_dir(spark, "lakehouse"))
     kpis = reports.dashboard_kpis(*(read_raw(spark, raw_dir, n) for n in ("movies", "ratings", "playback_events")))
     assertions = quality.validate_tables(models)
     expectations = quality.gate_engagement(models["movie_engagement"])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators import approx, catalog_profile, gold, quality, quarantine, reports, silver
+from cinelake.session import run_dir
 from cinelake.sources.raw import read_raw
 
 
@@ -191,9 +192,10 @@ def validate_gold_engagement(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def quarantine_playback_events(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Raw events unfit for the fact table, with the reason."""
-    _, quarantined = quarantine.split_events(read_raw(spark, raw_dir, "playback_events"))
-    return quarantined
+    """Store clean and quarantined raw events apart; the quarantined ones, with the reason."""
+    events = read_raw(spark, raw_dir, "playback_events")
+    _, quarantined = quarantine.store_split(events, run_dir(spark, "split-events"))
+    return spark.read.parquet(quarantined)
 
 
 # --- estimates --------------------------------------------------------------

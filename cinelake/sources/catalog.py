@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake.functions.columns import day_of
+from cinelake.session import finished_folders, path_exists
 
 DAY_SUFFIX = "__day"
 
@@ -36,6 +37,31 @@ def ensure_namespace(spark: SparkSession, namespace: str, root: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{root.rstrip('/')}/{namespace}.db'")
 
 
+def open_namespace(spark: SparkSession, namespace: str, root: str) -> None:
+    """Make a namespace name the tables stored under ``root``, also those of earlier sessions.
+
+    A namespace that named another folder is pointed at this one; the tables there keep their
+    files. Tables whose last write was stopped are left out until they are written again. A
+    metastore that cannot move a namespace raises an error.
+    """
+    known = spark.catalog.databaseExists(namespace)
+    before = spark.catalog.getDatabase(namespace).locationUri if known else None
+    location = f"{root.rstrip('/')}/{namespace}.db"
+    if known:
+        spark.sql(f"ALTER NAMESPACE `{namespace}` SET LOCATION '{location}'")
+        if spark.catalog.getDatabase(namespace).locationUri == before:
+            return
+        for table in spark.catalog.listTables(namespace):
+            if table.tableType == "EXTERNAL":
+                spark.sql(f"DROP TABLE `{namespace}`.`{table.name}`")
+    ensure_namespace(spark, namespace, root)
+    for folder in finished_folders(spark, f"{location}/*"):
+        name = f"`{namespace}`.`{folder.rsplit('/', 1)[1]}`"
+        spark.catalog.createTable(name, folder, "parquet")
+        if partition_columns(spark, name):
+            spark.catalog.recoverPartitions(name)
+
+
 def with_day_layout(df: DataFrame, day_of_column: str | None) -> tuple[DataFrame, list[str]]:
     """Add the hidden day column for a day layout; return the frame and its partition columns."""
     if not day_of_column:
@@ -44,16 +70,23 @@ def with_day_layout(df: DataFrame, day_of_column: str | None) -> tuple[DataFrame
     return df.withColumn(hidden, day_of(day_of_column)).hint("rebalance", hidden), [hidden]
 
 
-def replace_table(df: DataFrame, name: str, day_of_column: str | None = None) -> None:
+def replace_table(df: DataFrame, name: str, day_of_column: str | None = None, keep_files: bool = False) -> None:
     """Create or fully replace a table, optionally laid out by the day of a timestamp column.
 
     Rerunning with the same input gives the same table, so a stopped load is recovered by
-    running it again.  The input must not read the table it replaces.
+    running it again.  The input must not read the table it replaces.  With ``keep_files``
+    the files outlive the table's name, as do those of a table an earlier session stored.
     """
+    spark = df.sparkSession
+    namespace, table = name.split(".")
+    folder = f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table}"
+    managed = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED"
     laid_out, parts = with_day_layout(df, day_of_column)
     writer = laid_out.write.mode("overwrite").format("parquet")
     if parts:
         writer = writer.partitionBy(*parts)
+    if keep_files or (not managed and path_exists(spark, folder)):
+        writer = writer.option("path", folder)
     writer.saveAsTable(name)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cinelake.session import path_exists
+
 RAW_TABLES = ("movies", "ratings", "tags", "links", "playback_events")
 
 # Declared schema of one playback event as delivered; ``date`` is the batch day.
@@ -39,6 +41,13 @@ RATING_SCHEMA = T.StructType(
     ]
 )
 
+CSV_SCHEMAS = {
+    "movies": "movieId bigint, title string, genres string",
+    "ratings": RATING_SCHEMA,
+    "tags": "userId bigint, movieId bigint, tag string, timestamp bigint",
+    "links": "movieId bigint, imdbId string, tmdbId bigint",
+}
+
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """One raw table stored as ``<raw_dir>/<name>.parquet``."""
@@ -50,7 +59,20 @@ def read_raw_tables(spark: SparkSession, raw_dir: str, names=RAW_TABLES) -> dict
     return {name: read_raw(spark, raw_dir, name) for name in names}
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_export(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """One raw table in the form it was delivered in.
+
+    ``<name>.parquet`` if there is one; else events come from the batch folders
+    ``playback_events/date=YYYY-MM-DD`` and other tables from ``<name>.csv``.
+    """
+    if path_exists(spark, f"{raw_dir.rstrip('/')}/{name}.parquet"):
+        return read_raw(spark, raw_dir, name)
+    if name == "playback_events":
+        return read_event_batches(spark, f"{raw_dir.rstrip('/')}/{name}")
+    return read_csv(spark, f"{raw_dir.rstrip('/')}/{name}.csv", CSV_SCHEMAS[name])
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a CSV export with a header row.
 
     Types are inferred unless a schema is given.  Quoted fields keep commas and doubled

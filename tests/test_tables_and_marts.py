@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 import uuid
 
 import pytest
 from conftest import rows
 from pyspark.sql import functions as F
 
+from cinelake import cli
+from cinelake.operators import quarantine
 from cinelake.plans import marts
 from cinelake.sources import catalog
+from cinelake.sources.raw import write_csv, write_event_batches
 
 
 @pytest.fixture()
@@ -97,3 +103,59 @@ def test_gold_layer_needs_silver(spark, tmp_path, raw_dir):
     marts.build_marts(spark, root, "silver")
     counts = {r.table_name: r.row_count for r in marts.build_marts(spark, root, "gold").collect()}
     assert counts == {"movie_engagement": 4, "daily_active_users": 3, "top_titles": 2}
+
+
+def _clean_exports(edge_tables, raw: str) -> None:
+    """The edge tables without the rows that fail an assertion."""
+    clean = dict(edge_tables)
+    clean["ratings"] = edge_tables["ratings"].where("movieId <> 99")
+    clean["playback_events"] = edge_tables["playback_events"].where("user_id IS NOT NULL")
+    for name, df in clean.items():
+        df.write.parquet(f"{raw}/{name}.parquet")
+
+
+def test_refresh_runs_again_after_another_process(spark, tmp_path, edge_tables):
+    raw, lake = str(tmp_path / "raw"), str(tmp_path / "lake")
+    _clean_exports(edge_tables, raw)
+    options = f"--conf spark.ui.enabled=false --conf spark.checkpoint.dir={tmp_path} --master local[2] pyspark-shell"
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": options, "PYTHONPATH": os.pathsep.join(sys.path)}
+    command = [sys.executable, "-m", "cinelake.cli", "refresh", raw, lake]
+    assert subprocess.run(command, env=env, cwd=tmp_path, timeout=300).returncode == 0
+    assert cli.main(["gate", lake]) == 0 and cli.main(["validate-marts", lake]) == 0
+    before = rows(spark.table("gold.movie_engagement"))
+    assert spark.table("bronze.playback_events").count() == 6
+    assert cli.main(["refresh", raw, lake]) == 0
+    assert rows(spark.table("gold.movie_engagement")) == before
+
+
+def test_lakes_stay_separate_and_failed_checks_exit_nonzero(spark, tmp_path, edge_tables, raw_dir):
+    clean = str(tmp_path / "clean")
+    _clean_exports(edge_tables, clean)
+    one, two = str(tmp_path / "one"), str(tmp_path / "two")
+    assert cli.main(["refresh", raw_dir, one]) == 1
+    assert cli.main(["refresh", clean, two]) == 0
+    assert cli.main(["validate-marts", one]) == 1
+    assert spark.table("bronze.ratings").count() == 5
+    assert cli.main(["validate-marts", two]) == 0
+    assert spark.table("bronze.ratings").count() == 4
+
+
+def test_delivered_exports_give_the_same_bronze_tables(spark, tmp_path, edge_tables, raw_dir):
+    exports = str(tmp_path / "exports")
+    for name, df in edge_tables.items():
+        if name == "playback_events":
+            write_event_batches(df, f"{exports}/{name}")
+        else:
+            write_csv(df, f"{exports}/{name}.csv")
+    for source, lake in ((raw_dir, "a"), (exports, "b")):
+        marts.ingest_bronze(spark, source, str(tmp_path / lake))
+        for name, df in edge_tables.items():
+            stored = catalog.read_table(spark, f"bronze.{name}")
+            assert stored.dtypes == df.dtypes and rows(stored) == rows(df)
+
+
+def test_clean_and_quarantined_events_are_both_stored(spark, tmp_path, edge_tables):
+    events = edge_tables["playback_events"]
+    clean, quarantined = (spark.read.parquet(p) for p in quarantine.store_split(events, str(tmp_path)))
+    assert rows(clean) == rows(events.where("event_id IS NOT NULL"))
+    assert [(r.user_id, r.reason) for r in quarantined.collect()] == [(22, "null_event_id")]
