@@ -196,12 +196,11 @@ def load_version(df: DataFrame, root: str, mode: str = "append") -> int:
     return sid
 
 
-def _rows(spark: SparkSession, root: str, commit: Commit, schema: T.StructType | None = None) -> DataFrame:
+def _rows(spark: SparkSession, root: str, commit: Commit) -> DataFrame:
     """Rows visible in a commit, with ``_added_in`` and ``_row_id``."""
-    schema = schema or commit.schema
     visible = [int(v) for v in commit.visible]
     data = (
-        spark.read.schema(_data_schema(schema))
+        spark.read.schema(_data_schema(commit.schema))
         .parquet(_path(root, "data"))
         .where(F.col("_added_in").isin(visible))
     )
@@ -235,12 +234,20 @@ def _commit_for(log: list[Commit], snapshot_id: int | None) -> Commit:
 def read_as_of(spark: SparkSession, root: str, snapshot_id: int | None = None) -> DataFrame:
     """The table as it was at a snapshot (the current state when none is given).
 
-    Columns follow the current schema, so a column added later reads NULL in old snapshots.
+    A snapshot has the columns it was committed with, whatever was added or replaced later.
     """
-    log = read_log(spark, root)
-    schema = _current(log).schema
-    commit = _commit_for(log, snapshot_id)
-    return _rows(spark, root, commit, schema).select(*schema.fieldNames())
+    commit = _commit_for(read_log(spark, root), snapshot_id)
+    return _rows(spark, root, commit).select(*commit.schema.fieldNames())
+
+
+def _stored_schema(log: list[Commit], added_in: int) -> T.StructType:
+    """Every column that a commit showing the rows of one snapshot gives them, oldest commit first."""
+    fields: dict[str, T.StructField] = {}
+    for commit in log:
+        if added_in in commit.visible:
+            for field in commit.schema:
+                fields.setdefault(field.name.lower(), field)
+    return T.StructType(list(fields.values()))
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -281,13 +288,15 @@ def ancestors(log: list[Commit]) -> list[int]:
 def rollback_to_snapshot(spark: SparkSession, root: str, snapshot_id: int) -> None:
     """Make an ancestor snapshot current again, restoring its rows; no data is rewritten.
 
+    Columns added to those rows since then stay; columns of a later replacement go.
     A snapshot that is not an ancestor of the current one is rejected.
     """
     log = read_log(spark, root)
     if snapshot_id not in ancestors(log):
         raise ValueError(f"snapshot {snapshot_id} is not an ancestor of the current snapshot")
     target = _first_commits(log)[snapshot_id]
-    _commit(spark, root, log, target.snapshot_id, target.parent_id, "rollback", target.visible, _current(log).schema)
+    schema = _stored_schema(log, target.visible[0])
+    _commit(spark, root, log, target.snapshot_id, target.parent_id, "rollback", target.visible, schema)
 
 
 def add_column(spark: SparkSession, root: str, name: str, data_type: str) -> None:
@@ -399,8 +408,15 @@ def expire_snapshots(
         live_pairs = seen
     live = live_pairs.select("_added_in", "_row_id").distinct()
     all_added = sorted({v for vis in kept_visible.values() for v in vis})
-    kept_rows = data.where(F.col("_added_in").isin(all_added)).join(live, ["_added_in", "_row_id"], "left_semi")
-    kept_rows.write.mode("errorifexists").partitionBy("_added_in").parquet(_path(dest, "data"))
+    live = live.checkpoint()
+    # Rows are copied with all columns their snapshots had: one pass for each set of columns.
+    same_columns: dict[str, list[int]] = {}
+    for added_in in all_added:
+        same_columns.setdefault(_stored_schema(log, added_in).json(), []).append(added_in)
+    for i, (columns, added) in enumerate(same_columns.items()):
+        stored = spark.read.schema(_data_schema(T.StructType.fromJson(json.loads(columns)))).parquet(_path(root, "data"))
+        kept_rows = stored.where(F.col("_added_in").isin(added)).join(live, ["_added_in", "_row_id"], "left_semi")
+        kept_rows.write.mode("append" if i else "errorifexists").partitionBy("_added_in").parquet(_path(dest, "data"))
     if applied is not None:
         kept_deletes = (
             applied.select("_deleted_in", "_added_in", "_row_id")

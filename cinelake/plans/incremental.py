@@ -1,8 +1,8 @@
 """Batch-at-a-time ingestion and incremental marts.
 
-Bronze event batches are stored under ``date=<batch day>/event_ts__day=<event day>``.
+Bronze event batches are stored under ``date=<batch day>``, in order of event time.
 Ingesting a batch uses dynamic partition overwrite: Spark writes the batch to a staging
-folder and swaps in only that batch's partitions at commit, so a stopped write never
+folder and swaps in only that batch's folder at commit, so a stopped write never
 shows, and a rerun replaces the batch instead of appending it twice.
 
 Incremental marts keep small per-batch state instead of rescanning history:
@@ -31,15 +31,12 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cinelake.functions.columns import day_of
 from cinelake.operators import gold, silver
 from cinelake.session import run_dir
 from cinelake.sources.raw import EVENT_SCHEMA, read_event_batches, read_raw, write_event_batches
 
-EVENT_DAY = "event_ts__day"
-
 
 def _missing(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
@@ -51,30 +48,32 @@ def _missing(exc: Exception) -> bool:
 def ingest_event_batch(batch: DataFrame, bronze_root: str) -> None:
     """Add one batch (all rows share one batch ``date``) to the bronze events folder.
 
-    All or nothing: the batch's partitions are swapped in at commit.  Running it again
-    replaces the batch rather than adding it twice; other batches are untouched.
+    All or nothing: the batch's folder is swapped in at commit.  Running it again, or with
+    corrected rows, replaces the whole batch; other batches are untouched.
     """
     (
         batch.select(*EVENT_SCHEMA.fieldNames())
-        .withColumn(EVENT_DAY, day_of("event_ts"))
-        .hint("rebalance", EVENT_DAY)
+        .hint("rebalance", "date")
+        .sortWithinPartitions("date", "event_ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .partitionBy("date", EVENT_DAY)
+        .partitionBy("date")
         .parquet(bronze_root)
     )
 
 
 def read_bronze_events(spark: SparkSession, bronze_root: str) -> DataFrame:
-    """All ingested events, with the batch date and without the hidden event-day column."""
-    schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField(EVENT_DAY, T.DateType())])
-    return spark.read.schema(schema).parquet(bronze_root).select(*EVENT_SCHEMA.fieldNames())
+    """All ingested events, with the batch date."""
+    return spark.read.schema(EVENT_SCHEMA).parquet(bronze_root)
 
 
 def batch_dates(events: DataFrame) -> list[dt.date]:
-    """The batch dates present, in order (one small row per batch)."""
-    return [r[0] for r in events.select("date").distinct().orderBy("date").collect() if r[0] is not None]
+    """The batch dates present, in order (one small row per batch); events without one are an error."""
+    dates = [r[0] for r in events.select("date").distinct().orderBy("date").collect()]
+    if None in dates:
+        raise ValueError("some events have no batch date, so no batch would take them in")
+    return dates
 
 
 # --- incremental distinct counts -------------------------------------------

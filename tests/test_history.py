@@ -102,3 +102,19 @@ def test_failed_load_leaves_no_visible_change(spark, tmp_path, edge_tables):
         history.load_version(poisoned, root, "append")
     assert history.read_log(spark, root) == before
     assert rows(history.read_current(spark, root)) == rows(ratings)
+
+
+def test_snapshots_keep_their_own_columns_through_replacement_expiry_and_rollback(spark, tmp_path):
+    root = str(tmp_path / "v")
+    s1 = history.load_version(spark.createDataFrame([(1, "x"), (2, "y")], "a int, b string"), root, "replace")
+    s2 = history.load_version(spark.createDataFrame([(3, 0.5)], "a int, c double"), root, "replace")
+    history.add_column(spark, root, "d", "string")
+    dest = history.expire_snapshots(spark, root, str(tmp_path / "e"), dt.datetime(2020, 1, 1), retain_last=2)
+    again = history.expire_snapshots(spark, dest, str(tmp_path / "f"), dt.datetime(2020, 1, 1), retain_last=2)
+    for place in (root, dest, again):
+        first = history.read_as_of(spark, place, s1)
+        assert first.columns == ["a", "b"] and rows(first) == [(1, "x"), (2, "y")]
+        assert rows(history.read_as_of(spark, place, s2)) == [(3, 0.5)]
+        assert rows(history.read_current(spark, place)) == [(3, 0.5, None)]
+    history.rollback_to_snapshot(spark, again, s1)
+    assert rows(history.read_current(spark, again)) == [(1, "x"), (2, "y")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from conftest import rows
 from pyspark.sql import functions as F
 
@@ -105,3 +106,20 @@ def test_daily_state_is_laid_out_and_read_by_event_day(spark, tmp_path, edge_tab
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(_part" in plan
     assert {r._key for r in one_day.collect()} == {dt.date(2024, 1, 3)}
+
+
+def test_corrected_batch_leaves_no_earlier_row(spark, tmp_path, edge_tables):
+    events = edge_tables["playback_events"].withColumn("date", F.lit("2024-01-05").cast("date"))
+    other = events.withColumn("date", F.lit("2024-01-06").cast("date"))
+    root = str(tmp_path / "bronze")
+    incremental.ingest_event_batch(events, root)
+    incremental.ingest_event_batch(other, root)
+    corrected = events.where("event_ts >= '2024-01-04'")  # two event days fewer
+    incremental.ingest_event_batch(corrected, root)
+    assert rows(incremental.read_bronze_events(spark, root)) == rows(corrected.union(other))
+
+
+def test_events_without_a_batch_date_are_not_dropped_silently(edge_tables):
+    events = edge_tables["playback_events"].withColumn("date", F.lit(None).cast("date"))
+    with pytest.raises(ValueError):
+        incremental.batch_dates(events)
