@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from cinelake.functions.columns import day_of, round_half_even, strip_quotes_prefix
 from cinelake.operators.gold import DAILY_ACTIVE_USERS_SQL
 
+MAX_DAYS_LATE = 30
+
 
 def most_watched(engagement: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` titles with events and the most distinct viewers (ties by movie id)."""
@@ -95,15 +97,19 @@ def rating_drift(ratings: DataFrame) -> DataFrame:
     """Per title and calendar month (UTC) of rating: mean rating, count, and the change from
     the title's previous month with ratings, to spot titles whose reception shifts.
 
+    Ratings timed at or before 1970-01-01 00:00 have no usable clock.  They share one row per
+    title whose month is NULL, and no month is compared with it.
+
     Ratings are aggregated per (title, month) before the look-back window, so the window
     shuffle carries one row per title and month however many ratings a title holds.
     """
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / F.lit(86400)).cast("int"))
+    seconds = F.unix_seconds("rated_at")
+    utc_day = F.when(seconds > 0, F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int")))
     monthly = ratings.groupBy("movie_id", F.trunc(utc_day, "month").alias("month")).agg(
         F.avg("rating").alias("avg_rating"),
         F.count(F.lit(1)).alias("rating_count"),
     )
-    prev = F.lag("avg_rating").over(Window.partitionBy("movie_id").orderBy("month"))
+    prev = F.lag("avg_rating").over(Window.partitionBy("movie_id", F.isnull("month")).orderBy("month"))
     return monthly.select(
         "movie_id",
         "month",
@@ -218,18 +224,22 @@ def user_retention(events: DataFrame) -> DataFrame:
     """Cohort retention: users grouped by their first active day, and how many of each
     cohort are active again ``day_offset`` calendar days later (offset 0 is the cohort).
 
-    Columns: cohort_date, day_offset, cohort_users, active_users, retention (active share
-    of the cohort).  Events without a user are left out; an offset on which nobody of the
-    cohort was active has no row.
+    Takes raw events.  Columns: cohort_date, day_offset, cohort_users, active_users, retention
+    (active share of the cohort).  Events without an id or a user are left out; an offset on
+    which nobody of the cohort was active has no row.  Where a device clock is off, that is
+    more than ``MAX_DAYS_LATE`` days before the event's batch or over a day after it, the
+    batch date stands in for the event's day.
 
     Events are first reduced to distinct (user, day) pairs with partial aggregation, so a
     shared account holding a third of all events becomes one row per day before any
     further shuffle.  The first day per user is a window over those pairs (no join), and
     the final count per (cohort, offset) is partial before its shuffle.
     """
+    late = F.datediff("date", day_of("event_ts"))
+    day = F.when(late.between(-1, MAX_DAYS_LATE), day_of("event_ts")).otherwise(F.coalesce("date", day_of("event_ts")))
     active = (
-        events.where(F.col("user_id").isNotNull())
-        .select("user_id", day_of("event_ts").alias("day"))
+        events.where(F.col("event_id").isNotNull() & F.col("user_id").isNotNull())
+        .select("user_id", day.alias("day"))
         .distinct()
     )
     cohorts = active.withColumn("cohort_date", F.min("day").over(Window.partitionBy("user_id")))
@@ -277,7 +287,9 @@ GROUP BY 1, 2
 RATING_DRIFT_SQL = """
 WITH m AS (
   SELECT CAST(movieId AS BIGINT) AS movie_id,
-         CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor("timestamp" / 86400) AS INTEGER)) AS DATE) AS month,
+         CASE WHEN "timestamp" > 0 THEN
+           CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor("timestamp" / 86400) AS INTEGER)) AS DATE)
+         END AS month,
          avg(CAST(rating AS DOUBLE)) AS avg_rating,
          CAST(count(*) AS BIGINT) AS rating_count
   FROM ratings
@@ -285,9 +297,9 @@ WITH m AS (
   GROUP BY 1, 2
 )
 SELECT movie_id, month, avg_rating, rating_count,
-       lag(avg_rating) OVER (PARTITION BY movie_id ORDER BY month) AS prev_avg_rating,
-       avg_rating - lag(avg_rating) OVER (PARTITION BY movie_id ORDER BY month) AS rating_change
-FROM m
+       lag(avg_rating) OVER w AS prev_avg_rating,
+       avg_rating - lag(avg_rating) OVER w AS rating_change
+FROM m WINDOW w AS (PARTITION BY movie_id, month IS NULL ORDER BY month)
 """
 
 GENRE_ENGAGEMENT_SQL = """
@@ -321,9 +333,11 @@ SELECT t.genre, CAST(t.titles AS BIGINT) AS titles,
 FROM t LEFT JOIN p USING (genre) LEFT JOIN r USING (genre)
 """
 
-USER_RETENTION_SQL = """
+USER_RETENTION_SQL = f"""
 WITH a AS (
-  SELECT DISTINCT user_id, CAST(event_ts AS DATE) AS d
+  SELECT DISTINCT user_id,
+         CASE WHEN date_diff('day', CAST(event_ts AS DATE), "date") BETWEEN -1 AND {MAX_DAYS_LATE}
+              THEN CAST(event_ts AS DATE) ELSE coalesce("date", CAST(event_ts AS DATE)) END AS d
   FROM playback_events WHERE event_id IS NOT NULL AND user_id IS NOT NULL
 ), f AS (
   SELECT user_id, min(d) AS c FROM a GROUP BY user_id

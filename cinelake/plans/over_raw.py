@@ -129,7 +129,7 @@ def viewer_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def user_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Users by first active day, and how many of each cohort return on later days."""
-    return reports.user_retention(silver.fact_playback_event(read_raw(spark, raw_dir, "playback_events")))
+    return reports.user_retention(read_raw(spark, raw_dir, "playback_events"))
 
 
 def rating_drift(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -124,9 +124,9 @@ def test_rating_drift_by_month(spark):
     )
     got = rows(reports.rating_drift(silver.fact_rating(ratings)))
     assert got == [
-        (7, dt.date(1969, 12, 1), 4.0, 1, None, None),
-        (7, dt.date(1970, 1, 1), 2.5, 2, 4.0, -1.5),
-        (7, dt.date(2024, 1, 1), 5.0, 1, 2.5, 2.5),
+        (7, None, 3.0, 2, None, None),
+        (7, dt.date(1970, 1, 1), 3.0, 1, None, None),
+        (7, dt.date(2024, 1, 1), 5.0, 1, 3.0, 2.0),
         (7, dt.date(2024, 2, 1), 1.0, 1, 5.0, -4.0),
         (9, dt.date(2024, 1, 1), 3.5, 1, None, None),
     ]
@@ -192,13 +192,14 @@ def test_user_retention_by_hand(spark):
             ("c", 1, 8, "complete", at(d4, 12), "tv", 0, d4),
             ("d", 2, 7, "play", at(d2, 9), "tv", 0, d2),
             ("e", 2, 8, "pause", at(d2, 10), "tv", 0, d2),
-            ("f", 3, 7, "play", at(d1, 8), "tv", 0, d1),
+            ("f", 3, 7, "play", at(dt.date(1970, 1, 1), 0), "tv", 0, d1),  # clock off: counts for its batch day
+            ("h", 2, 7, "play", at(dt.date(2031, 5, 1), 8), "tv", 0, d2),
             ("g", None, 7, "play", at(d1, 8), "tv", 0, d1),
             (None, 4, 7, "play", at(d1, 8), "tv", 0, d1),
         ],
         EVENT_SCHEMA,
     )
-    got = rows(reports.user_retention(silver.fact_playback_event(events)))
+    got = rows(reports.user_retention(events))
     assert got == [
         (d1, 0, 2, 2, 1.0),
         (d1, 1, 2, 1, 0.5),
