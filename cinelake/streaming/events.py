@@ -28,6 +28,7 @@ from cinelake.functions.columns import day_of
 from cinelake.operators import gold, quality, silver
 from cinelake.operators.quarantine import split_events
 from cinelake.plans import incremental
+from cinelake.session import run_dir
 from cinelake.sources.raw import EVENT_SCHEMA
 
 EVENT_DAY = "event_ts__day"
@@ -135,8 +136,13 @@ def top_titles_stream(
     n: int = 100,
     max_files=None,
 ) -> None:
-    """Keep the top ``n`` titles by distinct viewers current; the whole result is replaced each time."""
-    rates = gold.title_rating_stats(ratings)
+    """Keep the top ``n`` titles by distinct viewers current; the whole result is replaced each time.
+
+    Ratings are summarised once per run and stored, not again for every micro-batch.
+    """
+    path = run_dir(spark, "title-ratings")
+    gold.title_rating_stats(ratings).write.parquet(path)
+    rates = spark.read.parquet(path)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         state = f"{out_root}/state"
