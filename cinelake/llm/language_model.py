@@ -1,12 +1,16 @@
-"""N-gram language model of a corpus, kept as an Elias-Fano trie, and scores of texts under it.
-
-Word counts cover every training text and stay a distributed table. What reaches the driver and
-is broadcast is bounded by shares, not by the size of the corpus: at most ``1 / common_share``
-words can each make up ``common_share`` of all tokens, and the same holds for n-grams.
+"""N-gram language model of a corpus, kept as Elias-Fano tries, and scores of texts under it.
+
+Every word, pair and triple counts, however large the corpus is; pairs and triples are kept from
+two occurrences on. They are dealt over shards by their first two words, so that each shard holds
+a whole trie of contexts and successors that fits in one task. A text's log probability is a sum of
+one value for each of its words, stored pairs and stored triples; so each shard adds up what it
+knows, and no text needs more than one shard at a time. Only common words are held in memory: at
+most ``1 / common_share`` words can each make up ``common_share`` of all tokens.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,29 +20,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.elias_fano import EliasFano
-from cinelake.llm.words import hash_words, in_slices
-from cinelake.session import run_dir
-
-END = np.uint64(0xE0D0FE0D0F7E47)
+from cinelake.llm.words import hash_words, in_slices, mix
+from cinelake.session import remove_run_folder, run_dir
+
+WORD_BYTES = 6
+WORD_MASK = np.uint64((1 << 8 * WORD_BYTES) - 1)
+END = np.uint64(0xE0D0FE0D0F7E47) & WORD_MASK
+#: Stands for the next word where a text ends.
+NONE = np.uint64(0)
+#: Bytes of the next word's hash within its context, whose number takes the others.
+NEXT_BYTES = 5
+NEXT_MASK = np.uint64((1 << 8 * NEXT_BYTES) - 1)
+LEAST_COUNT = 2
 DISCOUNT = 0.75
 STEPS_A_DECADE = 2048
-FLUSH_TOKENS = 3_000_000
+FLUSH_TOKENS = 2_000_000
+NGRAM_TOKENS = 700_000
+FLUSH_ROWS = 60_000
+SHARD_TOKENS = 1_000_000
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes with an end token after each text, and where each text begins."""
     words, at = hash_words(texts)
-    return np.insert(words, at[1:], END), at + np.arange(len(at))
+    return np.insert(words & WORD_MASK, at[1:], END), at + np.arange(len(at))
 
 
-def _counted(key: str, batches: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Distinct keys with counts, summed over a few million tokens at a time."""
+def _counted(batches: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Distinct tokens with counts, summed over a few million tokens at a time."""
     held: list[np.ndarray] = []
 
     def flush() -> pa.RecordBatch:
         keys, n = np.unique(np.concatenate(held), return_counts=True)
         held.clear()
-        return pa.record_batch({key: keys.view(np.int64), "n": n.astype(np.int64)})
+        return pa.record_batch({"h": keys.view(np.int64), "n": n.astype(np.int64)})
 
     for keys in batches:
         held.append(keys)
@@ -48,246 +64,353 @@ def _counted(key: str, batches: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch
         yield flush()
 
 
-@dataclass
-class Vocabulary:
-    """Words that make up a stated share of the corpus, most frequent first."""
+def packed(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each value."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
-    hashes: np.ndarray
-    counts: np.ndarray
-    total: int
-    distinct: int
-    n_frequent: int
 
-    def __post_init__(self) -> None:
-        self.order = np.argsort(self.hashes)
-        self.sorted = self.hashes[self.order]
+def unpacked(data: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(data) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return out.view("<u8").ravel()
 
-    def ids(self, tokens: np.ndarray) -> np.ndarray:
-        """Rank of each token, -1 where it is not in the vocabulary."""
-        if not len(self.sorted):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.sorted, tokens), len(self.sorted) - 1)
-        return np.where(self.sorted[at] == tokens, self.order[at], -1)
 
-    def log_share(self, counts: np.ndarray | float) -> np.ndarray:
-        return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(mix(before) + words)
+
+
+def _in_context(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's previous one (an end before a text's first) and next one (none after an end)."""
+    after = np.append(tokens[1:], NONE)
+    after[tokens == END] = NONE
+    return np.concatenate([[END], tokens[:-1]]), after
 
 
-def _pairs(ids: np.ndarray, n_frequent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of (previous word, word) and the places of the words; a text's first follows an end."""
-    known = (ids >= 0) & (ids < n_frequent)
-    at = np.flatnonzero(known[1:] & known[:-1]) + 1
-    return ids[at - 1] * n_frequent + ids[at], at
+def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """Runs of sorted pair keys that belong to one shard."""
+    shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    edges = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
+    for begin, end in zip(edges[:-1], edges[1:], strict=True):
+        yield int(shard[begin]), slice(begin, end)
+
+
+def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values begins."""
+    new = np.zeros(len(sorted_columns[0]), bool)
+    new[:1] = True
+    for column in sorted_columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
+def _count_by_shard(tokens: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Distinct triples of some texts with counts, as one row for each shard."""
+    before, after = _in_context(tokens)
+    keys = pair_keys(before, tokens)
+    order = np.lexsort([after, keys])
+    new = _starts(keys[order], after[order])
+    n, first = np.diff(new, append=len(order)).astype(np.uint32), order[new]
+    rows = [
+        (shard, packed(before[first[at]], WORD_BYTES), packed(tokens[first[at]], WORD_BYTES), packed(after[first[at]], WORD_BYTES), n[at].tobytes())
+        for shard, at in _by_shard(keys[first], shards)
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["shard", "u", "v", "w", "n"])
+
+
+def _keep_repeated(table: pa.Table) -> pa.Table:
+    """Pairs (``w`` is none) and triples of one shard that occur at least ``LEAST_COUNT`` times.
+
+    ``own`` is the discounted count, for triples as a share of what their context leaves to shorter
+    ones; ``rest`` is that share of all uses of the pair.
+    """
+    u, v, w = (unpacked(b"".join(table[c].to_pylist()), WORD_BYTES) for c in "uvw")
+    n = np.frombuffer(b"".join(table["n"].to_pylist()), np.uint32).astype(np.int64)
+    keys = pair_keys(u, v)
+    order = np.lexsort([w, keys])
+    new = _starts(keys[order], w[order])
+    n, first = np.add.reduceat(n[order], new), order[new]
+    pairs = _starts(keys[first])
+    uses = np.add.reduceat(n, pairs)
+    triple = (n >= LEAST_COUNT) & (w[first] != NONE)
+    own = np.where(triple, n - DISCOUNT, 0.0)
+    rest = np.maximum(1 - np.add.reduceat(own, pairs) / uses, 1e-9)
+    context = np.repeat(np.arange(len(pairs)), np.diff(pairs, append=len(n)))
+    kept, at = np.flatnonzero(uses >= LEAST_COUNT), np.flatnonzero(triple)
+    rows, context = np.concatenate([first[pairs[kept]], first[at]]), context[at]
+    return pa.table({
+        "shard": np.full(len(rows), table["shard"][0].as_py()),
+        "u": u[rows].view(np.int64), "v": v[rows].view(np.int64),
+        "w": np.concatenate([np.full(len(kept), NONE), w[first[at]]]).view(np.int64),
+        "own": np.concatenate([uses[kept] - DISCOUNT, own[at] / (uses[context] * rest[context])]),
+        "rest": np.concatenate([rest[kept], np.ones(len(at))]),
+    })
+
+
+def steps(log10: np.ndarray) -> np.ndarray:
+    return np.round(STEPS_A_DECADE * log10).astype(np.int16)
 
 
 class Trie:
-    """Smoothed log10 probabilities of word pairs and triples, by absolute discounting.
+    """What the pairs and triples of one shard add to a text's log10 probability.
 
-    Per level: pointers from each context to its successors, the successors' word ids made
-    monotone by their context's number, and probabilities and back-off weights in steps of
-    ``1 / STEPS_A_DECADE``. Contexts lost to pruning hand their weight to the shorter context, so
-    that each context's probabilities still sum to one.
+    A pair's value also holds the back-off weight of the pair as a context. Triples are the
+    successors of their pair: the pair's number, then the hash of the next word.
     """
 
-    def __init__(self, vocabulary: Vocabulary, pairs: np.ndarray, pair_counts: np.ndarray):
-        k = self.width = max(vocabulary.n_frequent, 1)
-        self.pairs = EliasFano(pairs)
-        counts = vocabulary.counts[: vocabulary.n_frequent]
-        context, word = pairs // k, pairs % k
-        self.starts = EliasFano(np.searchsorted(context, np.arange(k + 1)))
-        self.pair_counts = pair_counts
-        base = 10 ** vocabulary.log_share(counts)
-        lower = base[word] if len(word) else np.zeros(0)
-        self.pair_p, self.word_rest = self._smooth(context, pair_counts, counts, lower, k)
-        self.triples = EliasFano(np.zeros(0, np.int64))
-        self.triple_p = np.zeros(0, np.int16)
-        self.pair_rest = np.zeros(len(pairs), np.int16)
+    def __init__(self, u: np.ndarray, v: np.ndarray, w: np.ndarray, value: np.ndarray):
+        keys = pair_keys(u, v) & WORD_MASK
+        pair = np.flatnonzero(w == NONE)
+        pair = pair[np.argsort(keys[pair])]
+        triple = np.flatnonzero(w != NONE)
+        number = np.searchsorted(keys[pair], keys[triple]).astype(np.uint64)
+        successors = number << np.uint64(8 * NEXT_BYTES) | w[triple] & NEXT_MASK
+        order = np.argsort(successors)
+        self.pairs, self.pair_value = EliasFano(keys[pair]), steps(value[pair])
+        self.triples, self.triple_value = EliasFano(successors[order]), steps(value[triple[order]])
+
+    def read(self) -> None:
+        """Decode both levels, for many look-ups."""
+        self.levels = [level.get(np.arange(level.count)).view(np.uint64) for level in (self.pairs, self.triples)]
 
     @staticmethod
-    def _smooth(context, counts, context_counts, lower, n_contexts) -> tuple[np.ndarray, np.ndarray]:
-        own = (counts - DISCOUNT) / context_counts[context] if len(context) else np.zeros(0)
-        rest = np.maximum(1 - np.bincount(context, own, n_contexts), 1e-9)
-        p = own + rest[context] * lower if len(context) else own
-        quantised = lambda x: np.round(STEPS_A_DECADE * np.log10(x)).astype(np.int16)
-        return quantised(np.maximum(p, 1e-15)), quantised(rest)
-
-    def add_triples(self, triples: np.ndarray, counts: np.ndarray) -> None:
-        """Keys are the context pair's number in the pair level times the width, plus the word."""
-        context, word = triples // self.width, triples % self.width
-        middle = self.pairs.get(context) % self.width
-        lower = 10.0 ** self.after_word(middle, word, None)
-        self.triples = EliasFano(triples)
-        self.triple_p, self.pair_rest = self._smooth(context, counts, self.pair_counts, lower, len(self.pair_counts))
-        self.pair_counts = np.zeros(0)
-
-    def find_pair(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Number of the pair, -1 if it is not stored: the context's successor of the word id."""
-        return self._find(self.pairs, context * self.width + word)
+    def _find(level: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are stored, and where."""
+        if not len(level):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(level, keys), len(level) - 1)
+        hit = np.flatnonzero(level[at] == keys)
+        return hit, at[hit]
+
+    def values(self, keys: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Value of each pair and of the triple it forms with the next word, in steps."""
+        out = np.zeros(len(keys), np.int64)
+        hit, number = self._find(self.levels[0], keys)
+        out[hit] = self.pair_value[number]
+        longer = after[hit] != NONE
+        hit, number = hit[longer], number[longer].astype(np.uint64)
+        third, at = self._find(self.levels[1], number << np.uint64(8 * NEXT_BYTES) | after[hit])
+        out[hit[third]] += self.triple_value[at]
+        return out
 
-    @staticmethod
-    def _find(level: EliasFano, key: np.ndarray) -> np.ndarray:
-        if not level.count:
-            return np.full(len(key), -1)
-        at = level.successor(key)
-        there = np.flatnonzero(at < level.count)
-        found = np.full(len(key), -1)
-        hit = level.get(at[there]) == key[there]
-        found[there[hit]] = at[there[hit]]
-        return found
-
-    def after_word(self, context: np.ndarray, word: np.ndarray, base: np.ndarray | None) -> np.ndarray:
-        """log10 P(word | previous word); ``base``: its log10 share, for pairs that aren't stored."""
-        found = self.find_pair(context, word)
-        stored = self.pair_p[found] if len(self.pair_p) else np.zeros(len(found))
-        other = self.word_rest[context] / STEPS_A_DECADE + (0 if base is None else base)
-        return np.where(found >= 0, stored / STEPS_A_DECADE, other)
+
+@dataclass
+class Vocabulary:
+    """Words that make up a stated share of the corpus, with counts and back-off weights."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    rests: np.ndarray
+    total: int
+    distinct: int
+
+    def find(self, tokens: np.ndarray) -> np.ndarray:
+        """Place of each token, -1 where it is not in the vocabulary."""
+        if not len(self.hashes):
+            return np.full(len(tokens), -1)
+        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == tokens, at, -1)
+
+    def log_share(self, counts: np.ndarray | float) -> np.ndarray:
+        return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
 
 
 @dataclass
 class LanguageModel:
+    """``words_path`` holds every word's count and back-off weight, ``tries_path`` a trie for each shard."""
+
     vocabulary: Vocabulary
-    trie: Trie
-    counts_path: str
-
-    def gain(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Per token, how far its log10 probability in context is above its log10 share.
-
-        ``starts`` holds the places of the texts' first tokens, whose context is an end.
-        """
-        v, trie = self.vocabulary, self.trie
-        out = np.zeros(len(ids))
-        if not v.n_frequent:
-            return out
-        k = v.n_frequent
-        end = int(v.ids(np.array([END]))[0])
-        before = np.concatenate([[end], ids[:-1]])
-        has = (before >= 0) & (before < k)
-        out[has] = trie.word_rest[before[has]] / STEPS_A_DECADE
-        at = np.flatnonzero(has & (ids >= 0) & (ids < k))
-        keys, inverse = np.unique(before[at] * k + ids[at], return_inverse=True)
-        pair = trie._find(trie.pairs, keys)
-        stored = pair >= 0
-        share = v.log_share(v.counts[keys[stored] % k])
-        rise = np.where(stored, 0.0, trie.word_rest[keys // k] / STEPS_A_DECADE)
-        rise[stored] = trie.pair_p[pair[stored]] / STEPS_A_DECADE - share
-        out[at] = rise[inverse]
-        number = np.full(len(ids), -1)
-        number[at] = pair[inverse]
-        # a pair that ends just before a token is its longer context, unless a text ended there
-        context = np.concatenate([[-1], number[:-1]])
-        context[starts] = -1
-        longer = np.flatnonzero(context >= 0)
-        out[longer] += trie.pair_rest[context[longer]] / STEPS_A_DECADE
-        third = longer[(ids[longer] >= 0) & (ids[longer] < k)]
-        keys, inverse = np.unique(context[third] * k + ids[third], return_inverse=True)
-        triple = trie._find(trie.triples, keys)[inverse]
-        third, triple = third[triple >= 0], triple[triple >= 0]
-        out[third] = trie.triple_p[triple] / STEPS_A_DECADE - v.log_share(v.counts[ids[third]])
-        return out
+    words_path: str
+    tries_path: str
+    shards: int
 
 
-def train(
-    docs: DataFrame, text: str = "text", common_share: float = 1e-6, frequent_share: float = 1e-5, ngram_share: float = 1e-7
-) -> LanguageModel:
+def _store(rows: DataFrame, path: str) -> None:
+    """Write rows and free the shuffle files behind them at once, not when the driver next collects garbage."""
+    conf = rows.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+
+
+def train(docs: DataFrame, text: str = "text", common_share: float = 1e-6) -> LanguageModel:
     """Count all texts of ``docs`` and build the model; null texts count as empty ones.
 
-    Words with at least ``common_share`` of all tokens are held in memory with their counts.
-    Those with ``frequent_share`` may stand in pairs and triples, which are kept from
-    ``ngram_share`` of all tokens on (and from two occurrences).
+    Probabilities are smoothed by absolute discounting: what a context's kept successors leave goes
+    to the shorter context, so that each context's probabilities sum to one. Words with at least
+    ``common_share`` of all tokens are held in memory besides.
     """
     spark = docs.sparkSession
-    path = run_dir(spark, "word-counts")
+    counts_path, ngrams_path, pairs_path, words_path, tries_path = (
+        run_dir(spark, f"language-model-{part}") for part in ("counts", "ngrams", "pairs", "words", "tries")
+    )
     texts = docs.select(F.col(text).alias("text"))
+    tokens = lambda batches: (tokens_of(b.column(0))[0] for b in in_slices(batches))
+    counts = texts.mapInArrow(lambda batches: _counted(tokens(batches)), "h bigint, n bigint")
+    _store(counts.groupBy("h").agg(F.sum("n").alias("n")), counts_path)
+    counts = spark.read.parquet(counts_path)
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    shards = total // SHARD_TOKENS + 1
+
+    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for own in tokens(batches):
+            held.append(own)
+            if sum(map(len, held)) >= NGRAM_TOKENS:
+                yield _count_by_shard(np.concatenate(held), shards)
+                held = []
+        if held:
+            yield _count_by_shard(np.concatenate(held), shards)
+
+    found = texts.mapInArrow(triples, "shard bigint, u binary, v binary, w binary, n binary")
+    kept = found.groupBy("shard").applyInArrow(_keep_repeated, "shard bigint, u bigint, v bigint, w bigint, own double, rest double")
+    _store(kept, ngrams_path)
+    ngrams = spark.read.parquet(ngrams_path)
+    pairs, longer = ngrams.where(f"w = {NONE}"), ngrams.where(f"w <> {NONE}")
+
+    used = pairs.groupBy(F.col("u").alias("h")).agg(F.sum("own").alias("own"))
+    rest = F.greatest(1 - F.coalesce("own", F.lit(0.0)) / F.col("n"), F.lit(1e-9))
+    _store(counts.join(used, "h", "left").select("h", "n", rest.alias("word_rest")), words_path)
+    words = spark.read.parquet(words_path)
+
+    share = (F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))
+    before = words.select(F.col("h").alias("u"), F.col("n").alias("uses"), "word_rest")
+    pairs = pairs.join(before, "u").join(words.select(F.col("h").alias("v"), share.alias("share")), "v")
+    odds = F.col("own") / (F.col("uses") * F.col("word_rest") * F.col("share"))
+    pairs = pairs.select(
+        "shard", "u", "v", (F.log10(odds + 1) + F.log10("rest")).alias("value"), ((odds + 1) * F.col("word_rest") * F.col("share")).alias("p")
+    )
+    _store(pairs, pairs_path)
+    pairs = spark.read.parquet(pairs_path)
+    shorter = pairs.select(F.col("u").alias("v"), F.col("v").alias("w"), "p")
+    longer = longer.join(shorter, ["v", "w"]).select("shard", "u", "v", "w", F.log10(F.col("own") / F.col("p") + 1).alias("value"))
 
-    def count(key, keys_of):
-        part = lambda batches: _counted(key, (keys_of(b.column(0)) for b in in_slices(batches)))
-        return texts.mapInArrow(part, f"{key} bigint, n bigint").groupBy(key).agg(F.sum("n").alias("n"))
-
-    count("h", lambda column: tokens_of(column)[0]).write.parquet(path)
-    counted = spark.read.parquet(path)
-    total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    common = counted.where(F.col("n") >= common_share * total).toArrow()
-    hashes, counts = (common[c].to_numpy() for c in ("h", "n"))
-    order = np.lexsort([hashes, -counts])
-    hashes, counts = hashes[order].view(np.uint64), counts[order]
-    vocabulary = Vocabulary(hashes, counts, total, distinct, int((counts >= frequent_share * total).sum()))
-    k, least = vocabulary.n_frequent, max(2, ngram_share * total)
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    def pair_keys(column):
-        ids = shared.value.ids(np.concatenate([[END], tokens_of(column)[0]]))
-        return _pairs(ids, k)[0]
-
-    def kept(counted_keys):
-        table = counted_keys.where(F.col("n") >= least).toArrow()
-        keys, n = table["k"].to_numpy(), table["n"].to_numpy()
-        order = np.argsort(keys)
-        return keys[order], n[order]
+    def build(table: pa.Table) -> pa.Table:
+        u, v, w = (table[c].to_numpy().view(np.uint64) for c in "uvw")
+        return pa.table({"shard": table["shard"][:1], "trie": [pickle.dumps(Trie(u, v, w, table["value"].to_numpy()))]})
+
+    entries = pairs.select("shard", "u", "v", F.lit(int(NONE)).cast("bigint").alias("w"), "value").union(longer)
+    _store(entries.groupBy("shard").applyInArrow(build, "shard bigint, trie binary"), tries_path)
+    for path in (counts_path, ngrams_path, pairs_path):
+        remove_run_folder(spark, path)
 
-    trie = Trie(vocabulary, *kept(count("k", pair_keys)))
-    levels = spark.sparkContext.broadcast(trie.pairs)
+    common = words.where(F.col("n") >= common_share * total).toArrow().sort_by("h")
+    hashes, n, rests = (common[c].to_numpy() for c in ("h", "n", "word_rest"))
+    return LanguageModel(Vocabulary(hashes.view(np.uint64), n, np.log10(rests), total, distinct), words_path, tries_path, shards)
 
-    def triple_keys(column):
-        tokens, _ = tokens_of(column)
-        ids = shared.value.ids(np.concatenate([[END], tokens]))
-        keys, at = _pairs(ids, k)
-        distinct_keys, inverse = np.unique(keys, return_inverse=True)
-        number = np.full(len(ids), -1)
-        number[at] = Trie._find(levels.value, distinct_keys)[inverse]
-        ends = np.concatenate([[END], tokens])[:-1] == END
-        third = np.flatnonzero((number[1:] >= 0) & (number[:-1] >= 0) & ~ends) + 1
-        return number[third - 1] * k + ids[third]
 
-    trie.add_triples(*kept(count("k", triple_keys)))
-    return LanguageModel(vocabulary, trie, path)
+def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Pairs and next words of numbered texts, as one row for each shard and some thousand texts.
+
+    Rows are told apart by their distance from the first, since numbers follow each other.
+    """
+
+    def flush(first: int, rows: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+        before, after = _in_context(tokens)
+        keys = pair_keys(before, tokens)
+        order = np.argsort(keys)
+        keys, after, rows = keys[order], after[order], rows[order]
+        asked = [(shard, first, packed(keys[at], WORD_BYTES), packed(after[at], NEXT_BYTES), rows[at].tobytes()) for shard, at in _by_shard(keys, shards)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*asked, strict=True)], ["shard", "first", "pairs", "after", "rows"])
+
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    first = 0
+    for batch in in_slices(batches):
+        numbers = batch.column(0).to_numpy()
+        if held and (numbers[-1] - first >= FLUSH_ROWS or sum(len(t) for _, t in held) >= NGRAM_TOKENS):
+            yield flush(first, *map(np.concatenate, zip(*held, strict=True)))
+            held = []
+        first = first if held else int(numbers[0])
+        tokens, at = tokens_of(batch.column(1))
+        held.append((np.repeat((numbers - first).astype(np.uint16), np.diff(at)), tokens))
+    if held:
+        yield flush(first, *map(np.concatenate, zip(*held, strict=True)))
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums by text of what each shard's trie adds; the trie comes before the shard's questions."""
+    trie, shard = None, None
+    for batch in batches:
+        firsts, rows, sums = [], [], []
+        for row in range(batch.num_rows):
+            own, coded, first, pairs, after, texts = (column[row].as_py() for column in batch.columns)
+            if coded is not None:
+                trie, shard = pickle.loads(coded), own
+                trie.read()
+            elif own == shard:
+                texts = np.frombuffer(texts, np.uint16)
+                values = trie.values(unpacked(pairs, WORD_BYTES), unpacked(after, NEXT_BYTES))
+                total = np.bincount(texts, values).astype(np.int32)
+                changed = np.flatnonzero(total)
+                firsts.append(first)
+                rows.append(changed.astype(np.uint16).tobytes())
+                sums.append(total[changed].tobytes())
+        yield pa.record_batch({"first": pa.array(firsts, pa.int64()), "rows": pa.array(rows, pa.binary()), "sums": pa.array(sums, pa.binary())})
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    rows = np.frombuffer(b"".join(table["rows"].to_pylist()), np.uint16)
+    total = np.bincount(rows, np.frombuffer(b"".join(table["sums"].to_pylist()), np.int32))
+    changed = np.flatnonzero(total)
+    return pa.table({"_row": changed + table["first"][0].as_py(), "gain": total[changed] / STEPS_A_DECADE})
+
+
+def _gains(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """``(_row, gain)``: what stored pairs and triples add to the score of each numbered text."""
+    shards = model.shards
+    asked = texts.mapInArrow(lambda batches: _ask(batches, shards), "shard bigint, first bigint, pairs binary, after binary, rows binary")
+    tries = texts.sparkSession.read.schema("shard bigint, trie binary").parquet(model.tries_path)
+    met = tries.unionByName(asked, allowMissingColumns=True).select("shard", "trie", "first", "pairs", "after", "rows")
+    met = met.repartition("shard").sortWithinPartitions("shard", F.col("first").asc_nulls_first())
+    sums = met.mapInArrow(_answer, "first bigint, rows binary, sums binary")
+    return sums.groupBy("first").applyInArrow(_add_up, "_row bigint, gain double")
 
 
 def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to each row.
 
     A null or empty text consists of its end token. Rows may repeat; each is scored on its own.
-    Common words are looked up in memory; the others are joined with the table of counts.
+    Common words are looked up in memory; the others are joined with the table of counts, and pairs
+    and triples are looked up in the shards that hold them.
     """
     spark: SparkSession = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model.vocabulary)
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lm = shared.value
+        vocabulary = shared.value
+        shares, rests = (np.append(x, 0.0) for x in (vocabulary.log_share(vocabulary.counts), vocabulary.rests))
         for batch in in_slices(batches):
             rows = batch.column(0).to_numpy()
             tokens, at = tokens_of(batch.column(1))
-            ids = lm.vocabulary.ids(tokens)
-            gain = np.add.reduceat(lm.gain(ids, at[:-1]), at[:-1])
-            known = ids >= 0
-            share = np.where(known, lm.vocabulary.log_share(lm.vocabulary.counts[ids]) if len(lm.vocabulary.counts) else 0.0, 0.0)
-            rare = np.flatnonzero(~known)
+            place = vocabulary.find(tokens)
+            rare = np.flatnonzero(place < 0)
             owner = np.searchsorted(at, rare, side="right") - 1
+            total = lambda values: np.concatenate([np.add.reduceat(values, at[:-1]), np.zeros(len(rare), values.dtype)])
             yield pa.record_batch({
                 "_row": np.concatenate([rows, rows[owner]]),
                 "h": np.concatenate([rows, tokens[rare].view(np.int64)]),
                 "rare": np.repeat([False, True], [len(rows), len(rare)]),
-                "n": np.concatenate([np.diff(at), np.zeros(len(rare), np.int64)]),
-                "n_known": np.concatenate([np.add.reduceat(known.astype(np.int64), at[:-1]), np.zeros(len(rare), np.int64)]),
-                "base": np.concatenate([np.add.reduceat(share, at[:-1]), np.zeros(len(rare))]),
-                "gain": np.concatenate([gain, np.zeros(len(rare))]),
+                "n_tokens": np.concatenate([np.diff(at), np.zeros(len(rare), np.int64)]),
+                "common": total((place >= 0).astype(np.int64)),
+                "base": total(shares[place]),
+                "gain": total(rests[place]),
             })
 
-    schema = "_row bigint, h bigint, rare boolean, n bigint, n_known bigint, base double, gain double"
-    pieces = numbered.select("_row", F.col(text).alias("text")).mapInArrow(parts, schema)
+    schema = "_row bigint, h bigint, rare boolean, n_tokens bigint, common bigint, base double, gain double"
+    texts = numbered.select("_row", F.col(text).alias("text"))
     v = model.vocabulary
-    seen = spark.read.parquet(model.counts_path).withColumnRenamed("n", "seen")
-    seen_rare: Column = F.when(F.col("rare"), F.coalesce("seen", F.lit(0)))
-    share = F.log10((seen_rare + 0.5) / (v.total + 0.5 * (v.distinct + 1)))
-    sums = (
-        pieces.join(seen, "h", "left")
-        .groupBy("_row")
-        .agg(
-            F.sum("n").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(seen_rare > 0, 1).otherwise(0)).alias("n_known"),
-            F.sum(F.col("base") + F.coalesce(share, F.lit(0.0))).alias("base_score"),
-            F.sum("gain").alias("_gain"),
-        )
+    seen = F.when(F.col("rare"), F.coalesce("n", F.lit(0)))
+    share: Column = F.log10((seen + 0.5) / (v.total + 0.5 * (v.distinct + 1)))
+    of_words = texts.mapInArrow(parts, schema).join(spark.read.parquet(model.words_path), "h", "left").select(
+        "_row", "n_tokens", (F.col("common") + F.when(seen > 0, 1).otherwise(0)).alias("n_known"),
+        (F.col("base") + F.coalesce(share, F.lit(0.0))).alias("base"),
+        (F.col("gain") + F.when(seen > 0, F.log10("word_rest")).otherwise(0.0)).alias("gain"),
+    )
+    sums = of_words.unionByName(_gains(texts, model), allowMissingColumns=True).groupBy("_row").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("gain").alias("_gain")
     )
     return (
         numbered.join(sums, "_row")

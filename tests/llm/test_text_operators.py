@@ -129,11 +129,39 @@ def test_language_model_base_scores_and_sums(spark, texts):
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in own)
         assert row["base_score"] == pytest.approx(base) and row["train_tokens"] == total
         assert (row["n_tokens"], row["n_known"]) == (len(own), sum(counts[w] > 0 for w in own))
-    v = model.vocabulary
-    ids = np.arange(v.n_frequent)
-    after = 10.0 ** model.trie.after_word(np.full(len(ids), 5), ids, v.log_share(v.counts[ids]))
-    unseen = 10 ** (v.log_share(0) + model.trie.word_rest[5] / language_model.STEPS_A_DECADE)
-    assert after.sum() + unseen == pytest.approx(1, abs=0.01)
+
+
+def test_every_repeated_ngram_counts_in_scores(spark, texts, monkeypatch):
+    """Scores match a smoothed trigram model worked out in full, also for words far below a corpus's common ones."""
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 50_000)
+    rare = "seldom seen phrase here"
+    train = [*texts[:120], (1, rare, None), (2, rare, None), (3, "filler " * 400_000, None)]
+    streams = [[None, *words(t), None] for _, t, _ in train]
+    one = collections.Counter(w for s in streams for w in s[1:])
+    two = collections.Counter(p for s in streams for p in zip(s, s[1:]))
+    three = collections.Counter(t for s in streams for t in zip(s, s[1:], s[2:]))
+    two, three = ({k: n for k, n in c.items() if n >= 2} for c in (two, three))
+    kept = collections.Counter()
+    for counts in (two, three):
+        for k, n in counts.items():
+            kept[k[:-1]] += n - 0.75
+    total, distinct = sum(one.values()), len(one)
+
+    def p(w, *context):
+        if not context:
+            return (one[w] + 0.5) / (total + 0.5 * (distinct + 1))
+        counts, uses = (two, one[context[0]]) if len(context) == 1 else (three, two.get(context, 0))
+        own = max(counts.get((*context, w), 0) - 0.75, 0)
+        return own / uses + (1 - kept[context] / uses) * p(w, *context[1:]) if uses else p(w, *context[1:])
+
+    for context in ((None,), ("seldom",), ("seldom", "seen"), (None, words(texts[0][1])[0])):
+        assert sum(p(w, *context) for w in one) + p("unseen", *context) == pytest.approx(1)
+    model = language_model.train(spark.createDataFrame(train, DOCS))
+    asked = [*(t for t in texts if t[0] is not None and len(t[1] or "") < 10_000), (9000, rare, None), (9001, "an unseen phrase here", None)]
+    for row in language_model.score(spark.createDataFrame(asked, DOCS), model).collect():
+        s = [None, *words(row["text"]), None]
+        expected = math.log10(p(s[1], None)) + sum(math.log10(p(w, u, v)) for u, v, w in zip(s, s[1:], s[2:]))
+        assert row["score"] == pytest.approx(expected, abs=0.001 * len(s))
 
 
 def test_elias_fano_reads_and_finds():
