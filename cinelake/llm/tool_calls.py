@@ -11,12 +11,12 @@ import json
 from collections.abc import Iterator
 from typing import Any
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-CALLS = "struct<tool_calls: array<struct<id: string, name: string, arguments: string>>>"
+CALLS = "struct<tool_calls: array<struct<id: string, name: string, arguments: string>>, content: string>"
 RESULT = "struct<tool_call_id: string, content: string>"
 TYPES = {
     "string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None),
@@ -76,10 +76,10 @@ def references(value: Any) -> list[str]:
 def _checked(calls: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """Add ``error`` (null if the arguments are valid), ``needs`` and canonical ``arguments``."""
 
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             errors, needs, texts = [], [], []
-            for name, text in zip(batch["name"], batch["arguments"], strict=True):
+            for name, text in zip(batch.column("name").to_pylist(), batch.column("arguments").to_pylist(), strict=True):
                 try:
                     value = json.loads(text or "{}")
                 except ValueError:
@@ -91,28 +91,40 @@ def _checked(calls: DataFrame, schemas: dict[str, dict]) -> DataFrame:
                 errors.append("; ".join(wrong) or None)
                 needs.append(sorted(set(references(value))))
                 texts.append(canonical_json(value))
-            yield batch.assign(arguments=texts, error=errors, needs=needs)
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | {
+                "arguments": pa.array(texts, pa.string()), "error": pa.array(errors, pa.string()), "needs": pa.array(needs, pa.list_(pa.string())),
+            }
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in calls.schema.fields)
-    return calls.mapInPandas(check, f"{fields}, error string, needs array<string>")
+    return calls.mapInArrow(check, f"{fields}, error string, needs array<string>")
+
+
+def _needed(calls: DataFrame) -> DataFrame:
+    """``(call, need)``: each call and those whose results it asks for; needs that name no call are left out.
+
+    Where an identifier is used again, the last call before the asking one is meant, or else the first.
+    """
+    named = calls.where("conv_id IS NOT NULL AND id IS NOT NULL").select("conv_id", "id", "turn", "at", F.col("call").alias("need"), F.lit(None).cast("bigint").alias("call"))
+    asking = calls.where("conv_id IS NOT NULL").select("conv_id", F.explode("needs").alias("id"), "turn", "at", F.lit(None).cast("bigint").alias("need"), "call")
+    same_id = Window.partitionBy("conv_id", "id").orderBy("turn", "at", F.col("call").desc_nulls_last())
+    before = F.last("need", ignorenulls=True).over(same_id.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = F.first("need", ignorenulls=True).over(same_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return named.union(asking).select("call", F.coalesce(before, first).alias("need")).where("call IS NOT NULL AND need IS NOT NULL")
 
 
 def _levels(calls: DataFrame) -> DataFrame:
-    """``(conv_id, id, level)``: 0 for calls that need no other, else one above the highest needed.
+    """``(call, level)``: 0 for calls that need no other, else one above the highest needed.
 
-    One round per level; calls in a circle have no level. Needs that name no call are left out.
+    One round per level; calls in a circle have no level.
     """
-    own = calls.select("conv_id", "id")
-    edges = calls.select("conv_id", "id", F.explode("needs").alias("need"))
-    edges = edges.join(own.select("conv_id", F.col("id").alias("need")), ["conv_id", "need"]).checkpoint()
-    done = own.join(edges.select("conv_id", "id").distinct(), ["conv_id", "id"], "anti").withColumn("level", F.lit(0))
+    edges = _needed(calls).checkpoint()
+    done = calls.select("call").join(edges.select("call").distinct(), "call", "anti").withColumn("level", F.lit(0))
     levels, open_edges, level = done, edges, 0
     while not open_edges.isEmpty():
-        reached = done.select("conv_id", F.col("id").alias("need"))
-        left = open_edges.join(reached, ["conv_id", "need"], "anti").checkpoint()
+        left = open_edges.join(done.select(F.col("call").alias("need")), "need", "anti").checkpoint()
         level += 1
-        waiting = left.select("conv_id", "id").distinct()
-        done = open_edges.select("conv_id", "id").distinct().join(waiting, ["conv_id", "id"], "anti")
+        done = open_edges.select("call").distinct().join(left.select("call").distinct(), "call", "anti")
         done = done.withColumn("level", F.lit(level)).checkpoint()
         if done.isEmpty():
             break
@@ -124,46 +136,55 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row for each message, call and result that has no call, as canonical JSON.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. An assistant's text may be an
-    object with ``tool_calls`` (each with ``id``, ``name`` and ``arguments``, an object as text), a
-    tool's one with ``tool_call_id`` and ``content``; any other text is a plain message. ``schemas``
-    gives each tool's arguments as a JSON schema.
+    object with ``tool_calls`` (each with ``id``, ``name`` and ``arguments``, an object as text) and
+    ``content``, a tool's one with ``tool_call_id`` and ``content``; any other text is a plain
+    message. Content beside calls is a message of its own. ``schemas`` gives each tool's arguments
+    as a JSON schema.
 
     Returns ``conv_id``, ``turn``, ``level``, ``kind`` (message, call or result), ``id``, ``status``
     (of calls: linked or unanswered; of results: orphan), ``error`` and ``json``. In the order of
     ``conv_id``, ``level``, ``turn`` each call follows those whose results it needs; calls that need
-    each other have no level. Of repeated identifiers in a conversation the earliest call and result
-    count. Null texts are empty messages; rows without ``conv_id`` or identifier are never linked.
+    each other have no level. Where a conversation uses an identifier again, its first result
+    belongs to its first call, the second to the second, and so on. Null texts are empty messages;
+    calls and results without ``conv_id`` or identifier are returned, but never linked.
     """
     read = messages.select(
         "conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"),
-        F.when(F.col("role") == "assistant", F.from_json("text", CALLS)["tool_calls"]).alias("calls"),
+        F.when(F.col("role") == "assistant", F.from_json("text", CALLS)).alias("asked"),
         F.when(F.col("role") == "tool", F.from_json("text", RESULT)).alias("result"),
     )
-    first = lambda rows, *columns: (
-        rows.groupBy("conv_id", "id").agg(F.min(F.struct("turn", *columns)).alias("first")).select("conv_id", "id", "first.*")
+    calls = read.select("conv_id", "turn", F.posexplode("asked.tool_calls").alias("at", "own")).select("conv_id", "turn", "at", "own.*")
+    calls = _checked(calls, schemas).withColumn("call", F.monotonically_increasing_id()).checkpoint()
+    calls = calls.join(_levels(calls), "call", "left").drop("call", "needs")
+    results = read.where("result.tool_call_id IS NOT NULL").select(
+        "conv_id", F.col("turn").alias("result_turn"), F.col("result.tool_call_id").alias("id"), "result.content", F.lit(True).alias("answered")
+    )
+    usable = F.col("conv_id").isNotNull() & F.col("id").isNotNull()
+    nth = lambda *order: F.row_number().over(Window.partitionBy("conv_id", "id").orderBy(*order))
+    joined = (
+        calls.where(usable).withColumn("nth", nth("turn", "at", "name", "arguments"))
+        .join(results.where(usable).withColumn("nth", nth("result_turn", "content")), ["conv_id", "id", "nth"], "full")
+        .unionByName(calls.where(~usable), allowMissingColumns=True)
+        .unionByName(results.where(~usable), allowMissingColumns=True)
     )
-    calls = read.select("conv_id", "turn", F.inline("calls")).where("conv_id IS NOT NULL AND id IS NOT NULL")
-    calls = _checked(first(calls, "name", "arguments"), schemas).checkpoint()
-    results = read.where("result.tool_call_id IS NOT NULL AND conv_id IS NOT NULL")
-    results = first(results.select("conv_id", "turn", F.col("result.tool_call_id").alias("id"), "result.content"), "content")
-    results = results.withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True))
 
-    quoted = lambda c: F.expr(f"substring(to_json(array({c})), 2, length(to_json(array({c}))) - 2)")
+    text_of = lambda c: F.expr(f"substring(to_json(array({c})), 2, length(to_json(array({c}))) - 2)")
+    quoted = lambda c: F.when(F.col(c).isNull(), "null").otherwise(text_of(c))
     call = F.concat(
-        F.lit('{"arguments":'), "arguments", F.lit(',"id":'), quoted("id"), F.lit(',"name":'), F.coalesce(quoted("name"), F.lit("null")),
-        F.when(F.col("answered"), F.concat(F.lit(',"result":'), F.coalesce(quoted("content"), F.lit("null")))).otherwise(""), F.lit("}"),
+        F.lit('{"arguments":'), "arguments", F.lit(',"id":'), quoted("id"), F.lit(',"name":'), quoted("name"),
+        F.when(F.col("answered"), F.concat(F.lit(',"result":'), quoted("content"))).otherwise(""), F.lit("}"),
     )
-    joined = calls.join(results, ["conv_id", "id"], "full").join(_levels(calls), ["conv_id", "id"], "left")
-    is_call = F.col("turn").isNotNull()
+    is_call = F.col("arguments").isNotNull()
     linked = joined.select(
-        "conv_id", F.coalesce("turn", "result_turn").alias("turn"), F.when(is_call, F.col("level")).otherwise(0).alias("level"),
+        "conv_id", F.when(is_call, F.col("turn")).otherwise(F.col("result_turn")).alias("turn"), F.when(is_call, F.col("level")).otherwise(0).alias("level"),
         F.when(is_call, "call").otherwise("result").alias("kind"), "id",
         F.when(~is_call, "orphan").when(F.col("answered"), "linked").otherwise("unanswered").alias("status"), "error",
-        F.when(is_call, call).otherwise(F.concat(F.lit('{"id":'), quoted("id"), F.lit(',"result":'), F.coalesce(quoted("content"), F.lit("null")), F.lit("}"))).alias("json"),
+        F.when(is_call, call).otherwise(F.concat(F.lit('{"id":'), quoted("id"), F.lit(',"result":'), quoted("content"), F.lit("}"))).alias("json"),
     )
-    plain = read.where("calls IS NULL AND result.tool_call_id IS NULL").select(
+    plain = read.withColumn("text", F.when(F.col("asked.tool_calls").isNull(), F.col("text")).otherwise(F.col("asked.content")))
+    plain = plain.where("result.tool_call_id IS NULL AND (text IS NOT NULL OR size(asked.tool_calls) = 0)").select(
         "conv_id", "turn", F.lit(0).alias("level"), F.lit("message").alias("kind"), F.lit(None).cast("string").alias("id"),
         F.lit(None).cast("string").alias("status"), F.lit(None).cast("string").alias("error"),
-        F.concat(F.lit('{"content":'), quoted("text"), F.lit(',"role":'), F.coalesce(quoted("role"), F.lit("null")), F.lit("}")).alias("json"),
+        F.concat(F.lit('{"content":'), quoted("text"), F.lit(',"role":'), quoted("role"), F.lit("}")).alias("json"),
     )
     return plain.unionByName(linked)

@@ -249,6 +249,33 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found["result", "z"][1] == "orphan" and found["message", None][3] == '{"content":"say \\"hi\\"","role":"user"}'
 
 
+def test_no_call_result_or_content_is_lost(spark):
+    # made-up chat records
+    call = lambda i, x: f'{{"id":{i},"name":"add","arguments":{{"x":{x}}}}}'
+    asks = lambda *calls, more="": f'{{"tool_calls":[{",".join(calls)}]{more}}}'
+    answer = lambda text: f'{{"tool_call_id":"a","content":"{text}"}}'
+    big = 2**60 + 1
+    rows = [
+        (big, 0, "assistant", asks(call('"a"', 1), more=',"content":"one moment"')), (big, 1, "tool", answer("first")),
+        (big, 2, "assistant", asks(call('"a"', 2), call("null", '{"result_of":"a"}'))), (big, 3, "tool", answer("second")), (big, 4, "tool", answer("third")),
+        (big, 5, "assistant", asks(more=',"content":"done"')), (big, 6, "assistant", asks()),
+        (None, 0, "assistant", asks(call('"a"', 3))), (None, 1, "tool", answer("lost")),
+    ]
+    frame = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    found = sorted((x["conv_id"] or 0, x["turn"], x["kind"], x["id"] or "", x["status"], x["level"], x["json"]) for x in tool_calls.link_tool_calls(frame, {"add": {}}).collect())
+    message = lambda text: f'{{"content":{text},"role":"assistant"}}'
+    assert found == [
+        (0, 0, "call", "a", "unanswered", 0, '{"arguments":{"x":3},"id":"a","name":"add"}'),
+        (0, 1, "result", "a", "orphan", 0, '{"id":"a","result":"lost"}'),
+        (big, 0, "call", "a", "linked", 0, '{"arguments":{"x":1},"id":"a","name":"add","result":"first"}'),
+        (big, 0, "message", "", None, 0, message('"one moment"')),
+        (big, 2, "call", "", "unanswered", 1, '{"arguments":{"x":{"result_of":"a"}},"id":null,"name":"add"}'),
+        (big, 2, "call", "a", "linked", 0, '{"arguments":{"x":2},"id":"a","name":"add","result":"second"}'),
+        (big, 4, "result", "a", "orphan", 0, '{"id":"a","result":"third"}'),
+        (big, 5, "message", "", None, 0, message('"done"')), (big, 6, "message", "", None, 0, message("null")),
+    ]
+
+
 def test_js_distance_bounds(spark):
     from pyspark.sql import functions as F
 
