@@ -178,16 +178,17 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return w
 
 
-def choose_entries(prefixes: pd.DataFrame, toxic: int, clean: int) -> list[str]:
+def choose_entries(prefixes: pd.DataFrame, toxic: int, clean: int, tested: int) -> list[str]:
     """Words and stems whose use in toxic texts can't be chance, given counts of texts by prefix.
 
     ``prefixes`` has ``prefix``, ``toxic`` and ``clean``. A prefix counts if nearly all its texts are
-    toxic and that is unlikely among so many prefixes. Each is made longer while one longer prefix
+    toxic and that is unlikely among the ``tested`` prefixes, however many toxic texts lack it, so
+    that rare terms and those of rare languages count too. Each is made longer while one longer prefix
     accounts for nearly all of its uses, so that stems end where their endings begin to differ.
     """
     share = toxic / max(toxic + clean, 1)
     counts = {p: (t, c) for p, t, c in prefixes.itertuples(index=False) if t >= PURE * (t + c)}
-    least = max(np.log(1e6) / -np.log(np.clip(share, 1e-9, 0.9)), toxic / 100)
+    least = np.log(10 * max(tested, 1)) / -np.log(np.clip(share, 1e-9, 0.9))
     strong = {p for p, (t, _) in counts.items() if t >= least}
     longer: dict[str, str] = {}
     for p in strong:
@@ -231,10 +232,11 @@ def learn(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
     prefixes = (
         words.withColumn("n", F.explode(F.sequence(F.lit(3), F.greatest(F.length("word") + 1, F.lit(3)))))
         .groupBy(prefix.alias("prefix")).agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(f"toxic >= 5 AND toxic >= {PURE} * (toxic + clean)")
+        .checkpoint()
     )
+    pure = prefixes.where(f"toxic >= 5 AND toxic >= {PURE} * (toxic + clean)").toPandas()
     n = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    lexicon = Lexicon(choose_entries(prefixes.toPandas(), n.get(1, 0), n.get(0, 0)))
+    lexicon = Lexicon(choose_entries(pure, n.get(1, 0), n.get(0, 0), prefixes.count()))
 
     near = F.udf(lambda word: lexicon.match(word) in (1, 2), T.BooleanType())
     innocent = words.where("clean > 0 AND clean >= toxic").where(near("word")).select("word").toPandas()["word"]

@@ -214,6 +214,13 @@ def test_lexicon_automaton_counts_edits():
     assert [lexicon.match(w) for w in ("grumble", "grumbel", "grmble", "grumbles", "snarfing", "snarg", "zonk", "zonks")] == [0, 3, 1, 1, 0, 3, 0, 3]
 
 
+def test_rare_terms_enter_the_lexicon():
+    import pandas as pd
+
+    prefixes = pd.DataFrame({"prefix": ["grumble$", "snarf$", "chance$"], "toxic": [900, 12, 5], "clean": [0, 0, 0]})
+    assert toxicity.choose_entries(prefixes, 2_000, 18_000, 100_000) == ["grumble$", "snarf$"]
+
+
 def test_quoted_terms_count_apart():
     reader = toxicity.Reader(toxicity.Lexicon(["grumble$"]))
     assert reader.evidence(["you grumble", 'he wrote "you grumble" there', None, ""]).tolist() == [[1, 0, 0], [0, 0, 1], [0, 0, 0], [0, 0, 0]]
