@@ -73,9 +73,9 @@ class Lexicon:
 
     @staticmethod
     def edits(entry: str) -> int:
-        """Edits allowed by length: none below six letters, else one, two from eleven on."""
+        """Edits allowed by length: one from four letters on (stems: from six), two from eleven on."""
         n = len(entry.rstrip(WORD_END))
-        return 0 if n < 6 else 1 if n < 11 else 2
+        return 0 if n < (4 if entry.endswith(WORD_END) else 6) else 1 if n < 11 else 2
 
     def _state(self, places: dict[int, int]) -> int:
         """Number of the state with these nodes and edits, and those a word reaches by leaving letters out."""

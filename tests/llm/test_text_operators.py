@@ -211,7 +211,8 @@ def test_leaks_are_found_despite_edits(spark, texts):
 
 def test_lexicon_automaton_counts_edits():
     lexicon = toxicity.Lexicon(["grumble$", "snarf", "zonk$"])
-    assert [lexicon.match(w) for w in ("grumble", "grumbel", "grmble", "grumbles", "snarfing", "snarg", "zonk", "zonks")] == [0, 3, 1, 1, 0, 3, 0, 3]
+    assert [lexicon.match(w) for w in ("grumble", "grumbel", "grmble", "grumbles", "snarfing", "snarg", "zonk", "zonks", "z0nk", "zoonks")] == [0, 3, 1, 1, 0, 3, 0, 1, 1, 3]
+    assert toxicity.Lexicon(["zonk$"], frozenset(["honk"])).match("honk") == 3
 
 
 def test_rare_terms_enter_the_lexicon():
