@@ -166,7 +166,7 @@ def _stops(prefixes: DataFrame) -> DataFrame:
     nodes = prefixes.groupBy("node").agg(F.count("*").alias("n"), F.first("above").alias("above"))
     below = nodes.groupBy(F.col("above").alias("node")).agg(F.count("*").alias("n_children"), F.max("n").alias("most"))
     ends = F.coalesce("most", F.lit(0)) < F.col("n")
-    return nodes.join(below, "node", "left").where(ends).select("node", F.coalesce("n_children", F.lit(0)).cast("bigint").alias("n_children"))
+    return nodes.join(below, "node", "left").where(ends).select("node", F.coalesce("n_children", F.lit(0)).cast("bigint").alias("n_children")).checkpoint()
 
 
 def _branching_nodes(prefixes: DataFrame, sequences: DataFrame) -> DataFrame:

@@ -145,7 +145,9 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
     Blocks above ``BLOCK_PART`` fingerprints are cut into parts, and every two parts are compared in
     a task that may run elsewhere.
     """
-    blocks = prints.select("print").distinct().mapInArrow(_blocks, "choice int, bits bigint, print bigint")
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("print").distinct().repartition(tasks, "print")  # few bytes now, 35 times as many below
+    blocks = distinct.mapInArrow(_blocks, "choice int, bits bigint, print bigint")
     sizes = blocks.groupBy("choice", "bits").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / BLOCK_PART).cast("int")
     members = blocks.join(sizes, ["choice", "bits"]).withColumn("part", F.pmod(F.xxhash64("print"), parts).cast("int"))
