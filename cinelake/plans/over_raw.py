@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import approx, catalog_profile, gold, quality, quarantine, reports, silver
+from cinelake.operators import approx, catalog_profile, gold, quality, quarantine, reports, silver, watching
 from cinelake.session import run_dir
 from cinelake.sources.raw import read_raw
 
@@ -137,6 +137,22 @@ def rating_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.rating_drift(silver.fact_rating(read_raw(spark, raw_dir, "ratings")))
 
 
+def title_watch_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per catalog title: sessions, viewers and seconds really played."""
+    return watching.title_watch_time(read_raw(spark, raw_dir, "movies"), read_raw(spark, raw_dir, "watch_sessions"))
+
+
+def audience_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per title and minute: how many of its viewers saw that minute."""
+    return watching.audience_retention(read_raw(spark, raw_dir, "movies"), read_raw(spark, raw_dir, "watch_sessions"))
+
+
+def related_titles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For each title, the ten titles most often finished by the same people."""
+    finished = watching.finished_titles(read_raw(spark, raw_dir, "movies"), read_raw(spark, raw_dir, "playback_events"))
+    return watching.related_titles(finished.checkpoint())
+
+
 # --- quality ----------------------------------------------------------------
 
 
