@@ -3,8 +3,9 @@
     python -m cinelake.cli refresh RAW_DIR LAKE_DIR
     python -m cinelake.cli validate-marts LAKE_DIR
     python -m cinelake.cli gate LAKE_DIR
+    python -m cinelake.cli check LAKE_DIR
 
-The gates check the tables that the last refresh stored.
+The gates check the tables that the last refresh stored; ``check`` runs both.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def main(argv=None) -> int:
     refresh = sub.add_parser("refresh", help="ingest, build, assert, gate and export")
     refresh.add_argument("raw_dir")
     refresh.add_argument("lake_dir")
-    for name in ("validate-marts", "gate"):
+    for name in ("validate-marts", "gate", "check"):
         p = sub.add_parser(name)
         p.add_argument("lake_dir")
     args = parser.parse_args(argv)
@@ -52,6 +53,8 @@ def main(argv=None) -> int:
         return 0 if outcome.ok and ok else 1
     marts.create_namespaces(spark, args.lake_dir)
     models = marts.stored_models(spark)
+    if args.command == "check":
+        return 0 if _report(marts.check_stored(models), "checks") else 1
     if args.command == "validate-marts":
         return 0 if _report(quality.validate_tables(models), "assertions") else 1
     return 0 if _report(quality.gate_engagement(models["movie_engagement"]), "expectations") else 1

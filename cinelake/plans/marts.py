@@ -18,6 +18,7 @@ from cinelake.operators import gold, quality, reports, silver
 from cinelake.session import run_dir
 from cinelake.sources import catalog
 from cinelake.sources.raw import RAW_TABLES, read_export, read_raw
+from cinelake.sources.rewrite import finish_rewrites
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LAYERS = (BRONZE, SILVER, GOLD)
@@ -26,9 +27,13 @@ GOLD_MODELS = ("movie_engagement", "daily_active_users", "top_titles")
 
 
 def create_namespaces(spark: SparkSession, root: str) -> None:
-    """Make bronze, silver and gold name the tables stored under ``root``, creating what is missing."""
+    """Make bronze, silver and gold name the tables stored under ``root``, creating what is missing.
+
+    Changes to stored tables that were stopped part-way are completed first.
+    """
     for ns in LAYERS:
         catalog.open_namespace(spark, ns, root)
+        finish_rewrites(spark, ns)
 
 
 def ingest_bronze(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
@@ -39,12 +44,15 @@ def ingest_bronze(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
     """
     create_namespaces(spark, root)
     for name in RAW_TABLES:
-        df = read_export(spark, raw_dir, name)
-        day = "event_ts" if name == "playback_events" else None
-        catalog.replace_table(df, f"{BRONZE}.{name}", day, keep_files=True)
+        store_bronze(read_export(spark, raw_dir, name), name)
     return catalog.table_counts(spark, {name: f"{BRONZE}.{name}" for name in RAW_TABLES})
 
 
+def store_bronze(df: DataFrame, name: str) -> None:
+    """Replace one bronze table of the open lake; events are laid out by the day of ``event_ts``."""
+    catalog.replace_table(df, f"{BRONZE}.{name}", "event_ts" if name == "playback_events" else None, keep_files=True)
+
+
 def _bronze(spark: SparkSession, name: str) -> DataFrame:
     return catalog.read_table(spark, f"{BRONZE}.{name}")
 
@@ -107,6 +115,15 @@ def store_models(spark: SparkSession, raw_dir: str, root: str) -> dict[str, Data
     return stored_models(spark)
 
 
+def check_stored(models: dict[str, DataFrame]) -> DataFrame:
+    """All checks on the models as they are stored: the assertions (suite 'models') and the gate (suite 'gate')."""
+    gate = quality.gate_engagement(models["movie_engagement"]).select(
+        F.lit("gate").alias("suite"), F.lit("movie_engagement").alias("table_name"), F.col("expectation").alias("check_name"),
+        "column_name", "failures", "success",
+    )
+    return quality.validate_tables(models).select(F.lit("models").alias("suite"), "*").unionByName(gate)
+
+
 def _numbered(df: DataFrame, order, dataset: str, label, value, value2=None) -> DataFrame:
     """Rows of one dashboard dataset numbered from 1 in the given order (bounded inputs only)."""
     return df.select(

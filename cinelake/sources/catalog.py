@@ -40,28 +40,46 @@ def ensure_namespace(spark: SparkSession, namespace: str, root: str) -> None:
 def open_namespace(spark: SparkSession, namespace: str, root: str) -> None:
     """Make a namespace name the tables stored under ``root``, also those of earlier sessions.
 
-    A namespace that named another folder is pointed at this one; the tables there keep their
-    files. Tables whose last write was stopped are left out until they are written again. A
-    metastore that cannot move a namespace raises an error.
+    Within a session's own catalog, a namespace that named another lake's folder is pointed at this
+    one; that lake's tables keep their files, and tables stored elsewhere keep their names too. A
+    metastore that others share is never pointed elsewhere: there, a second lake raises an error.
+    Tables whose last write was stopped are left out until they are written again.
     """
-    known = spark.catalog.databaseExists(namespace)
-    before = spark.catalog.getDatabase(namespace).locationUri if known else None
     location = f"{root.rstrip('/')}/{namespace}.db"
-    if known:
-        spark.sql(f"ALTER NAMESPACE `{namespace}` SET LOCATION '{location}'")
-        if spark.catalog.getDatabase(namespace).locationUri == before:
+    if spark.catalog.databaseExists(namespace):
+        before = spark.catalog.getDatabase(namespace).locationUri
+        if _same_path(spark, before, location):
             return
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            raise RuntimeError(f"{namespace} names the tables in {before}; use another metastore for {location}")
         for table in spark.catalog.listTables(namespace):
-            if table.tableType == "EXTERNAL":
-                spark.sql(f"DROP TABLE `{namespace}`.`{table.name}`")
+            name = f"`{namespace}`.`{table.name}`"
+            if table.tableType == "EXTERNAL" and _same_path(spark, table_folder(spark, name), f"{before}/{table.name}"):
+                spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"ALTER NAMESPACE `{namespace}` SET LOCATION '{location}'")
     ensure_namespace(spark, namespace, root)
     for folder in finished_folders(spark, f"{location}/*"):
         name = f"`{namespace}`.`{folder.rsplit('/', 1)[1]}`"
+        if spark.catalog.tableExists(name):
+            raise RuntimeError(f"{name} names a table in {table_folder(spark, name)}, not the one in {folder}")
         spark.catalog.createTable(name, folder, "parquet")
         if partition_columns(spark, name):
             spark.catalog.recoverPartitions(name)
 
 
+def _same_path(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are the same folder; either may leave out the file system it is on."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(one).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(path(one)).equals(files.makeQualified(path(other)))
+
+
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The folder that holds a stored table's files."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+    return described.first()["data_type"].rstrip("/")
+
+
 def with_day_layout(df: DataFrame, day_of_column: str | None) -> tuple[DataFrame, list[str]]:
     """Add the hidden day column for a day layout; return the frame and its partition columns."""
     if not day_of_column:

@@ -72,18 +72,32 @@ def read_export(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return read_csv(spark, f"{raw_dir.rstrip('/')}/{name}.csv", CSV_SCHEMAS[name])
 
 
+# A field that is empty and not quoted reads as this, then as NULL; no text consists of this one character.
+_NOTHING = "\x00"
+
+
+def _free_text(schema: T.StructType | str | None) -> bool:
+    """Whether a table may hold line breaks inside quotes: not if all its text is ids."""
+    fields = T.StructType.fromDDL(schema).fields if isinstance(schema, str) else schema.fields if schema else None
+    return fields is None or any(isinstance(f.dataType, T.StringType) and not f.name.endswith("Id") for f in fields)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read a CSV export with a header row.
+    """Read a UTF-8 CSV export with a header row.
 
-    Types are inferred unless a schema is given.  Quoted fields keep commas and doubled
-    quotes (``escape='"'``), leading and trailing spaces are kept, and an empty unquoted
-    field reads as NULL.
+    Types are inferred unless a schema is given. Quoted fields keep commas, line breaks and doubled
+    quotes; spaces around text are kept. A field with nothing in it reads as NULL, two double quotes
+    as empty text. One task reads a whole file if its fields may hold line breaks; exports without
+    free text are split.
     """
     reader = (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", _free_text(schema))
+        .option("lineSep", "\n")
+        .option("nullValue", _NOTHING)
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
