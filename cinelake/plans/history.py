@@ -162,7 +162,9 @@ def load_version(df: DataFrame, root: str, mode: str = "append") -> int:
     """Add the rows of ``df`` as a new snapshot, replacing (``mode='replace'``) or appending.
 
     Earlier snapshots stay readable.  Each row gets a row id unique within its snapshot,
-    so repeated rows stay distinct rows.  Returns the new snapshot id.
+    so repeated rows stay distinct rows.  Appended rows may lack columns of the table (they
+    read NULL); columns that the table lacks or types differently are an error, see
+    ``add_column``.  Returns the new snapshot id.
     """
     spark = df.sparkSession
     log = read_log(spark, root)
@@ -171,10 +173,15 @@ def load_version(df: DataFrame, root: str, mode: str = "append") -> int:
         schema, visible = df.schema, []
     elif mode == "append":
         schema, visible = parent.schema, list(parent.visible)
+        known = {f.name.lower(): f.dataType for f in schema}
+        strange = [f.name for f in df.schema if known.get(f.name.lower()) != f.dataType]
+        if strange:
+            raise ValueError(f"columns {strange} do not match those of the table")
     else:
         raise ValueError(f"unknown mode {mode}")
     sid = _new_snapshot_id()
-    cols = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    given = {name.lower() for name in df.columns}
+    cols = [(F.col(f.name) if f.name.lower() in given else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema]
     (
         df.select(*cols)
         .withColumn("_row_id", F.monotonically_increasing_id())
@@ -376,7 +383,8 @@ def expire_snapshots(
 ) -> str:
     """Forget snapshots committed before ``older_than`` and write the kept history to ``dest``.
 
-    A row is kept when it is live in some retained snapshot; delete markers are kept
+    A row is kept when it is live in some retained snapshot, which the delete markers alone
+    tell, so the cost beyond copying follows the deletes; delete markers are kept
     when a retained snapshot applies them to a kept row.  Rows only expired snapshots
     needed are not copied, which reclaims their storage once the caller drops ``root``.
     Expired snapshots cannot be read from ``dest``.  Returns ``dest``.
@@ -388,40 +396,36 @@ def expire_snapshots(
     kept_visible = {sid: [int(v) for v in first[sid].visible] for sid in keep}
     current = _current(log)
     kept_visible[current.snapshot_id] = [int(v) for v in current.visible]
-    schema = current.schema
 
     views = spark.createDataFrame(
         [(sid, vis) for sid, vis in kept_visible.items()], "_view bigint, visible array<bigint>"
     )
-    data = spark.read.schema(_data_schema(schema)).parquet(_path(root, "data"))
-    additions = views.select("_view", F.explode("visible").alias("_added_in"))
-    # Retained snapshots in which each stored row is visible before deletes.
-    seen = data.select("_added_in", "_row_id").join(additions, "_added_in")
     deletes = _deletes(spark, root)
+    dead = applied = None
     if deletes is not None:
         applied = views.select("_view", "visible", F.explode("visible").alias("_deleted_in")).join(
             deletes, "_deleted_in"
         ).where(F.array_contains("visible", F.col("_added_in")))
-        live_pairs = seen.join(applied.select("_view", "_added_in", "_row_id"), ["_view", "_added_in", "_row_id"], "left_anti")
-    else:
-        applied = None
-        live_pairs = seen
-    live = live_pairs.select("_added_in", "_row_id").distinct()
+        # A row is dead once markers hide it in every retained snapshot that shows its addition.
+        showing = views.select(F.explode("visible").alias("_added_in")).groupBy("_added_in").agg(F.count("*").alias("views"))
+        hidden = applied.groupBy("_added_in", "_row_id").agg(F.count_distinct("_view").alias("hidden_in"))
+        dead = hidden.join(showing, "_added_in").where("hidden_in = views").select("_added_in", "_row_id").checkpoint()
     all_added = sorted({v for vis in kept_visible.values() for v in vis})
-    live = live.checkpoint()
     # Rows are copied with all columns their snapshots had: one pass for each set of columns.
     same_columns: dict[str, list[int]] = {}
     for added_in in all_added:
         same_columns.setdefault(_stored_schema(log, added_in).json(), []).append(added_in)
     for i, (columns, added) in enumerate(same_columns.items()):
         stored = spark.read.schema(_data_schema(T.StructType.fromJson(json.loads(columns)))).parquet(_path(root, "data"))
-        kept_rows = stored.where(F.col("_added_in").isin(added)).join(live, ["_added_in", "_row_id"], "left_semi")
+        kept_rows = stored.where(F.col("_added_in").isin(added))
+        if dead is not None:
+            kept_rows = kept_rows.join(dead, ["_added_in", "_row_id"], "left_anti")
         kept_rows.write.mode("append" if i else "errorifexists").partitionBy("_added_in").parquet(_path(dest, "data"))
     if applied is not None:
         kept_deletes = (
             applied.select("_deleted_in", "_added_in", "_row_id")
             .distinct()
-            .join(live, ["_added_in", "_row_id"], "left_semi")
+            .join(dead, ["_added_in", "_row_id"], "left_anti")
         )
         kept_deletes.write.mode("errorifexists").partitionBy("_deleted_in").parquet(_path(dest, "deletes"))
     kept_log = [c for c in log if c.snapshot_id in kept_visible]

@@ -7,11 +7,11 @@ shows, and a rerun replaces the batch instead of appending it twice.
 
 Incremental marts keep small per-batch state instead of rescanning history:
 
-* ``pairs/batch=<b>/_part=<p>``  (key, user) pairs first seen in batch ``b`` (the batch's
-                                 pairs minus those recorded by earlier batches);
-* ``stats/batch=<b>/_part=<p>``  per key: events, completions and the number of new pairs
-                                 contributed by batch ``b``, so events and distinct viewers
-                                 per key are sums over small per-batch tables.
+* ``pairs/batch=<b>/_part=<p>``  the distinct (key, user) pairs of batch ``b``;
+* ``stats/batch=<b>/_part=<p>``  per key: events and completions of batch ``b``.
+
+Events are sums over the batches and viewers distinct users over their pairs, so a corrected
+batch only replaces its own folders, and the marts restate what its old or new version touches.
 
 ``_part`` is derived from the key (the day itself for daily keys, a hash bucket for
 title ids), so a batch reads earlier state only in the partitions of the keys it
@@ -20,8 +20,7 @@ of every day ever ingested.
 
 Batch labels are text that sorts in processing order (ISO dates, zero-padded ids).
 
-A batch only reads state of earlier batches and writes its own folders, so processing a
-batch again gives the same state.  A mart row is recomputed from the state for the keys a
+A batch writes its own folders only, so processing it again gives the same state.  A mart row is recomputed from the state for the keys a
 batch touches and merged into the stored mart by dynamic partition overwrite.
 """
 
@@ -34,12 +33,9 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.columns import day_of
 from cinelake.operators import gold, silver
-from cinelake.session import run_dir
+from cinelake.session import path_exists, run_dir
 from cinelake.sources.raw import EVENT_SCHEMA, read_event_batches, read_raw, write_event_batches
-
-
-def _missing(exc: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
+from cinelake.sources.rewrite import NO_DAY
 
 
 # --- bronze batches ---------------------------------------------------------
@@ -95,59 +91,25 @@ def _bucket(col: Column) -> Column:
 def record_batch(
     spark: SparkSession, state_root: str, batch: DataFrame, label, key: Column, part=_bucket
 ) -> list:
-    """Store a batch's contribution to per-key event, completion and distinct-viewer counts.
+    """Store a batch's events, completions and (key, user) pairs, in place of an earlier version of it.
 
-    ``part`` maps the key column to its state partition.  Earlier pairs are read only in
-    the partitions this batch touches (partition pruning on ``_part``) and are then cut to
-    the touched keys with a semi join: a daily batch reads the pairs of the days it holds,
-    not of every day ingested.  Returns the touched partition values.
+    ``part`` maps the key column to its state partition. Returns the partitions that the batch or
+    its earlier version touches.
     """
     day = batch_label(label)
     keyed = batch.withColumn("_key", key).withColumn("_part", part(F.col("_key")))
-    touched_parts = [r[0] for r in keyed.select("_part").distinct().collect()]
-    key_type, part_type = _type(keyed, "_key"), _type(keyed, "_part")
+    part_type = _type(keyed, "_part")
+    touched = keyed.select("_part")
+    if path_exists(spark, f"{state_root}/stats/batch={day}"):
+        touched = touched.union(spark.read.schema(f"_part {part_type}").parquet(f"{state_root}/stats/batch={day}"))
+    touched_parts = [r[0] for r in touched.distinct().collect()]
     pairs = keyed.where(F.col("user_id").isNotNull()).select("_part", "_key", "user_id").distinct()
-    try:
-        earlier = (
-            spark.read.schema(f"_key {key_type}, user_id bigint, batch string, _part {part_type}")
-            .parquet(f"{state_root}/pairs")
-            .where((F.col("batch") < F.lit(day)) & _in_parts(touched_parts))
-            .select("_part", "_key", "user_id")
-        )
-        earlier.schema
-        touched = keyed.select("_part", "_key").distinct()
-        earlier = earlier.alias("e").join(touched.alias("t"), _same_key("e", "t"), "left_semi")
-        pairs = pairs.alias("p").join(
-            earlier.alias("e"), _same_key("p", "e") & (F.col("p.user_id") == F.col("e.user_id")), "left_anti"
-        )
-    except Exception as exc:  # the first batch finds no earlier pairs
-        if not _missing(exc):
-            raise
     pairs.write.mode("overwrite").partitionBy("_part").parquet(f"{state_root}/pairs/batch={day}")
-    new_viewers = (
-        spark.read.schema(f"_key {key_type}, user_id bigint, _part {part_type}")
-        .parquet(f"{state_root}/pairs/batch={day}")
-        .groupBy("_part", "_key")
-        .agg(F.count(F.lit(1)).alias("viewers"))
-    )
     counts = keyed.groupBy("_part", "_key").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_type") == F.lit("complete")).alias("completes"),
     )
-    (
-        counts.alias("c")
-        .join(new_viewers.alias("v"), _same_key("c", "v"), "left")
-        .select(
-            F.col("c._part").alias("_part"),
-            F.col("c._key").alias("_key"),
-            "events",
-            "completes",
-            F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers"),
-        )
-        .write.mode("overwrite")
-        .partitionBy("_part")
-        .parquet(f"{state_root}/stats/batch={day}")
-    )
+    counts.write.mode("overwrite").partitionBy("_part").parquet(f"{state_root}/stats/batch={day}")
     return touched_parts
 
 
@@ -158,13 +120,6 @@ def _in_parts(parts: list) -> Column:
     return cond | F.col("_part").isNull() if len(known) < len(parts) else cond
 
 
-def _same_key(left: str, right: str) -> Column:
-    """Null-safe match of (partition, key) between two aliased sides, so a NULL key is one key."""
-    return F.col(f"{left}._part").eqNullSafe(F.col(f"{right}._part")) & F.col(f"{left}._key").eqNullSafe(
-        F.col(f"{right}._key")
-    )
-
-
 def _type(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 
@@ -176,16 +131,16 @@ def key_stats(
 
     With ``parts``, only those state partitions are read.
     """
-    stats = spark.read.schema(
-        f"_key {key_type}, events bigint, completes bigint, viewers bigint, batch string, _part {part_type}"
-    ).parquet(f"{state_root}/stats")
-    if parts is not None:
-        stats = stats.where(_in_parts(parts))
-    return stats.groupBy("_part", "_key").agg(
-        F.sum("events").alias("events"),
-        F.sum("completes").alias("completes"),
-        F.sum("viewers").alias("viewers"),
-    ).drop("_part")
+    chosen = F.lit(True) if parts is None else _in_parts(parts)
+    stats = spark.read.schema(f"_key {key_type}, events bigint, completes bigint, batch string, _part {part_type}").parquet(f"{state_root}/stats")
+    pairs = spark.read.schema(f"_key {key_type}, user_id bigint, batch string, _part {part_type}").parquet(f"{state_root}/pairs")
+    none = F.lit(None).cast("bigint")
+    every = stats.where(chosen).select("_key", "events", "completes", none.alias("user_id")).union(
+        pairs.where(chosen).select("_key", none, none, "user_id")
+    )
+    return every.groupBy("_key").agg(
+        F.sum("events").alias("events"), F.sum("completes").alias("completes"), F.count_distinct("user_id").alias("viewers")
+    ).where("events > 0")
 
 
 # --- daily active users, merged per day ---------------------------------------
@@ -202,9 +157,13 @@ def upsert_daily_active_users(spark: SparkSession, state_root: str, dau_root: st
         F.col("viewers").alias("active_users"),
         F.col("events").alias("total_events"),
     )
+    rows = rows.checkpoint()
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("activity_date").parquet(
         dau_root
     )
+    left = {r[0] for r in rows.select("activity_date").collect()}
+    for day in set(days) - left:  # a corrected batch took the day's last event away
+        rows.drop("activity_date").limit(0).write.mode("overwrite").parquet(f"{dau_root}/activity_date={day or NO_DAY}")
 
 
 def read_daily_active_users(spark: SparkSession, dau_root: str) -> DataFrame:

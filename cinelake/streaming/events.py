@@ -74,23 +74,39 @@ def _read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataF
 # --- ingestion ---------------------------------------------------------------
 
 
+def check_columns(spark: SparkSession, landing: str, files: list[str]) -> None:
+    """Raise an error if one of the files lacks a declared column or types it differently.
+
+    Reading with a declared schema would fill such a column with NULL. Only footers are read.
+    """
+    declared = {(f.name, f.dataType) for f in EVENT_SCHEMA}
+    for file in files:
+        held = spark.read.option("basePath", landing).parquet(file).schema
+        wrong = sorted(name for name, _ in declared - {(f.name, f.dataType) for f in held})
+        if wrong:
+            raise ValueError(f"{file} does not hold the declared columns {wrong}")
+
+
 def ingest_stream(spark: SparkSession, landing: str, bronze_root: str, checkpoint: str, max_files=None) -> None:
-    """Append every arriving event to the bronze folder laid out by day of event time."""
-    events = event_stream(spark, landing, max_files).withColumn(EVENT_DAY, day_of("event_ts"))
-    writer = (
-        events.writeStream.format("parquet")
-        .partitionBy(EVENT_DAY)
-        .option("path", bronze_root)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    run_until_caught_up(writer)
+    """Add every arriving event to the bronze folder, laid out by day of event time.
+
+    Each micro-batch has a folder of its own, which a replay replaces. A file without all declared
+    columns stops the run before its micro-batch is written.
+    """
+    events = event_stream(spark, landing, max_files).select("*", F.col("_metadata.file_path").alias("_file"))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        check_columns(spark, landing, [r[0] for r in batch.select("_file").distinct().collect()])
+        laid_out = batch.drop("_file").withColumn(EVENT_DAY, day_of("event_ts"))
+        laid_out.write.mode("overwrite").partitionBy(EVENT_DAY).parquet(f"{bronze_root}/{BATCH}={_label(batch_id)}")
+
+    _for_each_batch(events, checkpoint, fold)
 
 
 def read_streamed_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
-    """Rows committed by the ingestion stream, hidden day column dropped."""
+    """Rows that the ingestion stream has written, hidden columns dropped."""
     schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField(EVENT_DAY, T.DateType())])
-    return spark.read.schema(schema).parquet(bronze_root).select(*EVENT_SCHEMA.fieldNames())
+    return _read_batches(spark, bronze_root, schema).select(*EVENT_SCHEMA.fieldNames())
 
 
 # --- daily active users and title counts -------------------------------------

@@ -118,3 +118,26 @@ def test_snapshots_keep_their_own_columns_through_replacement_expiry_and_rollbac
         assert rows(history.read_current(spark, place)) == [(3, 0.5, None)]
     history.rollback_to_snapshot(spark, again, s1)
     assert rows(history.read_current(spark, again)) == [(1, "x"), (2, "y")]
+
+
+def test_append_takes_only_columns_of_the_table(spark, tmp_path):
+    root = str(tmp_path / "v")
+    history.load_version(spark.createDataFrame([(1, "x")], "a int, b string"), root, "replace")
+    for wrong in ("a int, c string", "a int, b int"):
+        with pytest.raises(ValueError):
+            history.load_version(spark.createDataFrame([], wrong), root, "append")
+    history.load_version(spark.createDataFrame([(2,)], "A int"), root, "append")
+    assert rows(history.read_current(spark, root)) == [(1, "x"), (2, None)]
+
+
+def test_expiry_keeps_rows_that_only_some_kept_snapshots_delete(spark, tmp_path):
+    root = str(tmp_path / "v")
+    history.load_version(spark.createDataFrame([(i,) for i in range(6)], "a int"), root, "replace")
+    history.delete_where(spark, root, F.col("a") == 0)
+    before = history.delete_where(spark, root, F.col("a") == 1)
+    history.delete_where(spark, root, F.col("a") == 2)
+    history.delete_where(spark, root, F.col("a") < 4)
+    dest = history.expire_snapshots(spark, root, str(tmp_path / "e"), dt.datetime(2100, 1, 1), retain_last=3)
+    assert rows(history.read_as_of(spark, dest, before)) == [(2,), (3,), (4,), (5,)]
+    assert rows(history.read_current(spark, dest)) == [(4,), (5,)]
+    assert sorted(r.a for r in spark.read.parquet(f"{dest}/data").collect()) == [2, 3, 4, 5]

@@ -123,3 +123,22 @@ def test_events_without_a_batch_date_are_not_dropped_silently(edge_tables):
     events = edge_tables["playback_events"].withColumn("date", F.lit(None).cast("date"))
     with pytest.raises(ValueError):
         incremental.batch_dates(events)
+
+
+def test_corrected_batch_restates_days_of_both_versions(spark, tmp_path):
+    import datetime as dt
+
+    from cinelake.sources.raw import EVENT_SCHEMA
+
+    def event(name, user, day, batch):
+        return (name, user, 1, "play", dt.datetime(2024, 1, day, 9), "tv", 0, dt.date(2024, 1, batch))
+
+    first = [event("a", 1, 3, 3), event("b", 2, 3, 3), event("c", 3, 2, 3)]
+    second = [event("d", 1, 3, 4), event("e", 4, 4, 4)]
+    corrected = [event("b", 2, 3, 3), event("c", 3, 4, 3)]
+    base = str(tmp_path)
+    for batch in (first, second, corrected):
+        df = spark.createDataFrame(batch, EVENT_SCHEMA)
+        incremental.upsert_daily_active_users(spark, f"{base}/s", f"{base}/dau", df, batch[0][-1])
+    facts = silver.fact_playback_event(spark.createDataFrame(second + corrected, EVENT_SCHEMA))
+    assert rows(incremental.read_daily_active_users(spark, f"{base}/dau")) == rows(gold.daily_active_users(facts))

@@ -101,3 +101,14 @@ def test_file_with_wrong_schema_fails_the_stream(spark, tmp_path):
     wrong.coalesce(1).write.mode("append").parquet(landing)
     with pytest.raises(Exception):
         streams.ingest_stream(spark, landing, out, ck)
+
+
+def test_file_without_a_declared_column_stops_ingestion(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    events = _arrivals(spark)
+    events.coalesce(1).write.parquet(landing)
+    streams.ingest_stream(spark, landing, out, ck)
+    events.select("event_id", "date").coalesce(1).write.mode("append").parquet(landing)
+    with pytest.raises(Exception, match="declared columns"):
+        streams.ingest_stream(spark, landing, out, ck)
+    assert rows(streams.read_streamed_bronze(spark, out)) == rows(events)
