@@ -29,14 +29,16 @@ END = np.uint64(0xE0D0FE0D0F7E47) & WORD_MASK
 #: Stands for the next word where a text ends.
 NONE = np.uint64(0)
 #: Bytes of the next word's hash within its context, whose number takes the others.
-NEXT_BYTES = 5
+NEXT_BYTES = 4
 NEXT_MASK = np.uint64((1 << 8 * NEXT_BYTES) - 1)
+COUNT_BYTES = 4
 LEAST_COUNT = 2
 DISCOUNT = 0.75
 STEPS_A_DECADE = 2048
-FLUSH_TOKENS = 2_000_000
-NGRAM_TOKENS = 700_000
+FLUSH_TOKENS = 1_000_000
+NGRAM_TOKENS = 500_000
 FLUSH_ROWS = 60_000
+ROW_BYTES = 2
 SHARD_TOKENS = 1_000_000
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -65,18 +67,22 @@ def _counted(batches: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def packed(values: np.ndarray, width: int) -> bytes:
-    """The low ``width`` bytes of each value."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    """The low ``width`` bytes of each value: all lowest bytes, then all second ones, and so on.
+
+    In sorted or small values the upper bytes repeat, which shuffles and files then compress.
+    """
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def unpacked(data: bytes, width: int) -> np.ndarray:
     out = np.zeros((len(data) // width, 8), np.uint8)
-    out[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
     return out.view("<u8").ravel()
 
 
 def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(mix(before) + words)
+    """Hashes of ``WORD_BYTES`` bytes."""
+    return mix(mix(before) + words) >> np.uint64(64 - 8 * WORD_BYTES)
 
 
 def _in_context(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,9 +92,13 @@ def _in_context(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[END], tokens[:-1]]), after
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Runs of sorted pair keys that belong to one shard."""
-    shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    top = np.uint64(8 * WORD_BYTES - 32)
+    return ((keys >> top) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
+
+def _by_shard(shard: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """Runs of equal values of a sorted column of shard numbers."""
     edges = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
     for begin, end in zip(edges[:-1], edges[1:], strict=True):
         yield int(shard[begin]), slice(begin, end)
@@ -106,14 +116,12 @@ def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
 def _count_by_shard(tokens: np.ndarray, shards: int) -> pa.RecordBatch:
     """Distinct triples of some texts with counts, as one row for each shard."""
     before, after = _in_context(tokens)
-    keys = pair_keys(before, tokens)
-    order = np.lexsort([after, keys])
-    new = _starts(keys[order], after[order])
-    n, first = np.diff(new, append=len(order)).astype(np.uint32), order[new]
-    rows = [
-        (shard, packed(before[first[at]], WORD_BYTES), packed(tokens[first[at]], WORD_BYTES), packed(after[first[at]], WORD_BYTES), n[at].tobytes())
-        for shard, at in _by_shard(keys[first], shards)
-    ]
+    shard = _shard_of(pair_keys(before, tokens), shards)
+    order = np.lexsort([after, tokens, before, shard])
+    new = _starts(before[order], tokens[order], after[order])
+    n, first = np.diff(new, append=len(order)), order[new]
+    columns = [(before[first], WORD_BYTES), (tokens[first], WORD_BYTES), (after[first], WORD_BYTES), (n, COUNT_BYTES)]
+    rows = [(own, *(packed(c[at], width) for c, width in columns)) for own, at in _by_shard(shard[first], shards)]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["shard", "u", "v", "w", "n"])
 
 
@@ -123,8 +131,9 @@ def _keep_repeated(table: pa.Table) -> pa.Table:
     ``own`` is the discounted count, for triples as a share of what their context leaves to shorter
     ones; ``rest`` is that share of all uses of the pair.
     """
-    u, v, w = (unpacked(b"".join(table[c].to_pylist()), WORD_BYTES) for c in "uvw")
-    n = np.frombuffer(b"".join(table["n"].to_pylist()), np.uint32).astype(np.int64)
+    together = lambda column, width: np.concatenate([unpacked(part.as_py(), width) for part in table[column]])
+    u, v, w = (together(c, WORD_BYTES) for c in "uvw")
+    n = together("n", COUNT_BYTES).astype(np.int64)
     keys = pair_keys(u, v)
     order = np.lexsort([w, keys])
     new = _starts(keys[order], w[order])
@@ -158,7 +167,9 @@ class Trie:
     """
 
     def __init__(self, u: np.ndarray, v: np.ndarray, w: np.ndarray, value: np.ndarray):
-        keys = pair_keys(u, v) & WORD_MASK
+        keys = pair_keys(u, v)
+        self.least = keys.min(initial=WORD_MASK)
+        keys -= self.least
         pair = np.flatnonzero(w == NONE)
         pair = pair[np.argsort(keys[pair])]
         triple = np.flatnonzero(w != NONE)
@@ -168,28 +179,26 @@ class Trie:
         self.pairs, self.pair_value = EliasFano(keys[pair]), steps(value[pair])
         self.triples, self.triple_value = EliasFano(successors[order]), steps(value[triple[order]])
 
-    def read(self) -> None:
-        """Decode both levels, for many look-ups."""
-        self.levels = [level.get(np.arange(level.count)).view(np.uint64) for level in (self.pairs, self.triples)]
-
     @staticmethod
-    def _find(level: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys are stored, and where."""
-        if not len(level):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        at = np.minimum(np.searchsorted(level, keys), len(level) - 1)
-        hit = np.flatnonzero(level[at] == keys)
+    def _find(level: EliasFano, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are stored, and where, by the successor of each."""
+        keys = keys.view(np.int64)
+        at = level.successor(keys)
+        inside = np.flatnonzero(at < level.count)
+        hit = inside[level.get(at[inside]) == keys[inside]]
         return hit, at[hit]
 
     def values(self, keys: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Value of each pair and of the triple it forms with the next word, in steps."""
-        out = np.zeros(len(keys), np.int64)
-        hit, number = self._find(self.levels[0], keys)
-        out[hit] = self.pair_value[number]
-        longer = after[hit] != NONE
-        hit, number = hit[longer], number[longer].astype(np.uint64)
-        third, at = self._find(self.levels[1], number << np.uint64(8 * NEXT_BYTES) | after[hit])
-        out[hit[third]] += self.triple_value[at]
+        """Value of each pair and of the triple it forms with the next word, in steps; pairs are sorted."""
+        new = _starts(keys)
+        place = np.full(len(new), -1)
+        hit, found = self._find(self.pairs, keys[new] - self.least)
+        place[hit] = found
+        number = np.repeat(place, np.diff(new, append=len(keys)))
+        out = np.where(number < 0, 0, np.append(self.pair_value, 0)[number]).astype(np.int64)
+        longer = np.flatnonzero((number >= 0) & (after != NONE))
+        third, at = self._find(self.triples, number[longer].astype(np.uint64) << np.uint64(8 * NEXT_BYTES) | after[longer])
+        out[longer[third]] += self.triple_value[at]
         return out
 
 
@@ -312,7 +321,8 @@ def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
         keys = pair_keys(before, tokens)
         order = np.argsort(keys)
         keys, after, rows = keys[order], after[order], rows[order]
-        asked = [(shard, first, packed(keys[at], WORD_BYTES), packed(after[at], NEXT_BYTES), rows[at].tobytes()) for shard, at in _by_shard(keys, shards)]
+        columns = [(keys, WORD_BYTES), (after, NEXT_BYTES), (rows, ROW_BYTES)]
+        asked = [(own, first, *(packed(c[at], width) for c, width in columns)) for own, at in _by_shard(_shard_of(keys, shards), shards)]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*asked, strict=True)], ["shard", "first", "pairs", "after", "rows"])
 
     held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -338,9 +348,8 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, coded, first, pairs, after, texts = (column[row].as_py() for column in batch.columns)
             if coded is not None:
                 trie, shard = pickle.loads(coded), own
-                trie.read()
             elif own == shard:
-                texts = np.frombuffer(texts, np.uint16)
+                texts = unpacked(texts, ROW_BYTES).astype(np.int64)
                 values = trie.values(unpacked(pairs, WORD_BYTES), unpacked(after, NEXT_BYTES))
                 total = np.bincount(texts, values).astype(np.int32)
                 changed = np.flatnonzero(total)
@@ -368,16 +377,21 @@ def _gains(texts: DataFrame, model: LanguageModel) -> DataFrame:
     return sums.groupBy("first").applyInArrow(_add_up, "_row bigint, gain double")
 
 
+SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to each row.
 
-    A null or empty text consists of its end token. Rows may repeat; each is scored on its own.
+    A null or empty text consists of its end token. Rows may repeat; each is scored on its own. Columns
+    of these names that ``docs`` has already are replaced. ``docs`` is read several times and must list
+    its rows in the same order each time, as a stored table does.
     Common words are looked up in memory; the others are joined with the table of counts, and pairs
     and triples are looked up in the shards that hold them.
     """
     spark: SparkSession = docs.sparkSession
     shared = spark.sparkContext.broadcast(model.vocabulary)
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = docs.drop(*(c for c in SCORES if c != text)).withColumn("_row", F.monotonically_increasing_id())
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
