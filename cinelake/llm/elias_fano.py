@@ -45,6 +45,7 @@ class EliasFano:
         self._index()
 
     def _index(self) -> None:
+        self.zeros = ~self.high
         ones = np.bitwise_count(self.high).astype(np.int64)
         self.ones_before = np.concatenate([[0], np.cumsum(ones)])
         self.zeros_before = 64 * np.arange(len(self.ones_before)) - self.ones_before
@@ -72,31 +73,43 @@ class EliasFano:
             place += width * past
         return 64 * at + place
 
+    def _low(self, index: np.ndarray) -> np.ndarray:
+        """Low bits of the values at the given indexes."""
+        bit = index * self.low_bits
+        window = np.lib.stride_tricks.sliding_window_view(self.low, 8)[bit >> 3]
+        low = np.ascontiguousarray(window).view(np.uint64)[:, 0] >> (bit & 7).astype(np.uint64)
+        return (low & np.uint64((1 << self.low_bits) - 1)).astype(np.int64)
+
     def get(self, index: np.ndarray) -> np.ndarray:
         """Values at the given indexes."""
         index = np.asarray(index, np.int64)
         high = self._select(self.high, self.ones_before, index) - index
-        bit = index * self.low_bits
-        window = np.lib.stride_tricks.sliding_window_view(self.low, 8)[bit >> 3]
-        low = np.ascontiguousarray(window).view(np.uint64)[:, 0] >> (bit & 7).astype(np.uint64)
-        low &= np.uint64((1 << self.low_bits) - 1)
-        return (high << self.low_bits) | low.astype(np.int64)
+        return (high << self.low_bits) | self._low(index)
 
-    def successor(self, target: np.ndarray) -> np.ndarray:
-        """Index of the first value that is at least the target; the count if there is none."""
+    def find(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index of the first value that is at least each target (the count if none is), and whether it equals it."""
         target = np.asarray(target, np.int64)
-        high = target >> self.low_bits
-        at = np.full(len(target), self.count)
-        inside = np.flatnonzero(high < self.zeros_before[-1])
-        # values with a smaller high part stand before the zero bit that ends that part
-        begun = np.zeros(len(inside), np.int64)
-        later = high[inside] > 0
-        begun[later] = self._select(~self.high, self.zeros_before, high[inside][later] - 1) - high[inside][later] + 1
-        at[inside] = begun
-        open_ = inside[at[inside] < self.count]
+        high, low = target >> self.low_bits, target & ((1 << self.low_bits) - 1)
+        at, equal = np.where(target < 0, 0, self.count), np.zeros(len(target), bool)
+        inside = np.flatnonzero((high >= 0) & (high < self.zeros_before[-1]))
+        high, low = high[inside], low[inside]
+        # values with one high part stand between the zero bit that ends the part before and their own
+        end = self._select(self.zeros, self.zeros_before, high) - high
+        begin = np.zeros(len(inside), np.int64)
+        later = high > 0
+        begin[later] = self._select(self.zeros, self.zeros_before, high[later] - 1) - high[later] + 1
+        stop, open_ = end.copy(), np.flatnonzero(begin < end)
         while len(open_):
-            smaller = self.get(at[open_]) < target[open_]
-            open_ = open_[smaller]
-            at[open_] += 1
-            open_ = open_[at[open_] < self.count]
-        return at
+            middle = (begin[open_] + stop[open_]) >> 1
+            smaller = self._low(middle) < low[open_]
+            begin[open_[smaller]] = middle[smaller] + 1
+            stop[open_[~smaller]] = middle[~smaller]
+            open_ = open_[begin[open_] < stop[open_]]
+        at[inside] = begin
+        held = np.flatnonzero(begin < end)
+        equal[inside[held]] = self._low(begin[held]) == low[held]
+        return at, equal
+
+    def successor(self, target: np.ndarray) -> np.ndarray:
+        """Index of the first value that is at least the target; the count if there is none."""
+        return self.find(target)[0]

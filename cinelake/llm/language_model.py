@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ LEAST_COUNT = 2
 DISCOUNT = 0.75
 STEPS_A_DECADE = 2048
 FLUSH_TOKENS = 1_000_000
-NGRAM_TOKENS = 500_000
+NGRAM_TOKENS = 700_000
 FLUSH_ROWS = 60_000
 ROW_BYTES = 2
 SHARD_TOKENS = 1_000_000
@@ -67,16 +68,26 @@ def _counted(batches: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def packed(values: np.ndarray, width: int) -> bytes:
-    """The low ``width`` bytes of each value: all lowest bytes, then all second ones, and so on.
-
-    In sorted or small values the upper bytes repeat, which shuffles and files then compress.
-    """
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    """The low ``width`` bytes of each value."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
 def unpacked(data: bytes, width: int) -> np.ndarray:
     out = np.zeros((len(data) // width, 8), np.uint8)
-    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return out.view("<u8").ravel()
+
+
+def pressed(values: np.ndarray, width: int) -> bytes:
+    """Sorted or small values, compressed: all lowest bytes, then all second ones, and so on."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return zstandard.compress(planes, 1)
+
+
+def unpressed(data: bytes, width: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :width] = planes.T
     return out.view("<u8").ravel()
 
 
@@ -116,12 +127,15 @@ def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
 def _count_by_shard(tokens: np.ndarray, shards: int) -> pa.RecordBatch:
     """Distinct triples of some texts with counts, as one row for each shard."""
     before, after = _in_context(tokens)
-    shard = _shard_of(pair_keys(before, tokens), shards)
-    order = np.lexsort([after, tokens, before, shard])
-    new = _starts(before[order], tokens[order], after[order])
+    keys = pair_keys(before, tokens)
+    order = np.lexsort([after, keys])
+    new = _starts(keys[order], after[order])
     n, first = np.diff(new, append=len(order)), order[new]
-    columns = [(before[first], WORD_BYTES), (tokens[first], WORD_BYTES), (after[first], WORD_BYTES), (n, COUNT_BYTES)]
-    rows = [(own, *(packed(c[at], width) for c, width in columns)) for own, at in _by_shard(shard[first], shards)]
+    words = [column[first] for column in (before, tokens, after)]
+    rows = [
+        (own, *(packed(w[at], WORD_BYTES) for w in words), pressed(n[at], COUNT_BYTES))
+        for own, at in _by_shard(_shard_of(keys[first], shards), shards)
+    ]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["shard", "u", "v", "w", "n"])
 
 
@@ -131,9 +145,8 @@ def _keep_repeated(table: pa.Table) -> pa.Table:
     ``own`` is the discounted count, for triples as a share of what their context leaves to shorter
     ones; ``rest`` is that share of all uses of the pair.
     """
-    together = lambda column, width: np.concatenate([unpacked(part.as_py(), width) for part in table[column]])
-    u, v, w = (together(c, WORD_BYTES) for c in "uvw")
-    n = together("n", COUNT_BYTES).astype(np.int64)
+    u, v, w = (unpacked(b"".join(table[c].to_pylist()), WORD_BYTES) for c in "uvw")
+    n = np.concatenate([unpressed(part, COUNT_BYTES) for part in table["n"].to_pylist()]).astype(np.int64)
     keys = pair_keys(u, v)
     order = np.lexsort([w, keys])
     new = _starts(keys[order], w[order])
@@ -179,26 +192,15 @@ class Trie:
         self.pairs, self.pair_value = EliasFano(keys[pair]), steps(value[pair])
         self.triples, self.triple_value = EliasFano(successors[order]), steps(value[triple[order]])
 
-    @staticmethod
-    def _find(level: EliasFano, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys are stored, and where, by the successor of each."""
-        keys = keys.view(np.int64)
-        at = level.successor(keys)
-        inside = np.flatnonzero(at < level.count)
-        hit = inside[level.get(at[inside]) == keys[inside]]
-        return hit, at[hit]
-
     def values(self, keys: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Value of each pair and of the triple it forms with the next word, in steps; pairs are sorted."""
         new = _starts(keys)
-        place = np.full(len(new), -1)
-        hit, found = self._find(self.pairs, keys[new] - self.least)
-        place[hit] = found
-        number = np.repeat(place, np.diff(new, append=len(keys)))
+        at, stored = self.pairs.find((keys[new] - self.least).view(np.int64))
+        number = np.repeat(np.where(stored, at, -1), np.diff(new, append=len(keys)))
         out = np.where(number < 0, 0, np.append(self.pair_value, 0)[number]).astype(np.int64)
         longer = np.flatnonzero((number >= 0) & (after != NONE))
-        third, at = self._find(self.triples, number[longer].astype(np.uint64) << np.uint64(8 * NEXT_BYTES) | after[longer])
-        out[longer[third]] += self.triple_value[at]
+        at, stored = self.triples.find(number[longer] << 8 * NEXT_BYTES | after[longer].view(np.int64))
+        out[longer[stored]] += self.triple_value[at[stored]]
         return out
 
 
@@ -321,8 +323,10 @@ def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
         keys = pair_keys(before, tokens)
         order = np.argsort(keys)
         keys, after, rows = keys[order], after[order], rows[order]
-        columns = [(keys, WORD_BYTES), (after, NEXT_BYTES), (rows, ROW_BYTES)]
-        asked = [(own, first, *(packed(c[at], width) for c, width in columns)) for own, at in _by_shard(_shard_of(keys, shards), shards)]
+        asked = [
+            (own, first, pressed(keys[at], WORD_BYTES), packed(after[at], NEXT_BYTES), pressed(rows[at], ROW_BYTES))
+            for own, at in _by_shard(_shard_of(keys, shards), shards)
+        ]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*asked, strict=True)], ["shard", "first", "pairs", "after", "rows"])
 
     held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -349,8 +353,8 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if coded is not None:
                 trie, shard = pickle.loads(coded), own
             elif own == shard:
-                texts = unpacked(texts, ROW_BYTES).astype(np.int64)
-                values = trie.values(unpacked(pairs, WORD_BYTES), unpacked(after, NEXT_BYTES))
+                texts = unpressed(texts, ROW_BYTES).astype(np.int64)
+                values = trie.values(unpressed(pairs, WORD_BYTES), unpacked(after, NEXT_BYTES))
                 total = np.bincount(texts, values).astype(np.int32)
                 changed = np.flatnonzero(total)
                 firsts.append(first)
