@@ -41,6 +41,8 @@ NGRAM_TOKENS = 700_000
 FLUSH_ROWS = 60_000
 ROW_BYTES = 2
 SHARD_TOKENS = 1_000_000
+#: Questions that a task looks up at once.
+TOGETHER = 100_000
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -343,24 +345,34 @@ def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
         yield flush(first, *map(np.concatenate, zip(*held, strict=True)))
 
 
+def _sums(trie: Trie, asked: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[tuple[int, bytes, bytes]]:
+    """What a trie adds to the texts of several questions, looked up together."""
+    values = trie.values(np.concatenate([a[1] for a in asked]), np.concatenate([a[2] for a in asked]))
+    ends = np.cumsum([len(a[1]) for a in asked])
+    for (first, _, _, texts), own in zip(asked, np.split(values, ends[:-1]), strict=True):
+        total = np.bincount(texts, own).astype(np.int32)
+        changed = np.flatnonzero(total)
+        yield first, changed.astype(np.uint16).tobytes(), total[changed].tobytes()
+
+
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums by text of what each shard's trie adds; the trie comes before the shard's questions."""
     trie, shard = None, None
     for batch in batches:
-        firsts, rows, sums = [], [], []
+        sums, asked = [], []
         for row in range(batch.num_rows):
             own, coded, first, pairs, after, texts = (column[row].as_py() for column in batch.columns)
+            if asked and (own != shard or sum(len(a[1]) for a in asked) > TOGETHER):
+                sums += _sums(trie, asked)
+                asked = []
             if coded is not None:
                 trie, shard = pickle.loads(coded), own
             elif own == shard:
-                texts = unpressed(texts, ROW_BYTES).astype(np.int64)
-                values = trie.values(unpressed(pairs, WORD_BYTES), unpacked(after, NEXT_BYTES))
-                total = np.bincount(texts, values).astype(np.int32)
-                changed = np.flatnonzero(total)
-                firsts.append(first)
-                rows.append(changed.astype(np.uint16).tobytes())
-                sums.append(total[changed].tobytes())
-        yield pa.record_batch({"first": pa.array(firsts, pa.int64()), "rows": pa.array(rows, pa.binary()), "sums": pa.array(sums, pa.binary())})
+                asked.append((first, unpressed(pairs, WORD_BYTES), unpacked(after, NEXT_BYTES), unpressed(texts, ROW_BYTES).astype(np.int64)))
+        if asked:
+            sums += _sums(trie, asked)
+        columns = zip(*sums, strict=True) if sums else ([], [], [])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["first", "rows", "sums"])
 
 
 def _add_up(table: pa.Table) -> pa.Table:
