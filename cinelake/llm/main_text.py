@@ -27,7 +27,9 @@ PAGES_AT_ONCE = 200
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold readable text.
-UNREAD = frozenset("script style noscript template head title svg iframe object canvas audio video select option textarea button form input label".split())
+UNREAD = frozenset("script style noscript template head title svg iframe object canvas audio video select option textarea button input label".split())
+#: A form with a greater share of the page's text is a frame around the page, as some servers put it.
+FORM_SHARE = 0.5
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose start ends an open one of the second set, up to the nearest of the third.
 ENDS = {
@@ -63,6 +65,7 @@ class Element:
     children: list = field(default_factory=list)
     x: list[float] | None = None
     index: int = -1
+    is_block: bool = False
 
 
 class PageParser(HTMLParser):
@@ -84,7 +87,11 @@ class PageParser(HTMLParser):
         if tag in ENDS:
             self._close(*ENDS[tag])
         elif tag not in INLINE and tag not in UNREAD:
-            self._close({"p"}, {"table", "button"})
+            node = self.at
+            while node.tag in INLINE:
+                node = node.parent
+            if node.tag == "p":
+                self.at = node.parent
         names, part = (0,) * len(NAME_KINDS), ""
         if attrs and (tag not in INLINE or tag == "ins"):  # adverts are often marked as insertions
             given = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop", "aria-label"))
@@ -120,67 +127,81 @@ def parse(html: str | None) -> Element:
     return parser.root
 
 
-def _is_block(node: Element | str) -> bool:
-    return isinstance(node, Element) and node.tag not in INLINE or isinstance(node, Element) and any(map(_is_block, node.children))
+def _prepare(root: Element) -> None:
+    """Take out what is never read, and tell blocks from elements within a line of text."""
+    order, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        order.append(node)
+        node.children = [c for c in node.children if isinstance(c, str) or c.tag not in UNREAD]
+        stack += [c for c in node.children if isinstance(c, Element)]
+    size: dict[int, int] = {}
+    for node in reversed(order):
+        inner = [c for c in node.children if isinstance(c, Element)]
+        size[id(node)] = sum(len(c) if isinstance(c, str) else size[id(c)] for c in node.children)
+        node.is_block = node.tag not in INLINE or any(c.is_block for c in inner)
+    for node in order:
+        if node.tag == "form":
+            if size[id(node)] <= FORM_SHARE * size[id(root)]:
+                node.children = []
+            node.tag = "div"
 
 
 def _wrap_loose_text(node: Element) -> None:
     """Give runs of text and inline elements that stand beside blocks an element of their own."""
-    out: list[Element | str] = []
+    out: list[Element] = []
     for child in node.children:
-        if _is_block(child):
+        if isinstance(child, Element) and child.is_block:
             out.append(child)
         else:
-            if not (out and isinstance(out[-1], Element) and out[-1].tag == "#text"):
+            if not (out and out[-1].tag == "#text"):
                 out.append(Element("#text", parent=node))
             out[-1].children.append(child)
     node.children = out
 
 
-def _inline_text(node: Element | str, out: list[str], links: list[int]) -> None:
-    if isinstance(node, str):
-        out.append(node)
-    elif node.tag == "br":
-        out.append(" ")
-    elif node.tag not in UNREAD:
-        before = len(out)
-        for child in node.children:
-            _inline_text(child, out, links)
-        if node.tag == "a":
-            links[0] += sum(map(len, out[before:]))
+def _line(node: Element) -> tuple[str, int]:
+    """The text of an element without blocks, and how many characters lie in links."""
+    out, linked = [], 0
+    stack: list[tuple[Element | str, bool]] = [(c, False) for c in reversed(node.children)]
+    while stack:
+        item, in_link = stack.pop()
+        if isinstance(item, str):
+            out.append(item)
+            linked += len(item) * in_link
+        elif item.tag == "br":
+            out.append(" ")
+        else:
+            stack += [(c, in_link or item.tag == "a") for c in reversed(item.children)]
+    return " ".join("".join(out).split()), linked
 
 
 def describe(root: Element) -> tuple[list[Element], list[str]]:
     """Block elements in page order with features in ``x``, and each one's own text."""
+    _prepare(root)
     nodes: list[Element] = []
     texts: list[str] = []
-    sums: list[list[float]] = []
-
-    def visit(node: Element, depth: int, above: tuple[int, ...]) -> list[float]:
+    sums: list[list[float]] = []  # characters, of them in links, stops, paragraphs, elements
+    stack: list[tuple[Element, int, tuple[int, ...]]] = [(root, 0, (0,) * (len(NAME_KINDS) + 6))]
+    while stack:
+        node, depth, above = stack.pop()
         node.index = len(nodes)
         nodes.append(node)
-        texts.append("")
         around = tuple(map(max, above, (*node.names, *(int(node.tag in kind) for kind in TAG_KINDS[:6]))))
-        total = [0.0, 0.0, 0.0, 0.0, 1.0]  # characters, of them in links, stops, paragraphs, elements
-        sums.append(total)
-        if any(map(_is_block, node.children)):
+        if any(isinstance(c, Element) and c.is_block for c in node.children):
             _wrap_loose_text(node)
-            inner = [visit(c, depth + 1, around) for c in node.children if c.tag not in UNREAD]
-            for own in inner:
-                for i, n in enumerate(own):
-                    total[i] += n
+            texts.append("")
+            sums.append([0.0, 0.0, 0.0, 0.0, 1.0])
+            stack += [(c, depth + 1, around) for c in reversed(node.children)]
         else:
-            pieces: list[str] = []
-            linked = [0]
-            for child in node.children:
-                _inline_text(child, pieces, linked)
-            text = texts[node.index] = " ".join("".join(pieces).split())
-            total[:4] = [len(text), min(linked[0], len(text)), text.count(".") + text.count(","), node.tag == "p"]
+            text, linked = _line(node)
+            texts.append(text)
+            sums.append([len(text), min(linked, len(text)), text.count(".") + text.count(","), node.tag == "p", 1.0])
         node.x = [*[float(node.tag in kind) for kind in TAG_KINDS], *node.names, *above, depth]
         node.x += [sum(around[i] for i in BESIDE), around[0] + around[len(NAME_KINDS)]]
-        return total
+    for node in reversed(nodes[1:]):
+        sums[node.parent.index] = [a + b for a, b in zip(sums[node.parent.index], sums[node.index], strict=True)]
 
-    visit(root, 0, (0,) * (len(NAME_KINDS) + 6))
     page = max(sums[0][0], 1.0)
     for node, (size, linked, stops, paragraphs, elements) in zip(nodes, sums, strict=True):
         parent = sums[node.parent.index] if node.parent else sums[0]

@@ -193,9 +193,16 @@ def test_main_text_of_unseen_layouts(spark):
         "<p>First  part,<br>with   <b>bold</b> words.<p>Second part, not closed. And more.<script>x='</p>'</script></article>"
         '<div id="comments"><p>Nice article, thanks a lot.</p></div><footer>&copy; Site</footer>'
     )
-    rows = spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id bigint, html string")
+    text = "A & B\nFirst part, with bold words.\nSecond part, not closed. And more."
+    framed = page.replace("<body>", '<body><form action="/" method="post"><input type="hidden" value="x">') + "</form>"
+    cut = page.replace("with ", "<script>1</script>with <svg><path/></svg><noscript>none</noscript>").replace("not ", "<button>Share</button>not ")
+    small = page.replace("</article>", "</article><form><p>Ask us anything, today or tomorrow.</p></form>")
+    deep = "<div>" * 10_000 + page
+    spans = page.replace("First", "<span>" * 10_000 + "First")
+    made = [page, None, "", framed, cut, small, deep, spans]
+    rows = spark.createDataFrame(list(enumerate(made)), "page_id bigint, html string")
     found = dict(map(tuple, main_text.extract(rows, trees).collect()))
-    assert found == {1: "A & B\nFirst part, with bold words.\nSecond part, not closed. And more.", 2: "", 3: ""}
+    assert found == {i: "" if i in (1, 2) else text for i in range(8)}
 
 
 def test_leaks_are_found_despite_edits(spark, texts):
