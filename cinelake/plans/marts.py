@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.columns import round_half_even, strip_quotes_prefix
-from cinelake.operators import gold, quality, reports, silver
+from cinelake.operators import audience, gold, quality, reports, silver
 from cinelake.session import run_dir
 from cinelake.sources import catalog
 from cinelake.sources.raw import RAW_TABLES, read_export, read_raw
@@ -286,6 +286,14 @@ def validate_marts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.validate_tables(store_models(spark, raw_dir, run_dir(spark, "lakehouse")))
 
 
+def user_engagement_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the gold table of users and read it back."""
+    create_namespaces(spark, run_dir(spark, "lakehouse"))
+    tables = (read_raw(spark, raw_dir, n) for n in ("movies", "ratings", "tags", "playback_events"))
+    catalog.replace_table(audience.user_engagement(*tables), f"{GOLD}.user_engagement", keep_files=True)
+    return spark.table(f"{GOLD}.user_engagement")
+
+
 def export_dashboard_data_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the models, write the dashboard datasets as one file and read them back."""
     models = store_models(spark, raw_dir, run_dir(spark, "lakehouse"))

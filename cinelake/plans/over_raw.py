@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import approx, catalog_profile, gold, quality, quarantine, reports, silver, watching
+from cinelake.operators import approx, audience, catalog_profile, gold, quality, quarantine, reports, silver, watching
 from cinelake.session import run_dir
 from cinelake.sources.raw import read_raw
 
@@ -153,6 +153,26 @@ def related_titles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return watching.related_titles(finished.checkpoint())
 
 
+def continue_watching(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For every user, the titles they began but have not finished, and where to resume."""
+    return audience.continue_watching(read_raw(spark, raw_dir, "movies"), read_raw(spark, raw_dir, "playback_events"))
+
+
+def trending_titles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For each day, the ten titles whose audience grew most over their past week."""
+    return audience.trending_titles(read_raw(spark, raw_dir, "movies"), read_raw(spark, raw_dir, "playback_events"))
+
+
+def top_rated_by_genre(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For each genre, the 20 best-rated titles."""
+    return audience.top_rated_by_genre(read_raw(spark, raw_dir, "movies"), read_raw(spark, raw_dir, "ratings"))
+
+
+def peak_concurrent_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For every hour, how many sessions played at the same moment at most."""
+    return audience.peak_concurrent_sessions(read_raw(spark, raw_dir, "watch_sessions"))
+
+
 # --- quality ----------------------------------------------------------------
 
 
