@@ -130,7 +130,8 @@ def _count_by_shard(tokens: np.ndarray, shards: int) -> pa.RecordBatch:
     """Distinct triples of some texts with counts, as one row for each shard."""
     before, after = _in_context(tokens)
     keys = pair_keys(before, tokens)
-    order = np.lexsort([after, keys])
+    # part of the next word's hash: should two share it, a triple may come twice, and is added up later
+    order = np.argsort(keys << np.uint64(64 - 8 * WORD_BYTES) | after & np.uint64((1 << 64 - 8 * WORD_BYTES) - 1))
     new = _starts(keys[order], after[order])
     n, first = np.diff(new, append=len(order)), order[new]
     words = [column[first] for column in (before, tokens, after)]
