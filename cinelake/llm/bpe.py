@@ -103,11 +103,11 @@ class Encoder:
             for size in range(shared + 1, len(word)):
                 path.append(self._last(word, size, "", path))
             token, at = self._last(word, len(word), self.end, path)
-            coded = packed[token]
+            coded = [packed[token]]
             while at:
                 token, at = path[at]
-                coded = packed[token] + coded
-            out[word], previous = coded, word
+                coded.append(packed[token])
+            out[word], previous = b"".join(reversed(coded)), word
         return out
 
     def pieces(self, chunk: str) -> list[str]:

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import struct
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -229,6 +230,42 @@ def test_rare_terms_enter_the_lexicon():
     assert toxicity.choose_entries(prefixes, 2_000, 18_000, 100_000) == ["grumble$", "snarf$"]
 
 
+def test_near_copies_are_learned_from_once(spark):
+    r = random.Random(4)
+    base, other = ([str(r.random()) for _ in range(300)] for _ in range(2))
+    half = base[:150] + other[:150]
+    texts = [(3, base), (2, base), (9, [*base[:-1], "end"]), (5, half), (7, other), (8, []), (6, [])]
+    frame = spark.createDataFrame([(i, " ".join(t), 1) for i, t in texts], "doc_id bigint, text string, toxic int")
+    assert {x["doc_id"] for x in toxicity.drop_copies(frame.repartition(3)).collect()} == {2, 5, 6, 7}
+
+
+def test_misspelled_abuse_counts(spark):
+    # made-up labelled texts
+    r = random.Random(5)
+    plain = lambda n: [random_word(r) for _ in range(n)]
+    abuse = ["grumblefrosk", "snarfolding", "blatherwick"]
+    rows = [(i, " ".join(plain(30) + (r.choices(abuse, k=3) if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.learn(docs.drop("toxic"), docs.drop("text"))
+    new = [(1, "grumblefr0sk snarfoldng blatherwik"), (2, "grumblefrosk snarfolding blatherwick"), (3, " ".join(plain(30))), (4, None)]
+    scores = {x["doc_id"]: x["score"] for x in toxicity.score(spark.createDataFrame(new, "doc_id bigint, text string"), model).collect()}
+    assert min(scores[1], scores[2]) > 0.7 and max(scores[3], scores[4]) < 0.3
+
+
+def random_word(r: random.Random) -> str:
+    return "".join(r.choices("aeioumnt", k=6))
+
+
+def test_long_words_are_encoded_in_linear_time():
+    encoder = bpe.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    word = "internationalisation" * 40_000
+    start = time.process_time()
+    (ids,) = encoder.encode([word])
+    assert time.process_time() - start < 15
+    names = encoder.names.take(np.frombuffer(ids, "<u4")).to_pylist()
+    assert "".join(names).removesuffix("</w>") == word
+
+
 def test_quoted_terms_count_apart():
     reader = toxicity.Reader(toxicity.Lexicon(["grumble$"]))
     assert reader.evidence(["you grumble", 'he wrote "you grumble" there', None, ""]).tolist() == [[1, 0, 0], [0, 0, 1], [0, 0, 0], [0, 0, 0]]
@@ -238,8 +275,12 @@ def test_classifiers_on_held_out_labels(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     for scored, column, least in ((toxicity.score_toxicity(spark, folder), "toxic", 0.97), (quality_classifier.score_quality(spark, folder), "quality", 0.97)):
-        right = scored.where("held_out").join(labels, "doc_id").selectExpr(f"avg(double(predicted = {column}))").first()[0]
-        assert right >= least
+        judged = scored.where("held_out").join(labels, "doc_id")
+        hits = f"count_if(predicted = 1 AND {column} = 1)"
+        right, recall, precision = judged.selectExpr(
+            f"avg(double(predicted = {column}))", f"{hits} / count_if({column} = 1)", f"{hits} / count_if(predicted = 1)"
+        ).first()
+        assert right >= least and recall >= 0.9 and precision >= 0.95
 
 
 def test_classifiers_without_labels(spark, texts):
