@@ -26,11 +26,14 @@ from cinelake.llm.words import in_slices, mix
 TRAINING_DOCS = 20_000
 SHORTEST_STEM = 4
 PURE = 0.95
+COPY_KEYS, COPY_HASHES = 4, 4
 WINDOW = 12
 ROWS_AT_ONCE = 500
 REMEMBERED = 300_000
 WORD_END = "$"
 QUOTES = set("\"“”„«»‘’")
+#: Turns the matches of a text into those it would have with all its abuse misspelled.
+MISSPELL = np.array([[0.0, 1, 0], [0, 1, 0], [0, 0, 1]])
 #: Words that report what someone else said.
 REPORTING = frozenset(
     "said says called quote quoted wrote word term sagte nannte zitat wort dit appelé citation mot dijo llamó cita palabra".split()
@@ -204,29 +207,45 @@ def choose_entries(prefixes: pd.DataFrame, toxic: int, clean: int, tested: int)
     return sorted(chosen)
 
 
-def learn(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> ToxicityModel:
-    """Learn lexicon and weights from at most ``training_docs`` labelled documents.
+def drop_copies(texts: DataFrame) -> DataFrame:
+    """The rows of ``(doc_id, text, toxic)`` that aren't near copies of one with a smaller ``doc_id``.
 
-    ``labels`` has ``doc_id`` and ``toxic``. Of near copies one is learned from. Without toxic
-    examples the lexicon is empty and all scores are low.
+    Texts count as copies if one of ``COPY_KEYS`` groups of ``COPY_HASHES`` minimum hashes agrees in full:
+    nearly always if they share nine shingles in ten, and once in thirty if they share three.
     """
-    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
-    def keys(batches):
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             sets = [s if len(s) else np.zeros(1, np.uint64) for s in shingle_sets(batch.column("text"))]
-            lowest = [pa.array(np.array([mix(s + np.uint64(i)).min() for s in sets], np.uint64).view(np.int64)) for i in range(4)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *lowest], ["text", "toxic", *"abcd"])
+            lowest = [[mix(s + np.uint64(i)).min() for i in range(COPY_KEYS * COPY_HASHES)] for s in sets]
+            groups = np.array(lowest, np.uint64).reshape(-1, COPY_KEYS, COPY_HASHES).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(groups.tolist(), pa.list_(pa.list_(pa.int64())))], [*batch.schema.names, "keys"])
+
+    schema = T.StructType([*texts.schema.fields, T.StructField("keys", T.ArrayType(T.ArrayType(T.LongType())))])
+    keyed = texts.mapInArrow(keys, schema).checkpoint()
+    shared = keyed.select("doc_id", F.posexplode("keys").alias("group", "key"))
+    first = shared.groupBy("group", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = shared.join(first, ["group", "key"]).where("doc_id > first").select("doc_id").distinct()
+    return keyed.join(copies, "doc_id", "anti").drop("keys")
+
+
+def learn(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> ToxicityModel:
+    """Learn lexicon and weights from at most ``training_docs`` labelled documents.
 
-    keyed = texts.mapInArrow(keys, "text string, toxic int, a bigint, b bigint, c bigint, d bigint")
-    for lowest in "abcd":
-        keyed = keyed.dropDuplicates([lowest])
-    rows = keyed.select("text", "toxic").checkpoint()
+    ``labels`` has ``doc_id`` and ``toxic``. Of near copies one is learned from. Each toxic text counts
+    a second time as if its terms were misspelled, since few labelled texts show how abuse is disguised.
+    Without toxic examples the lexicon is empty and all scores are low.
+    """
+    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs)
+    rows = drop_copies(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    rows = rows.select("text", "toxic", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half")).checkpoint()
 
-    words = rows.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word"))
-    words = words.where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    words = rows.select("toxic", "half", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word"))
+    clean = 1 - F.col("toxic")
+    words = words.where("word <> ''").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum(clean).alias("clean"), F.sum(clean * F.col("half")).alias("clean_1")
+    )
     words = words.checkpoint()
     prefix = F.substring(F.concat("word", F.lit(WORD_END)), F.lit(1), F.col("n"))
     prefixes = (
@@ -239,13 +258,19 @@ def learn(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
     lexicon = Lexicon(choose_entries(pure, n.get(1, 0), n.get(0, 0), prefixes.count()))
 
     near = F.udf(lambda word: lexicon.match(word) in (1, 2), T.BooleanType())
-    innocent = words.where("clean > 0 AND clean >= toxic").where(near("word")).select("word").toPandas()["word"]
-    lexicon = Lexicon(lexicon.entries, frozenset(innocent))
-
-    evidence = rows.select("text", F.lit(None).cast("bigint").alias("doc_id"), "toxic")
-    seen = _evidence(evidence, lexicon, "toxic").toPandas()
-    x = ToxicityModel.inputs(seen[["abuse", "misspelled", "quoted"]].to_numpy(float))
-    return ToxicityModel(lexicon, _logistic(x, seen["toxic"].to_numpy(float)) if len(x) else np.array([-3.0, 0, 0, 0]))
+    innocent = words.where("clean > 0 AND clean >= toxic").where(near("word")).select("word", "clean", "clean_1").toPandas()
+    # either half is read without the innocent words that only it holds, so that chance matches show as in new texts
+    other = [innocent[innocent["clean_1"] > 0], innocent[innocent["clean"] > innocent["clean_1"]]]
+    halves = [
+        _evidence(rows.where(F.col("half") == i), Lexicon(lexicon.entries, frozenset(known["word"])), "toxic").toPandas()
+        for i, known in enumerate(other)
+    ]
+    seen = pd.concat(halves)
+    lexicon = Lexicon(lexicon.entries, frozenset(innocent["word"]))
+    found, toxic = seen[["abuse", "misspelled", "quoted"]].to_numpy(float), seen["toxic"].to_numpy(float)
+    disguised = found[toxic == 1] @ MISSPELL
+    x = ToxicityModel.inputs(np.vstack([found, disguised]))
+    return ToxicityModel(lexicon, _logistic(x, np.concatenate([toxic, np.ones(len(disguised))])) if len(x) else np.array([-3.0, 0, 0, 0]))
 
 
 def _evidence(docs: DataFrame, lexicon: Lexicon, keep: str) -> DataFrame:
