@@ -18,7 +18,7 @@ from cinelake.operators import audience, gold, quality, reports, silver
 from cinelake.session import run_dir
 from cinelake.sources import catalog
 from cinelake.sources.raw import RAW_TABLES, read_export, read_raw
-from cinelake.sources.rewrite import finish_rewrites
+from cinelake.sources.rewrite import finish_rewrites, finish_switch
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LAYERS = (BRONZE, SILVER, GOLD)
@@ -34,6 +34,7 @@ def create_namespaces(spark: SparkSession, root: str) -> None:
     for ns in LAYERS:
         catalog.open_namespace(spark, ns, root)
         finish_rewrites(spark, ns)
+    finish_switch(spark, root)
 
 
 def ingest_bronze(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
@@ -64,14 +65,18 @@ def _stored(spark: SparkSession, layer: str, name: str) -> DataFrame:
     return spark.table(table)
 
 
-def build_silver(spark: SparkSession, movies: DataFrame, ratings: DataFrame, events: DataFrame) -> dict[str, str]:
-    models = {
+def silver_models(movies: DataFrame, ratings: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
+    """The four silver models by name, not stored yet."""
+    return {
         "dim_movie": silver.dim_movie(movies),
         "dim_user": silver.dim_user(ratings, events),
         "fact_rating": silver.fact_rating(ratings),
         "fact_playback_event": silver.fact_playback_event(events),
     }
-    for name, df in models.items():
+
+
+def build_silver(spark: SparkSession, movies: DataFrame, ratings: DataFrame, events: DataFrame) -> dict[str, str]:
+    for name, df in silver_models(movies, ratings, events).items():
         catalog.replace_table(df, f"{SILVER}.{name}", keep_files=True)
     return {name: f"{SILVER}.{name}" for name in SILVER_MODELS}
 
@@ -87,6 +92,11 @@ def build_gold(spark: SparkSession) -> dict[str, str]:
     return {name: f"{GOLD}.{name}" for name in GOLD_MODELS}
 
 
+def model_tables() -> dict[str, str]:
+    """The stored table of each of the seven models."""
+    return {n: f"{SILVER}.{n}" for n in SILVER_MODELS} | {n: f"{GOLD}.{n}" for n in GOLD_MODELS}
+
+
 def build_marts(spark: SparkSession, root: str, layer: str | None = None) -> DataFrame:
     """Rebuild silver and gold (or one layer) as stored tables; (table_name, row_count) per model."""
     create_namespaces(spark, root)

@@ -6,6 +6,10 @@ by ``finish_rewrites``, which every job calls when it opens the lake. Old files
 write that replaces them, so no earlier version stays behind.
 
 A table laid out by day is changed day by day: only days with new rows are touched.
+
+A table can be kept as a numbered version before a risky change, read back and restored. Several
+tables can be replaced by candidates stored beside them, all or none: once their names are written
+down, a switch that stops is completed by ``finish_switch``.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.columns import day_of
-from cinelake.session import finished_folders
+from cinelake.session import finished_folders, path_exists
 from cinelake.sources import catalog
 
 FILE_BYTES = 128 * 1024 * 1024
@@ -150,3 +154,79 @@ def read_time_range(spark: SparkSession, name: str, start: dt.datetime, end: dt.
     last = (end - dt.timedelta(microseconds=1)).date()
     rows = spark.table(name).where(F.col(hidden).between(F.lit(start.date()), F.lit(last)) & (at >= bounds[0]) & (at < bounds[1]))
     return rows.select(*[c for c in rows.columns if not catalog.is_hidden(c)])
+
+
+def _version(spark: SparkSession, name: str, number: int | str) -> str:
+    namespace, table = name.split(".")
+    return f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}-versions/{table}/{number}"
+
+
+def kept_versions(spark: SparkSession, name: str) -> list[int]:
+    """Numbers of the versions kept of a table, oldest first; forgotten ones count too."""
+    return sorted(int(folder.rsplit("/", 1)[1]) for folder in finished_folders(spark, _version(spark, name, "*")))
+
+
+def keep_version(spark: SparkSession, name: str) -> int:
+    """Keep a copy of a table as it is now; returns the version's number."""
+    number = max(kept_versions(spark, name), default=0) + 1
+    spark.table(name).write.mode("overwrite").parquet(_version(spark, name, number))
+    return number
+
+
+def read_version(spark: SparkSession, name: str, number: int) -> DataFrame:
+    """A table as it was when the version was kept, hidden columns included."""
+    rows = spark.read.parquet(_version(spark, name, number))
+    if rows.columns == [DONE]:
+        raise ValueError(f"version {number} of {name} was forgotten")
+    return rows
+
+
+def restore_version(spark: SparkSession, name: str, number: int) -> None:
+    """Make a table hold exactly the rows of a version again; restoring once more changes nothing."""
+    rows = read_version(spark, name, number)
+    for hidden in catalog.partition_columns(spark, name):
+        held = rows.select(F.col(hidden).alias("day")).distinct()
+        newer = spark.table(name).select(hidden).distinct().join(held, F.col(hidden).eqNullSafe(F.col("day")), "anti")
+        for row in newer.collect():
+            _empty_day(spark, name, hidden, row[hidden])
+    rewrite(spark, name, rows)
+
+
+def _forget(spark: SparkSession, path: str) -> None:
+    if path_exists(spark, path):
+        spark.createDataFrame([], f"{DONE} int").write.mode("overwrite").parquet(path)
+
+
+def forget_versions(spark: SparkSession, name: str) -> None:
+    """Give up all versions of a table, and what a stopped run wrote of the next, so that no file holds their rows."""
+    kept = kept_versions(spark, name)
+    for number in [*kept, max(kept, default=0) + 1]:
+        _forget(spark, _version(spark, name, number))
+
+
+def candidate_folder(root: str, name: str) -> str:
+    """Where the rows that may replace a table of the lake at ``root`` are stored."""
+    return f"{root.rstrip('/')}/candidates/{name}"
+
+
+def replace_together(spark: SparkSession, root: str, names: list[str]) -> None:
+    """Replace several tables by their stored candidates, all or none."""
+    switch = spark.createDataFrame([(name,) for name in names], "name string").coalesce(1)
+    switch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/switch")
+    finish_switch(spark, root)
+
+
+def finish_switch(spark: SparkSession, root: str) -> None:
+    """Complete a switch to candidates that was stopped after its tables were written down."""
+    for path in finished_folders(spark, f"{root.rstrip('/')}/switch"):
+        names = [row["name"] for row in spark.read.schema("name string").parquet(path).collect()]
+        for name in names:
+            catalog.replace_table(spark.read.parquet(candidate_folder(root, name)), name, keep_files=True)
+        if names:
+            spark.createDataFrame([], "name string").write.mode("overwrite").parquet(path)
+
+
+def forget_candidates(spark: SparkSession, root: str, names: list[str]) -> None:
+    """Empty the candidates of tables, so that no file holds their rows."""
+    for name in names:
+        _forget(spark, candidate_folder(root, name))

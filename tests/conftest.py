@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from cinelake.plans import marts
 from cinelake.sources.raw import EVENT_SCHEMA, RATING_SCHEMA
 
 
@@ -42,6 +43,14 @@ def raw_dir(tmp_path, spark, edge_tables) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture()
+def lake(spark, tmp_path, raw_dir) -> str:
+    root = str(tmp_path / "lake")
+    marts.ingest_bronze(spark, raw_dir, root)
+    marts.build_marts(spark, root)
+    return root
+
+
 @pytest.fixture(scope="session")
 def edge_tables(spark) -> dict:
     """Small catalog, ratings and events with the awkward cases worked out by hand."""

@@ -14,14 +14,6 @@ from cinelake.sources import catalog, rewrite
 from cinelake.sources.raw import EVENT_SCHEMA, read_csv, write_csv
 
 
-@pytest.fixture()
-def lake(spark, tmp_path, raw_dir) -> str:
-    root = str(tmp_path / "lake")
-    marts.ingest_bronze(spark, raw_dir, root)
-    marts.build_marts(spark, root)
-    return root
-
-
 def everything_stored(spark, root: str) -> list[tuple]:
     """User ids found in any data file below a lake's folder, whatever table it belongs to."""
     found = []
