@@ -150,7 +150,8 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
     blocks = distinct.mapInArrow(_blocks, "choice int, bits bigint, print bigint")
     sizes = blocks.groupBy("choice", "bits").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / BLOCK_PART).cast("int")
-    members = blocks.join(sizes, ["choice", "bits"]).withColumn("part", F.pmod(F.xxhash64("print"), parts).cast("int"))
+    # Spark takes the blocks for as small as the fingerprints, and would send all of them through the driver
+    members = blocks.join(sizes.hint("merge"), ["choice", "bits"]).withColumn("part", F.pmod(F.xxhash64("print"), parts).cast("int"))
     sides = members.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
         "choice", "bits", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "part", "print"
     )

@@ -49,6 +49,12 @@ def copied() -> list[tuple]:
     return [*rows, *((9000 + i, t) for i, t in enumerate(odd)), rows[0], (9100, "long text " * 40000)]
 
 
+def test_blocks_of_fingerprints_are_not_broadcast(spark):
+    few = spark.range(100).select(F.xxhash64("id").alias("print"))
+    plan = similar_fingerprints.close_fingerprints(few)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "BroadcastExchange" not in plan
+
+
 def test_fingerprints_and_groups_match_brute_force(spark, copied):
     runs = []
     for row, (_, text) in enumerate(copied):
