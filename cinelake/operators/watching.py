@@ -6,12 +6,14 @@ arrive in between, so every measure here counts a second or a minute once, howev
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LONGEST_SECOND = 7200
 MINUTES = LONGEST_SECOND // 60
-TITLES_PER_PART = 500
+PAIRS_PER_BLOCK = 1_000_000
 
 
 def catalog_ids(movies: DataFrame) -> DataFrame:
@@ -83,14 +85,25 @@ def finished_titles(movies: DataFrame, events: DataFrame) -> DataFrame:
 def count_shared_users(finished: DataFrame) -> DataFrame:
     """``(a, b, shared_users)`` for every two titles ``a < b`` that at least one user finished.
 
-    The titles of a user who finished very many are cut into parts, and each part meets all titles
-    in a task of its own. Counts are added up before they are shuffled.
+    Titles, which may be of any type that sorts, are dealt to parts. Every two parts meet in a block
+    of their own, which gets the titles of each user in both. Pairs are built and counted there, so
+    short lists are shuffled instead of pairs, whose number grows with the square of a list. There
+    are as many blocks as keep the pairs of one in a task's reach.
     """
-    parts = finished.groupBy("user_id").agg(F.ceil(F.count("*") / TITLES_PER_PART).cast("int").alias("parts"), F.count("*").alias("n"))
-    sized = finished.join(parts.where("n > 1").drop("n"), "user_id")
-    one = sized.select("user_id", F.pmod(F.xxhash64("movie_id"), "parts").cast("int").alias("part"), F.col("movie_id").alias("a"))
-    other = sized.select("user_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("movie_id").alias("b"))
-    return one.join(other, ["user_id", "part"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared_users"))
+    n = F.count("*").cast("double")
+    pairs = finished.groupBy("user_id").agg((n * (n - 1) / 2).alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+    parts = math.ceil(math.sqrt(2 * pairs / PAIRS_PER_BLOCK))
+    part = F.pmod(F.xxhash64("movie_id"), F.lit(max(parts, 1))).cast("int").alias("part")
+    lists = finished.groupBy("user_id", part).agg(F.collect_list("movie_id").alias("titles"))
+    whole = lists.groupBy("user_id").agg(F.collect_list(F.struct("part", "titles")).alias("lists"))
+    two = whole.select("lists", F.explode("lists").alias("one")).select("one", F.explode("lists").alias("two"))
+    met = two.where("one.part < two.part OR one.part = two.part AND size(one.titles) > 1").select(
+        F.col("one.part").alias("p"), F.col("two.part").alias("q"), F.col("one.titles").alias("ones"), F.col("two.titles").alias("twos")
+    )
+    met = met.repartition(max(parts * (parts + 1) // 2, 1), "p", "q")
+    sides = met.select("p", "q", "twos", F.explode("ones").alias("x")).select("p", "q", "x", F.explode("twos").alias("y"))
+    ordered = sides.where("p < q OR x < y").select("p", "q", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    return ordered.groupBy("p", "q", "a", "b").agg(F.count("*").alias("shared_users")).drop("p", "q")
 
 
 def related_titles(finished: DataFrame, n: int = 10, least_shared: int = 2) -> DataFrame:
@@ -101,8 +114,9 @@ def related_titles(finished: DataFrame, n: int = 10, least_shared: int = 2) -> D
     the lower id.
     """
     finishers = finished.groupBy("movie_id").agg(F.count("*").alias("n"))
-    pairs = count_shared_users(finished).where(F.col("shared_users") >= least_shared)
-    pairs = pairs.join(finishers.toDF("a", "n_a"), "a").join(finishers.toDF("b", "n_b"), "b")
+    sized = finished.join(finishers, "movie_id").select("user_id", F.struct("movie_id", "n").alias("movie_id"))
+    pairs = count_shared_users(sized).where(F.col("shared_users") >= least_shared)
+    pairs = pairs.select(F.col("a.movie_id").alias("a"), F.col("b.movie_id").alias("b"), "shared_users", F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
     pairs = pairs.withColumn("similarity", F.col("shared_users") / (F.col("n_a") + F.col("n_b") - F.col("shared_users")))
     both = F.array(*[F.struct(F.col(x).alias("movie_id"), F.col(y).alias("other_movie_id")) for x, y in ("ab", "ba")])
     sided = pairs.select("shared_users", "similarity", F.inline(both))

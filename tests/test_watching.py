@@ -59,6 +59,12 @@ def test_user_with_thousands_of_titles_is_counted_in_parts(spark):
     assert {(a, b): n for a, b, n in shared.where("shared_users > 1").collect()} == expected
 
 
+def test_pairs_of_titles_are_counted_where_they_are_built(spark):
+    finished = spark.range(100).selectExpr("id % 3 AS user_id", "id AS movie_id")
+    plan = watching.count_shared_users(finished)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate")]
+
+
 def test_no_sessions_and_no_events(spark, edge_tables):
     movies, none = edge_tables["movies"], spark.createDataFrame([], SESSIONS)
     assert rows(watching.title_watch_time(movies, none)) == [(i, 0, 0, 0) for i in (1, 2, 3, 4)]
