@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.columns import day_of
 from cinelake.operators import gold, silver
-from cinelake.session import path_exists, run_dir
+from cinelake.session import matching_paths, path_exists, run_dir
 from cinelake.sources.raw import EVENT_SCHEMA, read_event_batches, read_raw, write_event_batches
 from cinelake.sources.rewrite import NO_DAY
 
@@ -124,6 +124,17 @@ def _type(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 
 
+def _read_state(spark: SparkSession, root: str, schema: str, days: list | None) -> DataFrame:
+    """Recorded state; with ``days``, only their folders are listed, not those of every batch ever taken in."""
+    if days is None:
+        return spark.read.schema(schema).parquet(root)
+    names = ",".join(NO_DAY if day is None else str(day) for day in days)
+    folders = matching_paths(spark, f"{root}/batch=*/_part={{{names}}}")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+
 def key_stats(
     spark: SparkSession, state_root: str, key_type: str, part_type: str = "int", parts: list | None = None
 ) -> DataFrame:
@@ -132,8 +143,9 @@ def key_stats(
     With ``parts``, only those state partitions are read.
     """
     chosen = F.lit(True) if parts is None else _in_parts(parts)
-    stats = spark.read.schema(f"_key {key_type}, events bigint, completes bigint, batch string, _part {part_type}").parquet(f"{state_root}/stats")
-    pairs = spark.read.schema(f"_key {key_type}, user_id bigint, batch string, _part {part_type}").parquet(f"{state_root}/pairs")
+    days = parts if part_type == "date" else None  # a batch touches few days, but nearly every title bucket
+    stats = _read_state(spark, f"{state_root}/stats", f"_key {key_type}, events bigint, completes bigint, batch string, _part {part_type}", days)
+    pairs = _read_state(spark, f"{state_root}/pairs", f"_key {key_type}, user_id bigint, batch string, _part {part_type}", days)
     none = F.lit(None).cast("bigint")
     every = stats.where(chosen).select("_key", "events", "completes", none.alias("user_id")).union(
         pairs.where(chosen).select("_key", none, none, "user_id")

@@ -53,6 +53,13 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(f.getPath().getParent().toString() for f in found or [])
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders matching a glob pattern, sorted."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the storage that ``path`` names."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

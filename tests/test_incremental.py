@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from conftest import rows
 from pyspark.sql import functions as F
@@ -142,3 +144,14 @@ def test_corrected_batch_restates_days_of_both_versions(spark, tmp_path):
         incremental.upsert_daily_active_users(spark, f"{base}/s", f"{base}/dau", df, batch[0][-1])
     facts = silver.fact_playback_event(spark.createDataFrame(second + corrected, EVENT_SCHEMA))
     assert rows(incremental.read_daily_active_users(spark, f"{base}/dau")) == rows(gold.daily_active_users(facts))
+
+
+def test_a_daily_batch_lists_only_the_state_of_its_days(spark, tmp_path):
+    state = str(tmp_path / "s")
+    days = [dt.date(2024, 1, n) for n in (1, 2, 3)]
+    for day in days:
+        batch = spark.createDataFrame([(day, 1, "play")], "day date, user_id bigint, event_type string")
+        incremental.record_batch(spark, state, batch, day, F.col("day"), part=lambda key: key)
+    stats = incremental.key_stats(spark, state, "date", "date", days[:1])
+    assert [tuple(r) for r in stats.collect()] == [(days[0], 1, 0, 1)]
+    assert all("_part=2024-01-01" in name for name in stats.inputFiles())
