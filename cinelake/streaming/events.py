@@ -20,6 +20,8 @@ spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +30,7 @@ from cinelake.functions.columns import day_of
 from cinelake.operators import gold, quality, silver
 from cinelake.operators.quarantine import split_events
 from cinelake.plans import incremental
-from cinelake.session import run_dir
+from cinelake.session import path_exists, run_dir
 from cinelake.sources.raw import EVENT_SCHEMA
 
 EVENT_DAY = "event_ts__day"
@@ -184,33 +186,68 @@ def read_stream_top_titles(spark: SparkSession, out_root: str) -> DataFrame:
 # --- dedup, quarantine and batch quality -------------------------------------
 
 
+ID_KEYS = ("_id_1", "_id_2")
+KEPT_APART = 16
+
+
+def _with_id_keys(events: DataFrame) -> DataFrame:
+    """Add 128 bits of hash that stand for the event id; two ids share them about once in 10^22 streams of 10^8 ids."""
+    return events.withColumns({ID_KEYS[0]: F.xxhash64("event_id"), ID_KEYS[1]: F.xxhash64(F.lit(1), "event_id")})
+
+
+class _EmittedIds:
+    """Keys of the ids emitted so far, dealt out by key once and kept that way, so that a micro-batch moves only its own rows."""
+
+    def __init__(self):
+        self.kept: list[DataFrame] = []
+
+    def add(self, emitted: DataFrame, partitions: int) -> None:
+        self.kept.append(_with_id_keys(emitted).select(*ID_KEYS).repartition(partitions, *ID_KEYS).persist())
+        if len(self.kept) > KEPT_APART:
+            merged = self.all().persist()
+            merged.count()
+            self.forget()
+            self.kept = [merged]
+
+    def all(self) -> DataFrame:
+        return reduce(DataFrame.union, self.kept)
+
+    def forget(self) -> None:
+        for ids in self.kept:
+            ids.unpersist()
+        self.kept = []
+
+
 def dedup_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files=None) -> None:
     """Emit each event id once: the copy with the earliest batch date; later copies are dropped.
 
     Within a micro-batch the earliest copy per id is kept (partial aggregation collapses
     a repeated id before the shuffle); ids emitted by earlier micro-batches are removed
-    with an anti join.
+    with an anti join. A restarted stream reads them from its output.
     """
     columns = EVENT_SCHEMA.fieldNames()
+    emitted = _EmittedIds()
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         label = _label(batch_id)
+        partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         first = (
-            batch.where(F.col("event_id").isNotNull())
-            .groupBy("event_id")
+            _with_id_keys(batch.where(F.col("event_id").isNotNull()))
+            .groupBy(*ID_KEYS)
             .agg(F.min_by(F.struct(*columns), F.col("date")).alias("r"))
-            .select("r.*")
         )
-        try:
-            seen = _read_batches(spark, out_root, EVENT_SCHEMA).where(F.col(BATCH) < F.lit(label)).select("event_id")
-            seen.schema
-            first = first.join(seen, "event_id", "left_anti")
-        except Exception as exc:  # the first micro-batch has no earlier output
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        first.write.mode("overwrite").parquet(f"{out_root}/{BATCH}={label}")
-
-    _for_each_batch(event_stream(spark, landing, max_files), checkpoint, fold)
+        if not emitted.kept and path_exists(spark, out_root):
+            emitted.add(_read_batches(spark, out_root, EVENT_SCHEMA).where(F.col(BATCH) < F.lit(label)), partitions)
+        if emitted.kept:
+            first = first.join(emitted.all(), list(ID_KEYS), "left_anti")
+        path = f"{out_root}/{BATCH}={label}"
+        first.select("r.*").write.mode("overwrite").parquet(path)
+        emitted.add(spark.read.schema(EVENT_SCHEMA).parquet(path), partitions)
+
+    try:
+        _for_each_batch(event_stream(spark, landing, max_files), checkpoint, fold)
+    finally:
+        emitted.forget()
 
 
 def read_deduplicated(spark: SparkSession, out_root: str) -> DataFrame:

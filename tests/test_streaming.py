@@ -69,6 +69,21 @@ def test_dedup_keeps_first_delivery(spark, tmp_path):
     }
 
 
+def test_dedup_moves_only_the_rows_of_a_micro_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "KEPT_APART", 1)
+    events, out = _run_twice(spark, tmp_path, lambda l, o, c: streams.dedup_stream(spark, l, o, c, 1))
+    ids = [r.event_id for r in streams.read_deduplicated(spark, out).collect()]
+    assert sorted(ids) == ["e1", "e2", "e3", "e4", "e5"]
+    emitted = streams._EmittedIds()
+    for _ in range(2):
+        emitted.add(events, 5)
+    known = emitted.all().groupBy(*streams.ID_KEYS).count()
+    known.collect()
+    plan = known._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+    emitted.forget()
+    assert "Exchange" not in plan
+
+
 def test_quarantine_and_quality(spark, tmp_path):
     events, out = _run_twice(spark, tmp_path, lambda l, o, c: streams.quarantine_stream(spark, l, o, c, 1))
     clean, bad = split_events(events)
