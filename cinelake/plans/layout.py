@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake.functions.columns import day_of
+from cinelake.functions.files import deal_to_files
 from cinelake.operators import gold, silver
 from cinelake.session import run_dir
 from cinelake.sources.raw import read_raw
@@ -231,7 +232,8 @@ def compact(spark: SparkSession, root: str, dest: str, target_bytes: int = TARGE
     """Rewrite the table into ``dest`` with about ``target_bytes`` per file, per partition.
 
     Each partition gets ``ceil(bytes / target)`` files (at least one); rows are spread
-    over them by a hash of the row, so the layout and every row stay as they were.
+    over them by a hash of the row, so the layout and every row stay as they were. Each file is
+    written by a task of its own, which bounds what a task reads.
     Returns ``dest``.  The old folder is left for the caller to remove.
     """
     for spec in _written_specs(spark, root):
@@ -246,20 +248,8 @@ def compact(spark: SparkSession, root: str, dest: str, target_bytes: int = TARGE
                 F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(float(target_bytes)))).cast("int").alias("_files"),
             )
         )
-        total_files = plan.agg(F.sum("_files")).first()[0] or 1
-        data = _read_spec(spark, root, spec)
-        data_cols = spec.schema.fieldNames()
-        keyed = plan.select(*[F.col(h).alias(f"_plan_{h}") for h in spec.hidden], "_files")
-        same_partition = reduce(
-            lambda a, b: a & b, [F.col(h).eqNullSafe(F.col(f"_plan_{h}")) for h in spec.hidden]
-        )
-        salted = (
-            data.join(keyed, same_partition, "left")
-            .withColumn("_salt", F.pmod(F.xxhash64(*data_cols), F.col("_files")))
-            .repartition(int(total_files), *spec.hidden, "_salt")
-        )
         (
-            salted.select(*data_cols, *spec.hidden)
+            deal_to_files(_read_spec(spark, root, spec), plan, "_files")
             .write.mode("errorifexists")
             .option("parquet.outputTimestampType", "TIMESTAMP_MICROS")
             .partitionBy(*spec.hidden)
