@@ -7,6 +7,7 @@ import datetime as dt
 from conftest import rows
 from pyspark.sql import functions as F
 
+from cinelake.functions.files import deal_to_files
 from cinelake.plans import layout
 from cinelake.sources.raw import EVENT_SCHEMA
 
@@ -101,3 +102,12 @@ def test_compaction_splits_large_partitions(spark, tmp_path):
     dest = layout.compact(spark, root, str(tmp_path / "c"), target_bytes=total // 3)
     assert layout.count_files(spark, dest) >= 3
     assert layout.read_partitioned(spark, dest).count() == 20000
+
+
+def test_no_task_gets_the_rows_of_two_files(spark):
+    days = spark.range(40).select(F.col("id").alias("day"), F.when(F.col("id") == 7, 3).otherwise(1).alias("files"))
+    rows_of = spark.range(4000).select((F.col("id") % 40).alias("day"), "id")
+    tasks = deal_to_files(rows_of, days, "files").groupBy(F.spark_partition_id().alias("task")).agg(F.collect_set("day").alias("days"), F.count("*").alias("n"))
+    dealt = tasks.orderBy("task").collect()
+    assert [r.days for r in dealt] == [[day] for day in sorted([*range(40), 7, 7])]
+    assert sum(r.n for r in dealt) == 4000
