@@ -1,7 +1,7 @@
 """Rating prediction and title recommendations with Spark's distributed ALS.
 
 User and title ids may exceed 32 bits, while ALS needs int ids: each distinct id is
-numbered once (a distributed sort plus ``zipWithIndex``) and mapped back afterwards.
+numbered once (a distributed sort, then each partition counts on from the ones before it) and mapped back afterwards.
 
 Recommendations exclude titles a user has already seen (rated or played).  Each user
 first gets a short candidate list from ALS; when at least ten unseen titles remain in it
@@ -27,9 +27,14 @@ SEED = 7
 def id_index(ids: DataFrame, column: str, index: str) -> DataFrame:
     """Number the distinct non-NULL values of a column 0..n-1 in ascending order."""
     ordered = ids.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
-    numbered = ordered.rdd.zipWithIndex().map(lambda p: (p[0][0], int(p[1])))
-    dtype = ordered.schema[column].dataType.simpleString()
-    return ordered.sparkSession.createDataFrame(numbered, f"{column} {dtype}, {index} int")
+    place = F.monotonically_increasing_id()  # the partition, then the row's place in it
+    placed = ordered.select(column, F.shiftright(place, 33).cast("int").alias("_part"), place.bitwiseAND(F.lit(2**33 - 1)).alias("_row")).checkpoint()
+    before, parts = 0, []
+    for part, n in sorted(tuple(r) for r in placed.groupBy("_part").count().collect()):
+        parts.append((part, before))
+        before += n
+    firsts = placed.sparkSession.createDataFrame(parts, "_part int, _before bigint")
+    return placed.join(F.broadcast(firsts), "_part").select(column, (F.col("_before") + F.col("_row")).cast("int").alias(index))
 
 
 def latest_valid_ratings(ratings: DataFrame) -> DataFrame:
@@ -123,13 +128,13 @@ def rating_predictions(
     """
     clean = _holdout(latest_valid_ratings(ratings))
     users, titles = id_index(clean, "user_id", "u"), id_index(clean, "movie_id", "i")
-    indexed = _indexed(clean, users, titles)
+    indexed = _indexed(clean, users, titles).checkpoint()  # each fit and each score below reads it
     train = indexed.where(F.col("_u") >= HOLDOUT_SHARE)
     test = indexed.where(F.col("_u") < HOLDOUT_SHARE)
     mean, b_i, b_u = rating_baseline(train)
     residual = _with_baseline(train, mean, b_i, b_u).select(
         "u", "i", "_u", (F.col("rating") - F.col("baseline")).alias("rating")
-    )
+    ).checkpoint()
     if reg is None:
         reg = choose_reg(residual, rank, iterations)
     model = fit_ratings(residual, rank, reg, iterations)

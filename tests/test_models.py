@@ -22,6 +22,12 @@ def _planted_ratings(spark, users=120, titles=60, per_user=30, seed=1):
     return df.select("user_id", "movie_id", "rating", F.timestamp_seconds("ts").alias("rated_at"))
 
 
+def test_ids_are_numbered_in_order(spark):
+    ids = spark.range(500).select((F.col("id") * 7919 % 211 + 2**40).alias("k")).union(spark.range(1).select(F.lit(None).cast("bigint")))
+    numbered = sorted(tuple(r) for r in models.id_index(ids.repartition(9), "k", "n").collect())
+    assert numbered == [(2**40 + i, i) for i in range(211)]
+
+
 def test_held_out_accuracy_beats_the_mean(spark):
     preds = models.rating_predictions(_planted_ratings(spark))
     model_rmse = models.rmse(preds).first()["rmse"]
