@@ -190,8 +190,9 @@ def _top_unseen(recs: DataFrame, seen: DataFrame, n: int) -> DataFrame:
 def fit_preferences(ratings: DataFrame, events: DataFrame, catalog: DataFrame):
     """Implicit ALS over preference signals: (model, user index, title index, seen pairs)."""
     signals = preference_signals(ratings, events, catalog)
+    signals = signals.checkpoint()
     users, titles = id_index(signals, "user_id", "u"), id_index(catalog, "movie_id", "i")
-    indexed = _indexed(signals, users, titles)
+    indexed = _indexed(signals, users, titles).checkpoint()
     model = ALS(
         rank=8,
         regParam=0.1,
@@ -211,7 +212,7 @@ def recommend_from_model(
     model: ALSModel, users: DataFrame, titles: DataFrame, seen: DataFrame, n: int = TOP_N
 ) -> DataFrame:
     """The ``n`` best unseen titles per user: user_id, rank, movie_id, score."""
-    first = _top_unseen(model.recommendForAllUsers(n + CANDIDATES), seen, n)
+    first = _top_unseen(model.recommendForAllUsers(n + CANDIDATES), seen, n).checkpoint()  # scoring every pair is the bulk of the work
     full = first.groupBy("u").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= n).select("u")
     needy = users.select("u").join(full, "u", "left_anti")
     seen_most = seen.join(needy, "u", "left_semi").groupBy("u").count().agg(F.max("count")).first()[0]
