@@ -300,16 +300,12 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def batch_quality(events: DataFrame) -> DataFrame:
-    """Quality counts per batch date of raw events.
+ID_TALLIES = ("n", "bad_type", "null_user", "bad_position", "late")
 
-    rows; null_event_id; repeated_event_id (rows whose non-NULL id occurs more than once
-    in the batch); bad_event_type (non-NULL type outside the four); null_user;
-    bad_position (NULL or outside 0..7200); late_rows (event day before the batch date).
-    Rows are first counted per (date, event id), so a repeated id collapses before the
-    shuffle.
-    """
-    per_id = events.groupBy("date", "event_id").agg(
+
+def tally_ids(events: DataFrame) -> DataFrame:
+    """Per batch date and event id: rows, and how many of them have each fault."""
+    return events.groupBy("date", "event_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("event_type").isNotNull() & ~is_known_event_type("event_type")).alias("bad_type"),
         F.count_if(F.col("user_id").isNull()).alias("null_user"),
@@ -318,6 +314,22 @@ def batch_quality(events: DataFrame) -> DataFrame:
         ).alias("bad_position"),
         F.count_if(day_of("event_ts") < F.col("date")).alias("late"),
     )
+
+
+def batch_quality(events: DataFrame) -> DataFrame:
+    """Quality counts per batch date of raw events.
+
+    rows; null_event_id; repeated_event_id (rows whose non-NULL id occurs more than once
+    in the batch); bad_event_type (non-NULL type outside the four); null_user;
+    bad_position (NULL or outside 0..7200); late_rows (event day before the batch date).
+    Rows are first counted per (date, event id), so a repeated id collapses before the
+    shuffle.
+    """
+    return quality_of_tallies(tally_ids(events))
+
+
+def quality_of_tallies(per_id: DataFrame) -> DataFrame:
+    """The report of ``batch_quality`` from one row per batch date and event id."""
     zero = F.lit(0).cast("bigint")
     return per_id.groupBy("date").agg(
         F.sum("n").cast("bigint").alias("rows"),

@@ -5,18 +5,16 @@ Ingesting a batch uses dynamic partition overwrite: Spark writes the batch to a
 folder and swaps in only that batch's folder at commit, so a stopped write never
 shows, and a rerun replaces the batch instead of appending it twice.
 
-Incremental marts keep small per-batch state instead of rescanning history:
+Daily active users keep small per-batch state instead of rescanning history:
 
-* ``pairs/batch=<b>/_part=<p>``  the distinct (key, user) pairs of batch ``b``;
-* ``stats/batch=<b>/_part=<p>``  per key: events and completions of batch ``b``.
+* ``pairs/batch=<b>/_part=<day>``  the distinct (day, user) pairs of batch ``b``;
+* ``stats/batch=<b>/_part=<day>``  per day: events and completions of batch ``b``.
 
 Events are sums over the batches and viewers distinct users over their pairs, so a corrected
-batch only replaces its own folders, and the marts restate what its old or new version touches.
-
-``_part`` is derived from the key (the day itself for daily keys, a hash bucket for
-title ids), so a batch reads earlier state only in the partitions of the keys it
-touches: a daily batch with a few late rows reads the pairs of two or three days, not
-of every day ever ingested.
+batch only replaces its own folders, and the mart restates the days its old or new version touches.
+A daily batch with a few late rows reads the pairs of two or three days, not of every day ever
+ingested. Nearly every batch touches most titles, so their counts are carried along from batch to
+batch instead (see ``running_counts``).
 
 Batch labels are text that sorts in processing order (ISO dates, zero-padded ids).
 
@@ -33,6 +31,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.columns import day_of
 from cinelake.operators import gold, silver
+from cinelake.plans.running_counts import RunningCounts
 from cinelake.session import matching_paths, path_exists, run_dir
 from cinelake.sources.raw import EVENT_SCHEMA, read_event_batches, read_raw, write_event_batches
 from cinelake.sources.rewrite import NO_DAY
@@ -170,14 +169,19 @@ def upsert_daily_active_users(spark: SparkSession, state_root: str, dau_root: st
         F.col("events").alias("total_events"),
     )
     rows = rows.checkpoint()
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("activity_date").parquet(
-        dau_root
-    )
+    store_daily_active_users(rows, dau_root)
     left = {r[0] for r in rows.select("activity_date").collect()}
     for day in set(days) - left:  # a corrected batch took the day's last event away
         rows.drop("activity_date").limit(0).write.mode("overwrite").parquet(f"{dau_root}/activity_date={day or NO_DAY}")
 
 
+def store_daily_active_users(rows: DataFrame, dau_root: str) -> None:
+    """Put days with their active users in place of the stored ones; other days stay."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("activity_date").parquet(
+        dau_root
+    )
+
+
 def read_daily_active_users(spark: SparkSession, dau_root: str) -> DataFrame:
     return (
         spark.read.schema("active_users bigint, total_events bigint, activity_date date")
@@ -189,21 +193,12 @@ def read_daily_active_users(spark: SparkSession, dau_root: str) -> DataFrame:
 # --- title engagement, merged per title bucket ---------------------------------
 
 
-def _engagement_rows(
-    spark: SparkSession, state_root: str | None, dim: DataFrame, rating_stats: DataFrame, buckets: list | None = None
-) -> DataFrame:
-    if state_root is None:
-        plays = spark.createDataFrame([], "movie_id bigint, play_events bigint, unique_viewers bigint, completes bigint")
-    else:
-        plays = key_stats(spark, state_root, "bigint", parts=buckets).select(
-            F.col("_key").alias("movie_id"),
-            F.col("events").alias("play_events"),
-            F.col("viewers").alias("unique_viewers"),
-            "completes",
-        )
-    return gold.engagement_from_stats(dim, plays, rating_stats).withColumn(
-        "movie_bucket", _bucket(F.col("movie_id"))
-    )
+def _store_engagement(dim: DataFrame, plays: DataFrame, rating_stats: DataFrame, engagement_root: str) -> None:
+    """Store the engagement of some catalog titles; buckets without them stay as they are."""
+    rows = gold.engagement_from_stats(dim, plays, rating_stats).withColumn("movie_bucket", _bucket(F.col("movie_id")))
+    rows.hint("rebalance", "movie_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "movie_bucket"
+    ).parquet(engagement_root)
 
 
 def start_engagement(spark: SparkSession, engagement_root: str, dim: DataFrame, rating_stats: DataFrame) -> None:
@@ -212,12 +207,8 @@ def start_engagement(spark: SparkSession, engagement_root: str, dim: DataFrame,
     ``rating_stats`` is per title ``avg_rating`` and ``rating_count``
     (``gold.title_rating_stats`` of the rating facts), computed once for all batches.
     """
-    (
-        _engagement_rows(spark, None, dim, rating_stats)
-        .write.mode("overwrite")
-        .partitionBy("movie_bucket")
-        .parquet(engagement_root)
-    )
+    none = spark.createDataFrame([], "movie_id bigint, play_events bigint, unique_viewers bigint, completes bigint")
+    _store_engagement(dim, none, rating_stats, engagement_root)
 
 
 def upsert_movie_engagement(
@@ -228,18 +219,23 @@ def upsert_movie_engagement(
     batch_date,
     dim: DataFrame,
     rating_stats: DataFrame,
+    counts: RunningCounts | None = None,
 ) -> None:
-    """Fold one batch into stored title engagement, rewriting only the buckets of touched titles."""
-    facts = silver.fact_playback_event(batch)
-    buckets = record_batch(spark, state_root, facts, batch_date, F.col("movie_id"))
-    if not buckets:
-        return
-    rows = _engagement_rows(
-        spark, state_root, dim.where(_bucket(F.col("movie_id")).isin(buckets)), rating_stats, buckets
-    )
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("movie_bucket").parquet(
-        engagement_root
-    )
+    """Fold one batch into stored title engagement, rewriting only the buckets of touched titles.
+
+    A job with many batches passes ``running_title_counts`` to each call, so that the earlier ones are not counted again.
+    """
+    running = counts or running_title_counts(spark, state_root)
+    now = running.add(silver.fact_playback_event(batch), F.col("movie_id"), batch_label(batch_date))
+    if running.counted_anew:  # a corrected batch may have taken a title's last event away
+        buckets = list(range(BUCKETS))
+    else:
+        buckets = [r[0] for r in now.where("changed").select(_bucket(F.col("key"))).distinct().collect()]
+    if buckets:
+        plays = title_plays(now).where(_bucket(F.col("movie_id")).isin(buckets))
+        _store_engagement(dim.where(_bucket(F.col("movie_id")).isin(buckets)), plays, rating_stats, engagement_root)
+    if counts is None:
+        running.forget()
 
 
 def read_engagement(spark: SparkSession, engagement_root: str) -> DataFrame:
@@ -249,28 +245,42 @@ def read_engagement(spark: SparkSession, engagement_root: str) -> DataFrame:
 TITLE_COUNT_COLUMNS = ("movie_id", "play_events", "unique_viewers", "completes", "completion_rate")
 
 
-def upsert_title_counts(spark: SparkSession, state_root: str, out_root: str, batch: DataFrame, label) -> None:
-    """Fold one batch into per-title counts for every title id seen, catalog or not."""
-    facts = silver.fact_playback_event(batch)
-    buckets = record_batch(spark, state_root, facts, label, F.col("movie_id"))
-    if not buckets:
-        return
-    rows = (
-        key_stats(spark, state_root, "bigint", parts=buckets)
-        .select(
-            F.col("_key").alias("movie_id"),
-            F.col("events").alias("play_events"),
-            F.col("viewers").alias("unique_viewers"),
-            "completes",
-            (F.col("completes").cast("double") / F.col("events").cast("double")).alias("completion_rate"),
-            _bucket(F.col("_key")).alias("movie_bucket"),
-        )
+def running_title_counts(spark: SparkSession, state_root: str) -> RunningCounts:
+    """The counts per title of the batches recorded under ``state_root``."""
+    return RunningCounts(spark, f"{state_root}/counts")
+
+
+def title_plays(counts: DataFrame) -> DataFrame:
+    """Running counts per title id under the names of the engagement mart."""
+    return counts.select(
+        F.col("key").alias("movie_id"),
+        F.col("events").alias("play_events"),
+        F.col("viewers").alias("unique_viewers"),
+        "completes",
+    )
+
+
+def store_title_counts(counts: DataFrame, out_root: str) -> None:
+    """Store running counts per title id, rewriting only the buckets of titles whose counts changed."""
+    buckets = [r[0] for r in counts.where("changed").select(_bucket(F.col("key"))).distinct().collect()]
+    rows = title_plays(counts).select(
+        "*",
+        (F.col("completes").cast("double") / F.col("play_events").cast("double")).alias("completion_rate"),
+        _bucket(F.col("movie_id")).alias("movie_bucket"),
     )
+    rows = rows.where(F.col("movie_bucket").isin(buckets)).hint("rebalance", "movie_bucket")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("movie_bucket").parquet(
         out_root
     )
 
 
+def upsert_title_counts(spark: SparkSession, state_root: str, out_root: str, batch: DataFrame, label) -> None:
+    """Fold one batch into per-title counts for every title id seen, catalog or not."""
+    counts = running_title_counts(spark, state_root)
+    store_title_counts(counts.add(silver.fact_playback_event(batch), F.col("movie_id"), batch_label(label)), out_root)
+    counts.forget()
+
+
 def read_title_counts(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(out_root).select(*TITLE_COUNT_COLUMNS)
 
@@ -317,10 +327,11 @@ def upsert_movie_engagement_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
     rates = spark.read.parquet(f"{base}/rating_stats")
     start_engagement(spark, f"{base}/engagement", dim, rates)
+    counts = running_title_counts(spark, f"{base}/state")
     for day in batch_dates(events):
-        upsert_movie_engagement(
-            spark, f"{base}/state", f"{base}/engagement", events.where(F.col("date") == F.lit(day)), day, dim, rates
-        )
+        batch = events.where(F.col("date") == F.lit(day))
+        upsert_movie_engagement(spark, f"{base}/state", f"{base}/engagement", batch, day, dim, rates, counts)
+    counts.forget()
     return read_engagement(spark, f"{base}/engagement")
 
 

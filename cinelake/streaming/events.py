@@ -13,23 +13,23 @@ Exactly once:
   after ``b`` (overwriting them) and reads only state of earlier micro-batches, so a
   micro-batch replayed after a restart replaces its own output.
 
-Distinct counts are exact: each micro-batch records the (key, user) pairs not seen
-before, shuffled on both columns, so a title or day holding a third of all events is
-spread over many tasks.
+Distinct counts are exact: each micro-batch finds the (key, user) pairs not seen before,
+shuffled on both columns, so a title or day holding a third of all events is spread over
+many tasks.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake.functions.columns import day_of
+from cinelake.functions.kept import KeptRows
 from cinelake.operators import gold, quality, silver
 from cinelake.operators.quarantine import split_events
 from cinelake.plans import incremental
+from cinelake.plans.running_counts import RunningCounts
 from cinelake.session import path_exists, run_dir
 from cinelake.sources.raw import EVENT_SCHEMA
 
@@ -54,14 +54,7 @@ def run_until_caught_up(writer) -> None:
 
 
 def _for_each_batch(stream: DataFrame, checkpoint: str, fold) -> None:
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            fold(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    run_until_caught_up(stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
+    run_until_caught_up(stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint))
 
 
 def _label(batch_id: int) -> str:
@@ -114,15 +107,38 @@ def read_streamed_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
 # --- daily active users and title counts -------------------------------------
 
 
+def _count_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files, key: Column, publish) -> None:
+    """Keep events, completions and distinct viewers per key current; ``publish`` gets them after each micro-batch."""
+    counts = RunningCounts(spark, f"{out_root}/counts")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and not path_exists(spark, counts.root):
+            raise ValueError(f"{counts.root} lacks the micro-batches before {batch_id}; start with a new checkpoint")
+        publish(counts.add(silver.fact_playback_event(batch), key, _label(batch_id)))
+
+    try:
+        _for_each_batch(event_stream(spark, landing, max_files), checkpoint, fold)
+    finally:
+        counts.forget()
+
+
 def daily_active_users_stream(
     spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files=None
 ) -> None:
     """Keep daily active users current: each micro-batch restates the event days it touches."""
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        incremental.upsert_daily_active_users(spark, f"{out_root}/state", f"{out_root}/dau", batch, batch_id)
+    def publish(counts: DataFrame) -> None:
+        incremental.store_daily_active_users(
+            counts.where("changed").select(
+                F.date_from_unix_date(F.col("key").cast("int")).alias("activity_date"),
+                F.col("viewers").alias("active_users"),
+                F.col("events").alias("total_events"),
+            ),
+            f"{out_root}/dau",
+        )
 
-    _for_each_batch(event_stream(spark, landing, max_files), checkpoint, fold)
+    day = F.unix_date(day_of("event_ts")).cast("bigint")
+    _count_stream(spark, landing, out_root, checkpoint, max_files, day, publish)
 
 
 def read_stream_daily_active_users(spark: SparkSession, out_root: str) -> DataFrame:
@@ -134,10 +150,10 @@ def title_play_counts_stream(
 ) -> None:
     """Keep per-title events, distinct viewers and completions current, for every title id seen."""
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        incremental.upsert_title_counts(spark, f"{out_root}/state", f"{out_root}/titles", batch, batch_id)
+    def publish(counts: DataFrame) -> None:
+        incremental.store_title_counts(counts, f"{out_root}/titles")
 
-    _for_each_batch(event_stream(spark, landing, max_files), checkpoint, fold)
+    _count_stream(spark, landing, out_root, checkpoint, max_files, F.col("movie_id"), publish)
 
 
 def read_stream_title_play_counts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -156,25 +172,21 @@ def top_titles_stream(
 ) -> None:
     """Keep the top ``n`` titles by distinct viewers current; the whole result is replaced each time.
 
-    Ratings are summarised once per run and stored, not again for every micro-batch.
+    Ratings are summarised once per run and stored, not again for every micro-batch. Only the ids of the
+    catalog meet the counts of all titles; names and ratings are looked up for the best ``n`` ids.
     """
     path = run_dir(spark, "title-ratings")
     gold.title_rating_stats(ratings).write.parquet(path)
     rates = spark.read.parquet(path)
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        state = f"{out_root}/state"
-        incremental.record_batch(spark, state, silver.fact_playback_event(batch), batch_id, F.col("movie_id"))
-        plays = incremental.key_stats(spark, state, "bigint").select(
-            F.col("_key").alias("movie_id"),
-            F.col("events").alias("play_events"),
-            F.col("viewers").alias("unique_viewers"),
-            "completes",
-        )
-        top = gold.top_titles(gold.engagement_from_stats(dim, plays, rates), n)
-        top.write.mode("overwrite").parquet(f"{out_root}/top")
+    def publish(counts: DataFrame) -> None:
+        plays = incremental.title_plays(counts).join(dim.select("movie_id"), "movie_id", "semi")
+        best = plays.orderBy(F.desc("unique_viewers"), F.desc("play_events"), F.asc("movie_id")).limit(n).checkpoint()
+        ids = F.broadcast(best.select("movie_id"))
+        engagement = gold.engagement_from_stats(dim.join(ids, "movie_id", "semi"), best, rates.join(ids, "movie_id", "semi"))
+        gold.top_titles(engagement, n).write.mode("overwrite").parquet(f"{out_root}/top")
 
-    _for_each_batch(event_stream(spark, landing, max_files), checkpoint, fold)
+    _count_stream(spark, landing, out_root, checkpoint, max_files, F.col("movie_id"), publish)
 
 
 def read_stream_top_titles(spark: SparkSession, out_root: str) -> DataFrame:
@@ -195,27 +207,14 @@ def _with_id_keys(events: DataFrame) -> DataFrame:
     return events.withColumns({ID_KEYS[0]: F.xxhash64("event_id"), ID_KEYS[1]: F.xxhash64(F.lit(1), "event_id")})
 
 
-class _EmittedIds:
+class _EmittedIds(KeptRows):
     """Keys of the ids emitted so far, dealt out by key once and kept that way, so that a micro-batch moves only its own rows."""
 
     def __init__(self):
-        self.kept: list[DataFrame] = []
+        super().__init__(KEPT_APART)
 
     def add(self, emitted: DataFrame, partitions: int) -> None:
-        self.kept.append(_with_id_keys(emitted).select(*ID_KEYS).repartition(partitions, *ID_KEYS).persist())
-        if len(self.kept) > KEPT_APART:
-            merged = self.all().persist()
-            merged.count()
-            self.forget()
-            self.kept = [merged]
-
-    def all(self) -> DataFrame:
-        return reduce(DataFrame.union, self.kept)
-
-    def forget(self) -> None:
-        for ids in self.kept:
-            ids.unpersist()
-        self.kept = []
+        self.keep(_with_id_keys(emitted).select(*ID_KEYS).repartition(partitions, *ID_KEYS))
 
 
 def dedup_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files=None) -> None:
@@ -278,23 +277,28 @@ def read_clean(spark: SparkSession, out_root: str) -> DataFrame:
 def batch_quality_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files=None) -> None:
     """Report quality counts per batch date as batches land.
 
-    Rows are kept by batch date, so when a date's files span micro-batches its report row
-    is restated from all of that date's rows and replaced.
+    Tallies per event id are kept by batch date, so when a date's files span micro-batches its report
+    row is restated from all of that date's tallies and replaced.
     """
+    counts = ", ".join(f"{c} bigint" for c in quality.ID_TALLIES)
+    schema = T.StructType.fromDDL(f"event_id string, {counts}, date date")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         label = _label(batch_id)
         (
-            batch.withColumn(BATCH, F.lit(label))
+            quality.tally_ids(batch)
+            .withColumn(BATCH, F.lit(label))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date", BATCH)
-            .parquet(f"{out_root}/rows")
+            .parquet(f"{out_root}/tallies")
         )
         dates = [r[0] for r in batch.select("date").distinct().collect()]
-        rows = _read_batches(spark, f"{out_root}/rows", EVENT_SCHEMA).where(F.col("date").isin(dates))
+        tallies = _read_batches(spark, f"{out_root}/tallies", schema).where(F.col("date").isin(dates))
+        if not tallies.where(F.col(BATCH) != F.lit(label)).isEmpty():
+            tallies = tallies.groupBy("date", "event_id").agg(*[F.sum(c).alias(c) for c in quality.ID_TALLIES])
         (
-            quality.batch_quality(rows.drop(BATCH))
+            quality.quality_of_tallies(tallies)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
