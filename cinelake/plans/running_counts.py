@@ -61,7 +61,9 @@ class RunningCounts:
                 *PAIR, "events", "completes", (F.col("known").isNull() & F.col("user_id").isNotNull()).alias("new")
             )
         self.pairs.keep(met)
-        counts = met.groupBy(*KEY).agg(*sums, F.count_if("new").alias("viewers")).withColumn("changed", F.lit(True))
+        # As few tasks as keep all cores busy: each writes a file for every partition of the keys.
+        few = met.coalesce(self.spark.sparkContext.defaultParallelism)
+        counts = few.groupBy(*KEY).agg(*sums, F.count_if("new").alias("viewers")).withColumn("changed", F.lit(True))
         if self.totals is not None:
             both = counts.union(self.totals.withColumn("changed", F.lit(False)))
             counts = both.groupBy(*KEY).agg(*sums, F.sum("viewers").alias("viewers"), F.max("changed").alias("changed"))

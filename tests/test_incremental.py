@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cinelake.operators import gold, silver
 from cinelake.plans import incremental
+from cinelake.session import run_dir
 
 
 def test_batch_ingest_replaces_on_rerun(spark, tmp_path, edge_tables):
@@ -155,3 +156,21 @@ def test_a_daily_batch_lists_only_the_state_of_its_days(spark, tmp_path):
     stats = incremental.key_stats(spark, state, "date", "date", days[:1])
     assert [tuple(r) for r in stats.collect()] == [(days[0], 1, 0, 1)]
     assert all("_part=2024-01-01" in name for name in stats.inputFiles())
+
+
+def test_counts_per_key_are_summed_in_few_tasks(spark, edge_tables):
+    """However many partitions the pairs are dealt to, only as many tasks as there are cores sum them up."""
+    sc, before = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    counts = incremental.running_title_counts(spark, run_dir(spark, "few-tasks"))
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    sc.setJobGroup("few-tasks", "counting")
+    try:
+        now = counts.add(silver.fact_playback_event(edge_tables["playback_events"]), F.col("movie_id"), "1")
+        jobs = [sc.statusTracker().getJobInfo(job) for job in sc.statusTracker().getJobIdsForGroup("few-tasks")]
+        assert rows(now.select("key", "events", "completes", "viewers")) == [(1, 4, 1, 2), (2, 1, 1, 1), (99, 1, 0, 1)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        counts.forget()
+    stages = [sc.statusTracker().getStageInfo(stage) for stage in {s for job in jobs for s in job.stageIds}]
+    assert [s.numCompletedTasks for s in stages if s and s.numCompletedTasks > sc.defaultParallelism] == [40]
