@@ -12,7 +12,8 @@ KEPT_APART = 16
 class KeptRows:
     """Rows kept from batch to batch, so that a new batch moves only its own rows to meet them.
 
-    All rows must be dealt out the same way, by the same columns to the same number of partitions.
+    All rows must be dealt out the same way, by the same columns to the same number of partitions. They must
+    not be computed from rows kept earlier: the plan would double with every batch.
     """
 
     def __init__(self, apart: int = KEPT_APART):
@@ -20,7 +21,7 @@ class KeptRows:
         self.kept: list[DataFrame] = []
 
     def keep(self, rows: DataFrame) -> None:
-        self.kept.append(rows.persist())
+        self.kept.append(rows if rows.is_cached else rows.persist())
         if len(self.kept) > self.apart:
             merged = self.all().persist()
             merged.count()

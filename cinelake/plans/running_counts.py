@@ -50,17 +50,18 @@ class RunningCounts:
         sums = [F.sum(c).alias(c) for c in ("events", "completes")]
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self.counted_anew = self.totals is None
+        stored = self.spark.read.schema(PAIR_SCHEMA).parquet(self.root if self.counted_anew else path)
+        dealt = stored.select(*PAIR, "events", "completes").repartition(partitions, *PAIR).persist()
         if self.counted_anew:
-            dealt = self.spark.read.schema(PAIR_SCHEMA).parquet(self.root).repartition(partitions, *PAIR)
             met = dealt.groupBy(*PAIR).agg(*sums).withColumn("new", F.col("user_id").isNotNull())
         else:
-            dealt = self.spark.read.schema(PAIR_SCHEMA).parquet(path).repartition(partitions, *PAIR)
-            known = self.pairs.all().where("new").select(*PAIR, F.lit(True).alias("known"))
-            # The batch is the side held in memory; the pairs kept so far stream past it.
-            met = dealt.hint("shuffle_hash").join(known, list(PAIR), "left").select(
-                *PAIR, "events", "completes", (F.col("known").isNull() & F.col("user_id").isNotNull()).alias("new")
-            )
-        self.pairs.keep(met)
+            known = self.pairs.all().select(*PAIR, F.lit(True).alias("known"))
+            # The batch is the side held in memory; the pairs kept so far stream past it, some more than once.
+            met = dealt.hint("shuffle_hash").join(known, list(PAIR), "left").groupBy(*PAIR).agg(
+                F.max("events").alias("events"),
+                F.max("completes").alias("completes"),
+                (F.max("known").isNull() & F.col("user_id").isNotNull()).alias("new"),
+            ).persist()
         # As few tasks as keep all cores busy: each writes a file for every partition of the keys.
         few = met.coalesce(self.spark.sparkContext.defaultParallelism)
         counts = few.groupBy(*KEY).agg(*sums, F.count_if("new").alias("viewers")).withColumn("changed", F.lit(True))
@@ -68,4 +69,6 @@ class RunningCounts:
             both = counts.union(self.totals.withColumn("changed", F.lit(False)))
             counts = both.groupBy(*KEY).agg(*sums, F.sum("viewers").alias("viewers"), F.max("changed").alias("changed"))
         self.totals = counts.checkpoint()
+        met.unpersist()
+        self.pairs.keep(dealt)  # not ``met``, which builds on what was kept before
         return self.totals.select(F.when(~F.col("no_key"), F.col("key")).alias("key"), "events", "completes", "viewers", "changed")

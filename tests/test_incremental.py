@@ -174,3 +174,17 @@ def test_counts_per_key_are_summed_in_few_tasks(spark, edge_tables):
         counts.forget()
     stages = [sc.statusTracker().getStageInfo(stage) for stage in {s for job in jobs for s in job.stageIds}]
     assert [s.numCompletedTasks for s in stages if s and s.numCompletedTasks > sc.defaultParallelism] == [40]
+
+
+def test_kept_pairs_do_not_build_on_those_of_earlier_batches(spark, edge_tables):
+    """Else the plan would double with every batch, and planning would soon take longer than counting."""
+    counts = incremental.running_title_counts(spark, run_dir(spark, "flat-plans"))
+    facts = silver.fact_playback_event(edge_tables["playback_events"])
+    try:
+        for batch in range(4):
+            now = counts.add(facts, F.col("movie_id"), str(batch))
+        plans = [kept._jdf.queryExecution().analyzed().toString().splitlines() for kept in counts.pairs.kept[1:]]
+        assert rows(now.select("key", "events", "completes", "viewers")) == [(1, 16, 4, 2), (2, 4, 4, 1), (99, 4, 0, 1)]
+        assert [len(plan) for plan in plans] == [len(plans[0])] * 3
+    finally:
+        counts.forget()
