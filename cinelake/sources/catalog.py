@@ -21,6 +21,7 @@ from cinelake.functions.columns import day_of
 from cinelake.session import finished_folders, path_exists
 
 DAY_SUFFIX = "__day"
+COMPRESSION = "zstd"  # ids are random text, which takes about half the space of snappy
 
 
 def day_column(column: str) -> str:
@@ -100,7 +101,7 @@ def replace_table(df: DataFrame, name: str, day_of_column: str | None = None, ke
     folder = f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table}"
     managed = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED"
     laid_out, parts = with_day_layout(df, day_of_column)
-    writer = laid_out.write.mode("overwrite").format("parquet")
+    writer = laid_out.write.mode("overwrite").format("parquet").option("compression", COMPRESSION)
     if parts:
         writer = writer.partitionBy(*parts)
     if keep_files or (not managed and path_exists(spark, folder)):

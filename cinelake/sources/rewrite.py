@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.columns import day_of
-from cinelake.session import finished_folders, path_exists
+from cinelake.session import finished_folders, matching_paths, path_exists
 from cinelake.sources import catalog
 
 FILE_BYTES = 128 * 1024 * 1024
@@ -44,18 +44,23 @@ def _files_needed(column: str = "bytes") -> Column:
     return F.greatest(F.ceil(F.coalesce(column, F.lit(0)) / FILE_BYTES), F.lit(1)).cast("int")
 
 
-def _replace_days(rows: DataFrame, name: str, hidden: str) -> None:
-    """Put ``rows`` in place of the days they hold, in files of about ``FILE_BYTES``."""
+def _deal_by_day(rows: DataFrame, name: str, hidden: str) -> DataFrame:
+    """Deal rows out so that each day of a table gets files of about ``FILE_BYTES``."""
     spark = rows.sparkSession
     needed = day_files(spark, name).select(F.col("day"), _files_needed().alias("n"))
     days = rows.select(F.col(hidden).alias("new_day")).distinct().join(needed, F.col("new_day").eqNullSafe(F.col("day")), "left")
     days = days.select("new_day", F.coalesce("n", F.lit(1)).alias("n")).checkpoint()
     total = days.agg(F.sum("n")).first()[0]
     data = [c for c in rows.columns if c != hidden]
-    salted = rows.join(days, F.col(hidden).eqNullSafe(F.col("new_day"))).withColumn("salt", F.pmod(F.xxhash64(*data), "n"))
-    spread = salted.repartition(int(total), hidden, "salt").select(*data, hidden)
-    writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(hidden)
-    writer.parquet(catalog.table_folder(spark, name))
+    salted = rows.join(F.broadcast(days), F.col(hidden).eqNullSafe(F.col("new_day"))).withColumn("salt", F.pmod(F.xxhash64(*data), "n"))
+    return salted.repartition(int(total), hidden, "salt").select(*data, hidden)
+
+
+def _replace_days(rows: DataFrame, name: str, hidden: str) -> None:
+    """Put ``rows`` in place of the days they hold."""
+    spark = rows.sparkSession
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", catalog.COMPRESSION)
+    writer.partitionBy(hidden).parquet(catalog.table_folder(spark, name))
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 
@@ -69,8 +74,10 @@ def finish_rewrite(spark: SparkSession, name: str) -> None:
     if rows.columns == [DONE]:
         return
     hidden = [c for c in rows.columns if catalog.is_hidden(c)]
-    if hidden and not rows.isEmpty():
-        _replace_days(rows, name, *hidden)
+    if hidden and matching_paths(spark, f"{path}/{hidden[0]}=*"):  # in day folders, so its files hold few days each
+        _replace_days(spark.read.schema(spark.table(name).schema).parquet(path), name, *hidden)
+    elif hidden and not rows.isEmpty():
+        _replace_days(_deal_by_day(rows, name, *hidden), name, *hidden)
     elif not hidden:
         catalog.replace_table(rows, name, keep_files=True)
     spark.createDataFrame([], f"{DONE} int").write.mode("overwrite").parquet(path)
@@ -82,12 +89,17 @@ def finish_rewrites(spark: SparkSession, namespace: str) -> None:
         finish_rewrite(spark, f"{namespace}.{folder.rsplit('/', 1)[1]}")
 
 
-def rewrite(spark: SparkSession, name: str, rows: DataFrame) -> None:
+def rewrite(spark: SparkSession, name: str, rows: DataFrame, by_day: str | None = None) -> None:
     """Put ``rows`` in place of a table's rows, or of the days they hold if it is laid out by day.
 
-    ``rows`` may read the table itself, and must have all its columns, hidden ones included.
+    ``rows`` may read the table itself, and must have all its columns, hidden ones included. With ``by_day``,
+    the table's hidden column, they are stored as they come, without a shuffle: for rows, at least one, that are
+    read from the table and so lie together by day.
     """
-    rows.select(*spark.table(name).columns).write.mode("overwrite").parquet(_aside(spark, name))
+    writer = rows.select(*spark.table(name).columns).write.mode("overwrite").option("compression", catalog.COMPRESSION)
+    if by_day:
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(by_day)
+    writer.parquet(_aside(spark, name))
     finish_rewrite(spark, name)
 
 
@@ -113,7 +125,10 @@ def delete_rows(spark: SparkSession, name: str, condition: Column) -> None:
     hit = rows.groupBy(F.col(hidden).alias("day")).agg(F.count_if(doomed).alias("gone"), F.count("*").alias("n")).where("gone > 0").checkpoint()
     for row in hit.where("gone = n").select("day").collect():
         _empty_day(spark, name, hidden, row["day"])
-    rewrite(spark, name, spark.table(name).join(hit, F.col(hidden).eqNullSafe(F.col("day")), "semi").where(~doomed))
+    left = hit.where("gone < n")
+    if not left.isEmpty():
+        kept = spark.table(name).join(F.broadcast(left), F.col(hidden).eqNullSafe(F.col("day")), "semi").where(~doomed)
+        rewrite(spark, name, kept, by_day=hidden)
 
 
 def merge_small_files(spark: SparkSession, name: str) -> None:

@@ -64,6 +64,16 @@ def test_stopped_change_is_completed_when_the_lake_is_opened(spark, lake, edge_t
     assert rows(catalog.read_table(spark, f"bronze.{table}")) == rows(left)
 
 
+def test_deleting_does_not_deal_rows_out_anew(spark, lake, edge_tables, monkeypatch):
+    """The rows that stay lie together by day already, so a shuffle of the whole table would be for nothing."""
+    monkeypatch.setattr(rewrite, "day_files", None)
+    rewrite.delete_rows(spark, upkeep.EVENTS, F.col("user_id") == 10)
+    left = edge_tables["playback_events"].where("user_id IS NULL OR user_id <> 10")
+    assert rows(catalog.read_table(spark, upkeep.EVENTS)) == rows(left)
+    rewrite.delete_rows(spark, upkeep.EVENTS, F.lit(True))
+    assert catalog.read_table(spark, upkeep.EVENTS).isEmpty()
+
+
 def test_merging_leaves_rows_and_one_file_a_day(spark, lake, edge_tables):
     events = edge_tables["playback_events"].repartition(3)
     late = dt.date(2024, 1, 9)
