@@ -21,7 +21,7 @@ from cinelake.functions.columns import day_of
 from cinelake.session import finished_folders, path_exists
 
 DAY_SUFFIX = "__day"
-COMPRESSION = "zstd"  # ids are random text, which takes about half the space of snappy
+COMPRESSION = "zstd"  # packs random text such as event ids tighter than snappy
 
 
 def day_column(column: str) -> str:
